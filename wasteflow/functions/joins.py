@@ -1,0 +1,23 @@
+"""Join helpers for dimension tables whose size is checked before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimension tables (registry, partner catalog, districts) are broadcast only
+# up to this many rows; above it the join shuffles and adaptive execution
+# splits skewed keys instead.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def sized_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``dim`` with a broadcast hint when it has at most ``max_rows`` rows.
+
+    The count is an action over the (small) dimension only; callers that
+    use the dimension more than once should persist it first.
+    """
+    if dim.isStreaming:
+        return dim
+    n = dim.count()
+    return F.broadcast(dim) if n <= max_rows else dim
