@@ -23,6 +23,13 @@ def json_value(col) -> Column:
     return arr.substr(F.lit(2), F.length(arr) - 2)
 
 
+def json_number(col) -> Column:
+    """JSON text of a number (``null`` when null).  A plain cast writes the
+    same digits as a JSON writer (``10.0``, ``-23.5``, ``7``) at a fraction
+    of the cost."""
+    return F.coalesce(_c(col).cast("string"), F.lit("null"))
+
+
 def json_object(params) -> Column:
     """JSON object text from a map of key -> JSON text, keys sorted, no spaces.
 

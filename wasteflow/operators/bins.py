@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wasteflow.functions import binary as B
-from wasteflow.functions.jsontext import json_value
+from wasteflow.functions.jsontext import json_number, json_value
 from wasteflow.operators.decoding import Content, Decoder, signed_seq, typed_table
 from wasteflow.operators.rejects import Staged, split
 
@@ -60,7 +60,7 @@ def _auth_valid(c: Content) -> Column:
 
 def _auth_params(f: dict[str, Column]) -> Column:
     return F.create_map(F.lit("authContent"), json_value(f["auth_content"]),
-                        F.lit("authType"), json_value(f["auth_type"]))
+                        F.lit("authType"), json_number(f["auth_type"]))
 
 
 # --- function 03: status -------------------------------------------------
@@ -79,7 +79,7 @@ def _status_valid(c: Content) -> Column:
 
 def _status_params(f):
     return F.create_map(F.lit("binsRange"), F.to_json(f["distances"]),
-                        F.lit("temperature"), json_value(f["temperature"].cast("double")))
+                        F.lit("temperature"), json_number(f["temperature"].cast("double")))
 
 
 # --- function 05: deposit ------------------------------------------------
@@ -111,7 +111,7 @@ def _deposit_params(f):
         r["after"].cast("double").alias("after"), r["before"].cast("double").alias("before"),
         r["category"].alias("category"), r["weight"].cast("double").alias("weight")))
     return F.create_map(F.lit("authContent"), json_value(f["auth_content"]),
-                        F.lit("authType"), json_value(f["auth_type"]),
+                        F.lit("authType"), json_number(f["auth_type"]),
                         F.lit("binsWeight"), F.to_json(weights))
 
 
@@ -140,9 +140,9 @@ def _tilt_fields(c: Content) -> dict[str, Column]:
 
 
 def _tilt_params(f):
-    return F.create_map(F.lit("hDeg"), json_value(f["h_deg"].cast("double")),
-                        F.lit("overflow"), json_value(f["overflow"]),
-                        F.lit("vDeg"), json_value(f["v_deg"].cast("double")))
+    return F.create_map(F.lit("hDeg"), json_number(f["h_deg"].cast("double")),
+                        F.lit("overflow"), json_number(f["overflow"]),
+                        F.lit("vDeg"), json_number(f["v_deg"].cast("double")))
 
 
 STATUS = Decoder("bin_status", 0x03, None, _status_valid, _status_fields, _status_params)

@@ -32,10 +32,26 @@ def _empty_params() -> Column:
     return F.create_map().cast("map<string,string>")
 
 
-def _decode_all(frames: DataFrame, decoders: list[Decoder], rw: Column | None, stage: str,
-                secret_fns: list[Decoder]) -> Staged:
+_EXPR_CACHE: dict = {}
+
+
+def _decoder_exprs(decoders: list[Decoder]):
+    """The parameter and reason ``CASE`` expressions of a decoder list.
+
+    They are built once per Spark context and reused: building them takes
+    thousands of calls into the JVM, while the expressions themselves do
+    not depend on any particular DataFrame.
+    """
+    from pyspark import SparkContext
+
+    key = (id(SparkContext._active_spark_context), tuple(d.name for d in decoders))
+    if key not in _EXPR_CACHE:
+        _EXPR_CACHE[key] = _build_decoder_exprs(decoders)
+    return _EXPR_CACHE[key]
+
+
+def _build_decoder_exprs(decoders: list[Decoder]):
     c = content_col()
-    frames = with_content_bytes(frames)
     params = None
     reason = None
     for d in decoders:
@@ -45,6 +61,13 @@ def _decode_all(frames: DataFrame, decoders: list[Decoder], rw: Column | None, s
         reason = F.when(matches(d), bad) if reason is None else reason.when(matches(d), bad)
     params = params.otherwise(_empty_params())
     reason = reason.otherwise(F.lit(None).cast("string"))
+    return params, reason
+
+
+def _decode_all(frames: DataFrame, decoders: list[Decoder], rw: Column | None, stage: str,
+                secret_fns: list[Decoder]) -> Staged:
+    frames = with_content_bytes(frames)
+    params, reason = _decoder_exprs(decoders)
     tagged = frames.select(*[x for x in EVENT_COLUMNS if x in frames.columns and x not in ("rw", "params")],
                            (rw if rw is not None else F.col("rw")).alias("rw"),
                            params.alias("params"), reason.alias("reason"), "content_hex")

@@ -34,17 +34,23 @@ def work_state(events: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     with at least one event with parameters.
     """
     ev = events.filter(F.col("n_params") > 0)
-    kv = ev.select("device_id", "gw_time", "msg_id", "item_no",
-                   F.explode(redact("params")).alias("key", "value"))
+    # One pass over the events: every event adds one row per parameter and
+    # one marker row, so the per-key fold and the per-device event count
+    # come from the same aggregation.
+    marker = "\u0000event"
+    with_marker = F.map_concat(redact("params"), F.create_map(F.lit(marker), F.lit("null")))
+    kv = ev.select("device_id", "gw_time", "msg_id", "item_no", F.explode(with_marker).alias("key", "value"))
     kv = kv.filter(~F.col("key").isin(list(NOT_STORED)))
-    latest = (kv.groupBy("device_id", "key")
-              .agg(F.max_by("value", _order()).alias("value")))
-    per_device = ev.groupBy("device_id").agg(
-        F.max("gw_time").alias("as_of"),
-        F.count_distinct("msg_id", "item_no").alias("n_events"))
-    new_map = (latest.groupBy("device_id")
-               .agg(F.map_from_entries(F.collect_list(F.struct("key", "value"))).alias("new_params")))
-    merged = per_device.join(new_map, "device_id", "left")
+    per_key = (kv.groupBy("device_id", "key")
+               .agg(F.max_by("value", _order()).alias("value"),
+                    F.max("gw_time").alias("as_of"),
+                    F.count(F.lit(1)).alias("n")))
+    is_marker = F.col("key") == marker
+    per_device = per_key.groupBy("device_id").agg(
+        F.max("as_of").alias("as_of"),
+        F.sum(F.when(is_marker, F.col("n"))).alias("n_events"),
+        F.map_from_entries(F.collect_list(F.when(~is_marker, F.struct("key", "value")))).alias("new_params"))
+    merged = per_device
     if stored is not None:
         old = stored.select("device_id", parse_object("data_json").alias("old_params"))
         merged = merged.join(old, "device_id", "left")
