@@ -181,3 +181,45 @@ def at_u16(arr, offset) -> Column:
 def at_i16(arr, offset) -> Column:
     """Signed big-endian 16-bit integer at ``offset`` of a byte array."""
     return at_u16(arr, offset).bitwiseXOR(F.lit(0x8000)) - F.lit(0x8000)
+
+
+def bcd_hex(digits, n_bytes: int) -> Column:
+    """BCD bytes (as hex) of a decimal id, left-padded with '0' to ``2 * n_bytes``
+    digits; BCD hex text is the digits themselves."""
+    return F.lpad(_c(digits), 2 * n_bytes, "0")
+
+
+def jt808_escape(hex_col) -> Column:
+    """JT/T 808 escaping of a frame's inner bytes: 7D -> 7D 01, then 7E -> 7D 02."""
+    t = iso_text(F.unhex(_c(hex_col)))
+    t = F.replace(t, F.lit("}"), F.lit("}\u0001"))
+    t = F.replace(t, F.lit("~"), F.lit("}\u0002"))
+    return iso_hex(t)
+
+
+def jt808_unescape_text(text) -> Column:
+    """Undo JT/T 808 escaping on ISO-8859-1 text: 7D 02 -> 7E, then 7D 01 -> 7D."""
+    t = F.replace(_c(text), F.lit("}\u0002"), F.lit("~"))
+    return F.replace(t, F.lit("}\u0001"), F.lit("}"))
+
+
+def jt808_frame(cmd, terminal, serial, body_hex) -> Column:
+    """A whole JT/T 808 frame as hex: 7E, escaped ``cmd props terminal serial
+    body xor``, 7E.  ``props`` holds the body length; the terminal is 12 BCD
+    digits; the XOR covers every byte before it."""
+    body = _c(body_hex)
+    inner = F.concat(int_hex(cmd, 2), int_hex(nbytes(body), 2), bcd_hex(terminal, 6),
+                     int_hex(serial, 2), body)
+    with_xor = F.concat(inner, int_hex(xor_hex(inner), 1))
+    return F.concat(F.lit("7E"), jt808_escape(with_xor), F.lit("7E"))
+
+
+def gb32960_frame(cmd, flag, terminal, body_hex, enc: int = 1) -> Column:
+    """A whole GB/T 32960 frame as hex: 23 23, cmd, flag, the terminal
+    left-padded with '0' to 17 ASCII characters, the encryption byte, u16
+    body length, body, and the XOR of every byte from offset 2."""
+    body = _c(body_hex)
+    head = F.concat(F.lit("2323"), int_hex(cmd, 1), int_hex(flag, 1),
+                    ascii_hex(F.lpad(_c(terminal), 17, "0")), int_hex(F.lit(enc), 1),
+                    int_hex(nbytes(body), 2), body)
+    return F.concat(head, int_hex(xor_hex(head, 2), 1))
