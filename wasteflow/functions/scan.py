@@ -92,3 +92,34 @@ def id_block(col, size: int = 1 << 16) -> Column:
     """Bucket of an integer ordering column."""
     c = F.col(col) if isinstance(col, str) else col
     return F.floor(c / F.lit(size)).cast("bigint")
+
+
+def previous_values(df: DataFrame, keys: Sequence[str], order: Sequence, block: str,
+                    values: dict[str, Column]) -> DataFrame:
+    """Several as-of lookups in one pass: for each ``out -> value``, add ``out``,
+    the last non-null ``value`` among earlier rows of the same key.
+
+    All lookups share one window per block, one block summary and one join,
+    however many values there are.
+    """
+    order_cols = _cols(order)
+    names = list(values)
+    base = df.columns
+    df = df.withColumn("__o", F.struct(*order_cols))
+    for i, n in enumerate(names):
+        df = df.withColumn(f"__v{i}", values[n])
+    inner = Window.partitionBy(*keys, block).orderBy(*order_cols).rowsBetween(
+        Window.unboundedPreceding, -1)
+    df = df.select("*", *[F.last(f"__v{i}", ignorenulls=True).over(inner).alias(f"__in{i}")
+                          for i in range(len(names))])
+    # max_by skips rows whose ordering is null, so each summary is the
+    # block's last non-null value.
+    blocks = df.groupBy(*keys, block).agg(
+        *[F.max_by(f"__v{i}", F.when(F.col(f"__v{i}").isNotNull(), F.col("__o"))).alias(f"__bl{i}")
+          for i in range(len(names))])
+    outer = Window.partitionBy(*keys).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select(*keys, block, *[F.last(f"__bl{i}", ignorenulls=True).over(outer).alias(f"__c{i}")
+                                           for i in range(len(names))])
+    joined = df.join(blocks, [*keys, block], "left")
+    return joined.select(*base, *[F.coalesce(F.col(f"__in{i}"), F.col(f"__c{i}")).alias(n)
+                                  for i, n in enumerate(names)])

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wasteflow.functions import binary as B
 from wasteflow.functions.jsontext import json_value
+from wasteflow.functions.once import with_computed
 from wasteflow.operators.bins import FRAME_CARRY
 from wasteflow.operators.decoding import Content, Decoder, typed_table
 from wasteflow.operators.rejects import Staged, split
@@ -35,12 +36,9 @@ def bag_frames(routed: DataFrame) -> Staged:
     ln = B.u8(p, 5)
     rows = routed.filter(F.col("trash_type") == "trash-bag")
     reason = F.when((n < 8) | (n < ln + 6) | (ln < 2), F.lit("short"))
-    tagged = rows.select(*[c for c in FRAME_CARRY if c in rows.columns],
-                         B.hex_slice(p, 3, 2).alias("frame_id_hex"),
-                         B.u8(p, 6).alias("rw"),
-                         B.u8(p, 7).alias("fn"),
-                         B.hex_slice(p, 8, ln - 2).alias("content_hex"),
-                         reason.alias("reason"))
+    tagged = with_computed(rows, [c for c in FRAME_CARRY if c in rows.columns],
+                           {"frame_id_hex": B.hex_slice(p, 3, 2), "rw": B.u8(p, 6), "fn": B.u8(p, 7),
+                            "content_hex": B.hex_slice(p, 8, ln - 2), "reason": reason})
     return split(tagged, "bag_frames", F.col("msg_id"), F.col("item_no"), F.col("payload_hex"))
 
 

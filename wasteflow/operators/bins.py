@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wasteflow.functions import binary as B
 from wasteflow.functions.jsontext import json_number, json_value
+from wasteflow.functions.once import with_computed
 from wasteflow.operators.decoding import Content, Decoder, signed_seq, typed_table
 from wasteflow.operators.rejects import Staged, split
 
@@ -33,11 +34,9 @@ def bin_frames(routed: DataFrame) -> Staged:
     reason = (F.when(n < 10, F.lit("short"))
               .when(ln >= 0x80, F.lit("negative_length"))
               .when(n < ln + 10, F.lit("short")))
-    tagged = rows.select(*[c for c in FRAME_CARRY if c in rows.columns],
-                         B.hex_slice(p, 3, 3).alias("addr_hex"),
-                         B.u8(p, 6).alias("fn"),
-                         B.hex_slice(p, 8, ln).alias("content_hex"),
-                         reason.alias("reason"))
+    tagged = with_computed(rows, [c for c in FRAME_CARRY if c in rows.columns],
+                           {"addr_hex": B.hex_slice(p, 3, 3), "fn": B.u8(p, 6),
+                            "content_hex": B.hex_slice(p, 8, ln), "reason": reason})
     return split(tagged, "bin_frames", F.col("msg_id"), F.col("item_no"), F.col("payload_hex"))
 
 

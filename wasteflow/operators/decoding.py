@@ -56,14 +56,15 @@ def matches(d: Decoder) -> Column:
 def typed_table(frames: DataFrame, d: Decoder, keep: list[str], stage: str):
     """Rows of ``frames`` for decoder ``d`` with its typed fields; short
     content becomes a ledger row ``short_content``."""
+    from wasteflow.functions.once import with_computed
     from wasteflow.operators.rejects import split
 
     c = content_col()
     rows = with_content_bytes(frames.filter(matches(d)))
     fields = d.fields(c)
-    tagged = rows.select(*keep, *[v.alias(k) for k, v in fields.items()],
-                         F.when(~F.coalesce(d.valid(c), F.lit(False)), F.lit("short_content")).alias("reason"),
-                         "content_hex")
+    computed = dict(fields)
+    computed["reason"] = F.when(~F.coalesce(d.valid(c), F.lit(False)), F.lit("short_content"))
+    tagged = with_computed(rows, [*keep, "content_hex"], computed)
     detail = F.lit(None).cast("string") if d.redacted else F.col("content_hex")
     staged = split(tagged, stage, F.col("msg_id"), F.col("item_no"), detail)
     return staged._replace(out=staged.out.drop("content_hex"))

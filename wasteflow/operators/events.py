@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wasteflow.functions.jsontext import json_object
+from wasteflow.functions.once import with_computed
 from wasteflow.operators.bags import BAG_DECODERS, MASK, SECRET_PARAMS, bag_frames
 from wasteflow.operators.bins import BIN_DECODERS, bin_frames
 from wasteflow.operators.decoding import Decoder, content_col, matches, with_content_bytes
@@ -68,9 +69,10 @@ def _decode_all(frames: DataFrame, decoders: list[Decoder], rw: Column | None, s
                 secret_fns: list[Decoder]) -> Staged:
     frames = with_content_bytes(frames)
     params, reason = _decoder_exprs(decoders)
-    tagged = frames.select(*[x for x in EVENT_COLUMNS if x in frames.columns and x not in ("rw", "params")],
-                           (rw if rw is not None else F.col("rw")).alias("rw"),
-                           params.alias("params"), reason.alias("reason"), "content_hex")
+    if rw is not None:
+        frames = frames.withColumn("rw", rw)
+    keep = [x for x in EVENT_COLUMNS if x in frames.columns and x != "params"]
+    tagged = with_computed(frames, [*keep, "content_hex"], {"params": params, "reason": reason})
     secret = None
     for d in secret_fns:
         secret = matches(d) if secret is None else (secret | matches(d))
@@ -104,7 +106,7 @@ def decode_events(routed: DataFrame,
     events = bin_ev.out.unionByName(bag_ev.out)
     for trash_type, fn in (extra or {}).items():
         events = events.unionByName(fn(routed.filter(F.col("trash_type") == trash_type)).select(*EVENT_COLUMNS))
-    events = (events.withColumn("n_params", F.size("params"))
-              .withColumn("params_json", json_object(redact("params"))))
+    events = with_computed(events, events.columns,
+                           {"n_params": F.size("params"), "params_json": json_object(redact("params"))})
     ledger = union_ledgers([bins.rejects, bags.rejects, bin_ev.rejects, bag_ev.rejects])
     return Staged(events, ledger)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wasteflow.functions import binary as B
 from wasteflow.functions.joins import sized_broadcast
+from wasteflow.functions.once import with_computed
 from wasteflow.functions.jsontext import is_json_object, object_field
 from wasteflow.operators.registry import distinct_messages
 from wasteflow.operators.rejects import Staged, ledger_rows, split
@@ -62,7 +63,7 @@ def supported_commands(messages: DataFrame, commands: dict[str, list[int]] | Non
                       gb32960_report_payload("body_hex"))
                .otherwise(F.col("body_hex")))
     staged = split(tagged, "supported_commands", F.col("msg_id"), F.lit(0))
-    out = staged.out.select("msg_id", "protocol", "terminal", "cmd", "gw_time", payload.alias("payload_hex"))
+    out = with_computed(staged.out, ["msg_id", "protocol", "terminal", "cmd", "gw_time"], {"payload_hex": payload})
     return Staged(out, staged.rejects)
 
 

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wasteflow.functions import binary as B
+from wasteflow.functions.once import with_computed
 from wasteflow.functions.scan import id_block, running_count
 from wasteflow.functions.workers import ensure_importable
 from wasteflow.operators.registry import distinct_messages
@@ -99,14 +100,14 @@ def jt808_messages(frames: DataFrame) -> Staged:
     differs from it).  ``rejects`` holds the invalid frames.
     """
     text = B.jt808_unescape_text(B.iso_text(F.unhex("raw_hex")))
-    f = frames.withColumn("h", B.iso_hex(text))
+    f = with_computed(frames, frames.columns, {"h": B.iso_hex(text)})
     h = F.col("h")
     n = B.nbytes(h)
     ln = B.u16(h, 2).bitwiseAND(F.lit(0x3FF))
     reason = (F.when(F.col("oversize"), F.lit("oversize"))
               .when((n < 12) | (n < ln + 13), F.lit("short"))
               .when(B.xor_hex(h, 0, ln + 12) != B.u8(h, ln + 12), F.lit("checksum")))
-    tagged = f.withColumn("reason", reason)
+    tagged = with_computed(f, f.columns, {"reason": reason})
     ok = F.col("reason").isNull()
     out = tagged.select(
         "conn_id", "frame_no", ok.alias("valid"), "reason",
