@@ -58,6 +58,7 @@ def reject_summary(ledger: DataFrame, stage_inputs: DataFrame) -> DataFrame:
     ``stage_inputs`` has one row per stage: ``stage, n_input``.
     """
     counts = ledger.groupBy("stage", "reason").agg(F.count(F.lit(1)).alias("n"))
+    # one row per stage: a few dozen rows at any scale
     return (counts.join(F.broadcast(stage_inputs), "stage", "left")
             .select("stage", "reason", "n",
                     (F.col("n") / F.col("n_input")).cast("double").alias("share")))
