@@ -50,17 +50,25 @@ def work_state(events: DataFrame, stored: DataFrame | None = None) -> DataFrame:
         F.max("as_of").alias("as_of"),
         F.sum(F.when(is_marker, F.col("n"))).alias("n_events"),
         F.map_from_entries(F.collect_list(F.when(~is_marker, F.struct("key", "value")))).alias("new_params"))
+    return merge_stored(per_device, stored)
+
+
+def merge_stored(per_device: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """Merge each device's new parameters (``new_params``: key -> JSON text)
+    over its stored JSON object; new values win, other stored keys survive,
+    unreadable stored JSON counts as ``{}``.  Output keeps the other columns
+    of ``per_device`` and adds ``state_json``."""
+    empty = F.create_map().cast("map<string,string>")
     merged = per_device
     if stored is not None:
         old = stored.select("device_id", parse_object("data_json").alias("old_params"))
         merged = merged.join(old, "device_id", "left")
-        combined = F.map_zip_with(
-            F.coalesce(F.col("old_params"), F.create_map().cast("map<string,string>")),
-            F.coalesce(F.col("new_params"), F.create_map().cast("map<string,string>")),
-            lambda k, o, n: F.coalesce(n, o))
+        combined = F.map_zip_with(F.coalesce(F.col("old_params"), empty), F.coalesce(F.col("new_params"), empty),
+                                  lambda k, o, n: F.coalesce(n, o))
     else:
-        combined = F.coalesce(F.col("new_params"), F.create_map().cast("map<string,string>"))
-    return merged.select("device_id", json_object(combined).alias("state_json"), "as_of", "n_events")
+        combined = F.coalesce(F.col("new_params"), empty)
+    rest = [c for c in per_device.columns if c != "new_params"]
+    return merged.select(*rest[:1], json_object(combined).alias("state_json"), *rest[1:])
 
 
 def update_work_state(stored: DataFrame, states: DataFrame, now: dt.datetime,

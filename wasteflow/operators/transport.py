@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -90,6 +90,34 @@ def jt808_frames(chunks: DataFrame, max_bytes: int = JT808_MAX_FRAME, block_size
                        "oversize", "gw_time")
 
 
+def jt808_unescaped(raw_hex) -> Column:
+    """Hex of a raw JT/T 808 frame with its escapes undone."""
+    return B.iso_hex(B.jt808_unescape_text(B.iso_text(F.unhex(raw_hex))))
+
+
+def jt808_reason(h: Column, oversize: Column) -> Column:
+    """Why an unescaped JT/T 808 frame is invalid, or null when it is valid."""
+    n = B.nbytes(h)
+    ln = B.u16(h, 2).bitwiseAND(F.lit(0x3FF))
+    return (F.when(oversize, F.lit("oversize"))
+            .when((n < 12) | (n < ln + 13), F.lit("short"))
+            .when(B.xor_hex(h, 0, ln + 12) != B.u8(h, ln + 12), F.lit("checksum")))
+
+
+def jt808_header(h: Column) -> dict[str, Column]:
+    """Command, terminal (BCD, leading zeros stripped), serial and body of a valid frame."""
+    ln = B.u16(h, 2).bitwiseAND(F.lit(0x3FF))
+    return {"cmd": B.u16(h, 0), "terminal": B.strip_leading_zeros(B.hex_slice(h, 4, 6)),
+            "serial": B.u16(h, 10), "body_hex": B.hex_slice(h, 12, ln)}
+
+
+def gb32960_header(h: Column) -> dict[str, Column]:
+    """Command, response flag, terminal (VIN without leading '0') and body of a frame."""
+    return {"cmd": B.u8(h, 2), "resp_flag": B.u8(h, 3),
+            "terminal": B.strip_leading_zeros(B.hex_to_utf8(B.hex_slice(h, 4, 17))),
+            "body_hex": B.hex_slice(h, 24, B.u16(h, 22))}
+
+
 def jt808_messages(frames: DataFrame) -> Staged:
     """Unescape and validate JT/T 808 frames and read their header.
 
@@ -99,23 +127,12 @@ def jt808_messages(frames: DataFrame) -> Staged:
     ``13 + len``), ``checksum`` (XOR of the bytes before the checksum byte
     differs from it).  ``rejects`` holds the invalid frames.
     """
-    text = B.jt808_unescape_text(B.iso_text(F.unhex("raw_hex")))
-    f = with_computed(frames, frames.columns, {"h": B.iso_hex(text)})
-    h = F.col("h")
-    n = B.nbytes(h)
-    ln = B.u16(h, 2).bitwiseAND(F.lit(0x3FF))
-    reason = (F.when(F.col("oversize"), F.lit("oversize"))
-              .when((n < 12) | (n < ln + 13), F.lit("short"))
-              .when(B.xor_hex(h, 0, ln + 12) != B.u8(h, ln + 12), F.lit("checksum")))
-    tagged = with_computed(f, f.columns, {"reason": reason})
+    f = with_computed(frames, frames.columns, {"h": jt808_unescaped("raw_hex")})
+    tagged = with_computed(f, f.columns, {"reason": jt808_reason(F.col("h"), F.col("oversize"))})
     ok = F.col("reason").isNull()
-    out = tagged.select(
-        "conn_id", "frame_no", ok.alias("valid"), "reason",
-        F.when(ok, B.u16(h, 0)).alias("cmd"),
-        F.when(ok, B.strip_leading_zeros(B.hex_slice(h, 4, 6))).alias("terminal"),
-        F.when(ok, B.u16(h, 10)).alias("serial"),
-        F.when(ok, B.hex_slice(h, 12, ln)).alias("body_hex"),
-        "gw_time")
+    header = jt808_header(F.col("h"))
+    out = tagged.select("conn_id", "frame_no", ok.alias("valid"), "reason",
+                        *[F.when(ok, c).alias(n) for n, c in header.items()], "gw_time")
     rejects = ledger_rows(tagged, "jt808_messages", F.col("conn_id"), F.col("frame_no"), F.col("raw_hex"))
     return Staged(out, rejects)
 
@@ -236,13 +253,9 @@ def gb32960_messages(frames: DataFrame) -> DataFrame:
     The terminal is the 17-byte VIN as ASCII without leading '0'
     characters; the encryption byte is ignored.
     """
-    h = F.col("frame_hex")
-    ln = B.u16(h, 22)
+    header = gb32960_header(F.col("frame_hex"))
     return (frames.filter(F.col("frame_no") >= 0)
-            .select("conn_id", "frame_no",
-                    B.u8(h, 2).alias("cmd"), B.u8(h, 3).alias("resp_flag"),
-                    B.strip_leading_zeros(B.hex_to_utf8(B.hex_slice(h, 4, 17))).alias("terminal"),
-                    B.hex_slice(h, 24, ln).alias("body_hex"), "gw_time"))
+            .select("conn_id", "frame_no", *[c.alias(n) for n, c in header.items()], "gw_time"))
 
 
 def gb32960_ingest(chunks: DataFrame, num_partitions: int | None = None) -> Staged:
