@@ -15,6 +15,18 @@ from wasteflow.plans.common import uplinks_from
 from wasteflow.sources.tables import table
 
 
+# Reference SQL (DuckDB, tables as views under their names) stating which
+# acknowledgement each JT/T 808 message gets, used to test jt808_acks.
+JT808_ACKS_SQL = """
+SELECT msg_id, terminal,
+       CASE WHEN cmd = 256 THEN 33024 ELSE 32769 END AS ack_cmd,
+       CASE WHEN cmd = 256 THEN printf('%04X', serial) || '00' || '30303030'
+            ELSE printf('%04X%04X00', serial, cmd) END AS ack_body_hex
+FROM (SELECT DISTINCT * FROM uplinks)
+WHERE protocol = 'jt808' AND cmd IN (256, 2, 3, 258, 512, 1796)
+"""
+
+
 def _chunks(spark: SparkSession, root: str) -> DataFrame:
     return table(spark, root, "uplink_chunks")
 

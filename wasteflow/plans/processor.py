@@ -21,6 +21,41 @@ from wasteflow.operators.events import decode_events as decode_events_op
 from wasteflow.operators.rejects import Staged, union_ledgers
 from wasteflow.plans.common import registry_from, reports_from, uplinks_from
 
+# Reference SQL (DuckDB, tables as views under their names) stating what
+# some processor stages return, used to test them.
+
+DEVICE_REGISTRY_SQL = """
+WITH live_links AS (
+    SELECT DISTINCT l.unit_id, l.interface_id
+    FROM reg_interface_link l
+    WHERE l.interface_id IN (SELECT interface_id FROM reg_interface WHERE is_deleted = 0)
+), cand AS (
+    SELECT t.terminal_no AS terminal, d.id AS device_id, coalesce(d.hardware_type, 0) AS hardware_type,
+           t.protocol_type AS protocol, u.id AS unit_id, u.unit_name, k.interface_id AS owner
+    FROM reg_terminal t
+    JOIN reg_device d ON d.terminal_no = t.terminal_no AND d.is_deleted = 0
+    LEFT JOIN reg_unit u ON u.id = d.unit_id
+    LEFT JOIN live_links k ON k.unit_id = u.id
+    WHERE t.is_deleted = 0
+)
+SELECT terminal, device_id, hardware_type, protocol, unit_id, unit_name, owner
+FROM (SELECT *, row_number() OVER (PARTITION BY terminal
+                                   ORDER BY device_id DESC, owner IS NOT NULL DESC, owner DESC) AS rn
+      FROM cand)
+WHERE rn = 1
+"""
+
+REGISTERED_MESSAGES_SQL = """
+SELECT m.msg_id, m.terminal,
+       (m.terminal <> '' AND m.terminal IN (SELECT terminal FROM (""" + DEVICE_REGISTRY_SQL + """))) AS registered
+FROM (SELECT DISTINCT msg_id, terminal FROM uplinks) m
+"""
+
+READ_UPLINKS_SQL = """
+SELECT DISTINCT msg_id, protocol, terminal, cmd, serial, resp_flag, gw_time, upper(hex(body)) AS body_hex
+FROM uplinks
+"""
+
 PROCESS_COLUMNS = ["msg_id", "item_no", "terminal", "device_id", "trash_type", "protocol_type", "resp_cmd",
                    "owner", "fn", "rw", "gw_time", "params_json"]
 

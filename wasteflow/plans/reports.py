@@ -12,6 +12,43 @@ from wasteflow.operators import bins as bin_ops
 from wasteflow.plans.common import latest_gw_time, registry_from, uplinks_from
 from wasteflow.plans.processor import routed_staged
 
+# Reference SQL (DuckDB, tables as views under their names, session time
+# zone UTC) stating what some reports return, used to test them.
+
+DEVICE_DAILY_ACTIVITY_SQL = """
+SELECT terminal, CAST(gw_time AS DATE) AS day, count(*) AS n_messages,
+       count(*) FILTER (WHERE (protocol = 'jt808' AND cmd = 2304)
+                           OR (protocol = 'gb32960' AND cmd IN (2, 3))) AS n_payload,
+       count(*) FILTER (WHERE (protocol = 'jt808' AND cmd = 2)
+                           OR (protocol = 'gb32960' AND cmd = 7)) AS n_heartbeat,
+       min(gw_time) AS first_seen, max(gw_time) AS last_seen
+FROM (SELECT DISTINCT * FROM uplinks)
+GROUP BY terminal, CAST(gw_time AS DATE)
+"""
+
+REPLAYED_UPLINKS_SQL = """
+SELECT msg_id, any_value(terminal) AS terminal, count(*) AS n_copies
+FROM uplinks GROUP BY msg_id HAVING count(*) > 1
+"""
+
+LATE_UPLINKS_SQL = """
+SELECT msg_id, terminal, gw_time,
+       CAST(floor((epoch_us(prev_max) - epoch_us(gw_time)) / 1000) AS BIGINT) AS lag_ms
+FROM (SELECT msg_id, terminal, gw_time,
+             max(gw_time) OVER (PARTITION BY terminal ORDER BY msg_id
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max
+      FROM (SELECT DISTINCT * FROM uplinks))
+WHERE prev_max > gw_time
+"""
+
+SERIAL_GAPS_SQL = """
+SELECT terminal, msg_id, prev_serial, serial, CAST((serial - prev_serial - 1 + 65536) % 65536 AS INTEGER) AS missing
+FROM (SELECT terminal, msg_id, serial,
+             lag(serial) OVER (PARTITION BY terminal ORDER BY msg_id) AS prev_serial
+      FROM (SELECT DISTINCT * FROM uplinks WHERE protocol = 'jt808'))
+WHERE prev_serial IS NOT NULL AND serial <> (prev_serial + 1) % 65536
+"""
+
 
 def _bin_frames(spark, root):
     return bin_ops.bin_frames(routed_staged(spark, root).out).out

@@ -24,6 +24,12 @@ from wasteflow.plans.state import default_now
 from wasteflow.sources import sinks
 from wasteflow.sources.tables import table
 
+# Reference SQL (DuckDB, tables as views under their names): the catalog
+# entries once each, used to test read_partners.
+READ_PARTNERS_SQL = """
+SELECT DISTINCT kind, position, key, name, url, device_suffix FROM partner_catalog
+"""
+
 DISPATCH_COLUMNS = ["msg_id", "item_no", "terminal", "cmd", "resp_cmd", "content", "owner", "time", "data_json"]
 OUTBOX_BATCHES = 4
 
