@@ -11,13 +11,31 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
+_ROW_COUNTS: dict = {}
+
+
 def sized_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """``dim`` with a broadcast hint when it has at most ``max_rows`` rows.
 
-    The count is an action over the (small) dimension only; callers that
-    use the dimension more than once should persist it first.
+    The count is an action over the (small) dimension only.  A job builds
+    the same dimension (the registry, the partner catalog, the district
+    grid) several times, so counts are remembered per plan for the life of
+    the Spark context; a dimension re-read later with new contents has a
+    new plan only if its source changed, so long-running jobs that reload a
+    dimension should call ``forget_sizes`` after each reload.
     """
     if dim.isStreaming:
         return dim
-    n = dim.count()
+    from pyspark import SparkContext
+
+    key = (id(SparkContext._active_spark_context), dim.semanticHash())
+    n = _ROW_COUNTS.get(key)
+    if n is None:
+        n = dim.count()
+        _ROW_COUNTS[key] = n
     return F.broadcast(dim) if n <= max_rows else dim
+
+
+def forget_sizes() -> None:
+    """Drop remembered dimension sizes, so the next use counts again."""
+    _ROW_COUNTS.clear()

@@ -225,3 +225,21 @@ def bin_replies(requests: DataFrame, answers: DataFrame) -> Staged:
         bin_reply_frame(B.hex_slice("payload_hex", 3, 3), F.col("fn"), F.col("content_hex")).alias("reply_hex"),
         "terminal", "fn", "gw_time", "protocol_type", "resp_cmd")
     return Staged(out, rejects)
+
+
+def answer_rates(requests: DataFrame, answers: DataFrame) -> DataFrame:
+    """Share of partner requests per ``(kind, position, action)`` that were
+    answered with success, with failure, with something unusable, or not at all.
+
+    ``requests`` has ``msg_id, action, kind, position``; identical repeated
+    answers count once.
+    """
+    a = parse_answers(answers).select("msg_id", "action", "status")
+    j = requests.select("msg_id", "action", "kind", "position").join(a, ["msg_id", "action"], "left")
+    s = F.col("status")
+    return (j.groupBy("kind", "position", "action")
+            .agg(F.count(F.lit(1)).alias("n_requests"),
+                 F.count_if(s == "success").alias("n_success"),
+                 F.count_if(s == "failure").alias("n_failure"),
+                 F.count_if(s == "unusable").alias("n_unusable"),
+                 F.count_if(s.isNull()).alias("n_missing")))

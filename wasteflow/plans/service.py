@@ -223,6 +223,17 @@ def service_replies(spark: SparkSession, root: str) -> DataFrame:
     return sinks.read_batches(spark, path).drop("batch_id")
 
 
+def partner_answer_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Requests per partner and action answered with success, failure, an
+    unusable body, or not at all."""
+    routed = routed_records(spark, root).out
+    partners = routed.select("msg_id", "item_no", "kind", "position")
+    bins = pt.bin_partner_requests(routed).select("msg_id", "action", "kind", "position")
+    bags = bag_requests_full(spark, root).join(partners, ["msg_id", "item_no"], "inner").select(
+        "msg_id", "action", "kind", "position")
+    return pt.answer_rates(bins.unionByName(bags), _answers(spark, root))
+
+
 def service_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Rejects of the service stages: unroutable records and unanswered requests."""
     return union_ledgers([routed_records(spark, root).rejects, bin_replies_staged(spark, root).rejects,

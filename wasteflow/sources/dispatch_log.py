@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wasteflow.functions.jsontext import json_object, parse_object
+from wasteflow.functions.jsontext import json_object, json_value
 from wasteflow.operators.rejects import Staged, ledger_rows
 
 LOG_SCHEMA = "offset bigint, key string, value string"
@@ -25,7 +25,7 @@ def read_dispatch_source(spark: SparkSession, path: str, streaming: bool = False
 def read_dispatch(log: DataFrame) -> Staged:
     """Parse dispatch values; values that are not a JSON object with a string
     ``terminal`` are rejects (``bad_json``).  ``data_json`` is the ``data``
-    object re-serialised with sorted keys."""
+    object re-serialised with sorted keys, each value as written."""
     v = F.try_parse_json("value")
     is_obj = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     term_type = F.schema_of_variant(F.try_variant_get(v, "$.terminal", "variant"))
@@ -36,10 +36,15 @@ def read_dispatch(log: DataFrame) -> Staged:
     def g(path, type_):
         return F.try_variant_get(F.col("_v"), path, type_)
 
-    data = F.to_json(F.try_variant_get(F.col("_v"), "$.data", "variant"))
+    # Values keep the text they were written with: read as raw JSON text,
+    # with strings quoted again (the variant types tell strings apart).
+    raw = F.from_json("value", "struct<data:map<string,string>>")["data"]
+    typed = F.from_json("value", "struct<data:map<string,variant>>")["data"]
+    data = F.map_zip_with(raw, typed, lambda k, r, t: (
+        F.when(F.schema_of_variant(t) == "STRING", json_value(r)).when(r.isNull(), F.lit("null")).otherwise(r)))
     out = tagged.filter(F.col("reason").isNull()).select(
         "offset", g("$.terminal", "string").alias("terminal"), g("$.cmd", "int").alias("cmd"),
         g("$.respCmd", "int").alias("resp_cmd"), g("$.content", "string").alias("content"),
         g("$.owner", "string").alias("owner"), g("$.time", "bigint").alias("time"),
-        F.when(data.isNotNull(), json_object(parse_object(data))).alias("data_json"))
+        json_object(data).alias("data_json"))
     return Staged(out, rejects)
