@@ -39,6 +39,12 @@ def parse_answers(answers: DataFrame) -> DataFrame:
     JSON object, or no integer ``errcode``).  ``v`` is the parsed body.
     """
     one = answers.groupBy("msg_id", "action").agg(F.min("body").alias("body"))
+    return answer_outcomes(one)
+
+
+def answer_outcomes(answers: DataFrame) -> DataFrame:
+    """Each answer row with its parsed body ``v`` and ``status`` (row by row,
+    so it also runs on a stream)."""
     v = F.try_parse_json("body")
     code_type = F.schema_of_variant(F.try_variant_get(v, "$.errcode", "variant"))
     is_obj = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
@@ -47,7 +53,7 @@ def parse_answers(answers: DataFrame) -> DataFrame:
     status = (F.when(~usable, F.lit("unusable"))
               .when(code == 0, F.lit("success"))
               .otherwise(F.lit("failure")))
-    return one.select("msg_id", "action", "body", v.alias("v"), status.alias("status"))
+    return answers.select("*", v.alias("v"), status.alias("status"))
 
 
 def answer_field(v: Column, path: str, type_: str) -> Column:

@@ -41,15 +41,18 @@ def gb32960_report_payload(body_hex) -> "F.Column":
     return F.when(ok, B.hex_slice(h, 9, ln))
 
 
-def supported_commands(messages: DataFrame, commands: dict[str, list[int]] | None = None) -> Staged:
+def supported_commands(messages: DataFrame, commands: dict[str, list[int]] | None = None,
+                       distinct: bool = True) -> Staged:
     """Keep distinct messages whose command carries a device payload.
 
     Output: ``msg_id, protocol, terminal, cmd, gw_time, payload_hex``.  For
     JT/T 808 the payload is the whole body; for GB/T 32960 command 0x02 the
     tagged block of a report; for other GB/T 32960 commands the body.
+    ``distinct=False`` keeps replays (for streams that drop them later).
     """
     commands = DEFAULT_COMMANDS if commands is None else commands
-    m = distinct_messages(messages).withColumn("body_hex", F.upper(F.hex("body")))
+    m = distinct_messages(messages) if distinct else messages
+    m = m.withColumn("body_hex", F.upper(F.hex("body")))
     known = F.col("protocol").isin(list(commands))
     wanted = None
     for proto, cmds in commands.items():
