@@ -152,3 +152,20 @@ def test_rechunking_never_changes_frames(spark):
     assert whole[1][0][:2] == (-1, len(gb)) and whole[1][1][:2] == (0, 0)
     for cut in (1, 2, 3, 7, 13):
         assert run(cut) == whole
+
+
+def test_time_blocks_split_a_hot_key_and_keep_order(spark):
+    from pyspark.sql import functions as F
+
+    from wasteflow.functions.scan import running_count, with_time_blocks
+
+    # one made-up hot terminal with 5,000 rows and two quiet ones
+    rows = [("hot", dt.datetime(2026, 1, 1) + dt.timedelta(seconds=i), i) for i in range(5000)]
+    rows += [("a", dt.datetime(2026, 1, 1, 5), 1), ("b", dt.datetime(2026, 1, 2), 2)]
+    df = spark.createDataFrame(rows, "terminal string, gw_time timestamp, msg_id bigint")
+    b = with_time_blocks(df, ["terminal"], "gw_time", "_blk", target_rows=100)
+    per_block = b.groupBy("terminal", "_blk").count()
+    assert per_block.filter("terminal = 'hot'").agg(F.max("count")).first()[0] <= 200
+    n = running_count(b, ["terminal"], ["gw_time", "msg_id"], "_blk", "rank")
+    got = {r.msg_id: r.rank for r in n.filter("terminal = 'hot'").collect()}
+    assert got == {i: i for i in range(5000)}

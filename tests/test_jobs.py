@@ -19,3 +19,19 @@ def test_jobs_write_the_outbox_the_stages_describe(spark, small_root, scratch):
     assert got == expected
     assert spark.read.parquet(os.path.join(out, "messages")).count() > 0
     assert spark.read.parquet(os.path.join(out, "history")).select("date").distinct().count() > 1
+
+
+def test_outbox_batches_are_replay_safe(spark, scratch):
+    from wasteflow.sources import sinks
+
+    # made-up outbox rows for the test
+    rows = spark.createDataFrame([(i, 0, "request", 0, "status", f"p{i}") for i in range(20)],
+                                 "msg_id long, item_no int, kind string, req_no int, action string, payload string")
+    path = os.path.join(scratch, "outbox")
+    first = sorted(map(tuple, service.write_outbox_to(rows, path).collect()))
+    again = service.write_outbox_to(rows, path)
+    sinks.write_outbox(rows.filter("msg_id < 5"), os.path.join(scratch, "outbox2"), 7)
+    sinks.write_outbox(rows.filter("msg_id < 5"), os.path.join(scratch, "outbox2"), 7)
+    assert first == sorted(map(tuple, again.collect()))
+    assert again.count() == 20
+    assert sinks.read_batches(spark, os.path.join(scratch, "outbox2")).count() == 5

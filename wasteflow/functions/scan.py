@@ -123,3 +123,37 @@ def previous_values(df: DataFrame, keys: Sequence[str], order: Sequence, block:
     joined = df.join(blocks, [*keys, block], "left")
     return joined.select(*base, *[F.coalesce(F.col(f"__in{i}"), F.col(f"__c{i}")).alias(n)
                                   for i, n in enumerate(names)])
+
+
+def key_rates(df: DataFrame, keys: Sequence[str], ts: str) -> DataFrame:
+    """Rows per key with their first and last time (``_n, _t0, _t1``).
+
+    Computed from a raw table (two columns of a scan), these counts bound
+    those of any table derived from it row by row, such as events, replies
+    or acks of the same terminals."""
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"),
+                                 F.min(F.unix_micros(ts)).alias("_t0"), F.max(F.unix_micros(ts)).alias("_t1"))
+
+
+def with_time_blocks(df: DataFrame, keys: Sequence[str], ts: str, out: str = "_blk",
+                     base_micros: int = 3_600_000_000, target_rows: int = 1 << 20,
+                     rates: DataFrame | None = None) -> DataFrame:
+    """Add ``out``, a time block that is monotone in ``ts`` within each key
+    and holds about ``target_rows`` rows at most, even for a hot key.
+
+    Keys with at most ``target_rows`` rows use ``base_micros`` wide blocks.
+    Hotter keys get narrower blocks in proportion to their row count, from a
+    table with one row per hot key; there are at most (rows / target_rows)
+    hot keys, so that table is broadcast safely at any scale.  ``rates``
+    (from ``key_rates`` over a source table) avoids computing ``df`` twice.
+    """
+    counts = key_rates(df, keys, ts) if rates is None else rates
+    hot = counts.filter(F.col("_n") > target_rows).select(
+        *keys,
+        F.greatest(F.lit(1000).cast("bigint"),
+                   F.least(F.lit(base_micros).cast("bigint"),
+                           ((F.col("_t1") - F.col("_t0") + 1) * F.lit(target_rows) / F.col("_n")).cast("bigint")))
+        .alias("_width"))
+    j = df.join(F.broadcast(hot), list(keys), "left")
+    width = F.coalesce(F.col("_width"), F.lit(base_micros).cast("bigint"))
+    return j.withColumn(out, F.floor(F.unix_micros(ts) / width).cast("bigint")).drop("_width")

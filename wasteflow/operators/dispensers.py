@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from wasteflow.functions import binary as B
 from wasteflow.functions.jsontext import json_object, json_value
-from wasteflow.functions.scan import previous_values, time_block
+from wasteflow.functions.scan import previous_values, with_time_blocks
 from wasteflow.functions.workers import ensure_importable
 from wasteflow.operators.bags import DISPENSE, LOGIN, PASSWORD, REFILL, SWIPE, WRITE
 from wasteflow.operators.decoding import content_col, with_content_bytes
@@ -177,13 +177,15 @@ def answer_book(answers: DataFrame) -> DataFrame:
 
 # --- sessions ----------------------------------------------------------------
 
-def with_sessions(events: DataFrame, book: DataFrame, block_micros: int = 3_600_000_000) -> DataFrame:
+def with_sessions(events: DataFrame, book: DataFrame, block_micros: int = 3_600_000_000,
+                  rates: DataFrame | None = None) -> DataFrame:
     """Dispenser events with the card and worker sessions in force just before each.
 
     A swipe whose card lookup succeeded opens a new card session (token
     null); a password whose check succeeded sets that session's token; a
     successful worker login sets the worker session.  Failures and missing
-    answers change nothing and nothing expires.
+    answers change nothing and nothing expires.  ``rates`` (rows per
+    terminal, see ``key_rates``) sizes the scan blocks of busy terminals.
     """
     e = events.join(book, "msg_id", "left")
     write = F.col("rw") == WRITE
@@ -194,7 +196,7 @@ def with_sessions(events: DataFrame, book: DataFrame, block_micros: int = 3_600_
                      F.struct(o.alias("o"), F.col("authcard_token").alias("token")))
     logged = F.when(write & (F.col("fn") == 0x03) & (F.col("login_status") == "success") & F.col("decoded"),
                     F.struct(F.col("worker_id").alias("id"), F.col("login_token").alias("token")))
-    e = e.withColumn("_blk", time_block("gw_time", block_micros))
+    e = with_time_blocks(e, ["terminal"], "gw_time", "_blk", block_micros, rates=rates)
     e = previous_values(e, ["terminal"], _order(), "_blk",
                         {"_card": opened, "_tok": tokened, "_worker": logged})
     card_token = F.when(F.col("_tok.o") > F.col("_card.o"), F.col("_tok.token"))

@@ -312,10 +312,10 @@ def gateway_acks(messages: DataFrame, auth_code: str = DEFAULT_AUTH_CODE, short_
     counter per terminal over its acks in ``(gw_time, msg_id)`` order.
     Output: ``msg_id, terminal, protocol, ack_cmd, ack_hex``.
     """
-    from wasteflow.functions.scan import time_block
+    from wasteflow.functions.scan import key_rates, with_time_blocks
 
-    j = jt808_acks(messages, auth_code)
-    j = j.withColumn("_blk", time_block("gw_time", block_micros))
+    rates = key_rates(messages, ["terminal"], "gw_time")
+    j = with_time_blocks(jt808_acks(messages, auth_code), ["terminal"], "gw_time", "_blk", block_micros, rates=rates)
     j = running_count(j, ["terminal"], ["gw_time", "msg_id"], "_blk", "_n")
     jt = j.select("msg_id", "terminal", F.lit("jt808").alias("protocol"), "ack_cmd",
                   B.jt808_frame(F.col("ack_cmd"), F.col("terminal"), F.col("_n") % 65536,

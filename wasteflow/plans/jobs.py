@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from wasteflow.functions.scan import key_rates
 from wasteflow.operators import bags as bag_ops
 from wasteflow.operators import dispensers as dsp
 from wasteflow.operators import downlinks as dl
@@ -86,12 +87,13 @@ def run_service(spark: SparkSession, root: str, out: str, now: dt.datetime | Non
     bin_requests = pt.bin_partner_requests(routed.out)
     bin_replies = pt.bin_replies(bin_requests, answers)
     frames = bag_ops.bag_frames(spark.read.parquet(f"{out}/routed")).out
-    sessioned = dsp.with_sessions(dsp.bag_events(frames), dsp.answer_book(answers))
+    rates = key_rates(uplinks_from(spark, root), ["terminal"], "gw_time")
+    sessioned = dsp.with_sessions(dsp.bag_events(frames), dsp.answer_book(answers), rates=rates)
     _write(sessioned, f"{out}/sessions")
     sessioned = spark.read.parquet(f"{out}/sessions")
     bag_requests = dsp.bag_partner_requests(sessioned)
     bag_replies = dsp.bag_replies(sessioned)
-    replies = dl.downlink_serials(dl.device_replies(bin_replies.out, bag_replies.out))
+    replies = dl.downlink_serials(dl.device_replies(bin_replies.out, bag_replies.out), rates=rates)
     _write(replies, f"{out}/replies")
     downlinks = dl.downlinks(spark.read.parquet(f"{out}/replies"), now)
     _write(downlinks, f"{out}/downlinks")

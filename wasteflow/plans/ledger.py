@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wasteflow.functions.scan import key_rates
 from wasteflow.operators import bags as bag_ops
 from wasteflow.operators import bins as bin_ops
 from wasteflow.operators import dispensers as dsp
@@ -63,7 +64,8 @@ def pipeline_stages(spark: SparkSession, root: str) -> list[Stage]:
     routed_records = pt.route_to_partner(records, table(spark, root, "partner_catalog"))
     bin_requests = pt.bin_partner_requests(routed_records.out)
     bin_replies = pt.bin_replies(bin_requests, answers)
-    sessioned = dsp.with_sessions(dsp.bag_events(bags.out), dsp.answer_book(answers))
+    rates = key_rates(uplinks, ["terminal"], "gw_time")
+    sessioned = dsp.with_sessions(dsp.bag_events(bags.out), dsp.answer_book(answers), rates=rates)
     bag_replies = dsp.bag_replies(sessioned)
     bag_writes = sessioned.filter((F.col("rw") == bag_ops.WRITE) & F.col("action").isNotNull() & F.col("decoded"))
 

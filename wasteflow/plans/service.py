@@ -19,6 +19,8 @@ from wasteflow.operators import dispensers as dsp
 from wasteflow.operators import downlinks as dl
 from wasteflow.operators import partners as pt
 from wasteflow.operators.rejects import Staged, union_ledgers
+from wasteflow.functions.scan import key_rates
+from wasteflow.plans.common import uplinks_from
 from wasteflow.plans.processor import events_staged, routed_staged
 from wasteflow.plans.state import default_now
 from wasteflow.sources import sinks
@@ -112,9 +114,15 @@ def bag_events(spark: SparkSession, root: str) -> DataFrame:
     return dsp.bag_events(bag_ops.bag_frames(routed_staged(spark, root).out).out)
 
 
+def terminal_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Uplinks per terminal, bounding the events, replies and acks of each."""
+    return key_rates(uplinks_from(spark, root), ["terminal"], "gw_time")
+
+
 def sessioned_events(spark: SparkSession, root: str) -> DataFrame:
     """Dispenser events with the sessions in force before each."""
-    return dsp.with_sessions(bag_events(spark, root), dsp.answer_book(_answers(spark, root)))
+    return dsp.with_sessions(bag_events(spark, root), dsp.answer_book(_answers(spark, root)),
+                             rates=terminal_rates(spark, root))
 
 
 def card_sessions(spark: SparkSession, root: str) -> DataFrame:
@@ -160,7 +168,7 @@ def bag_replies(spark: SparkSession, root: str) -> DataFrame:
 
 def serialised_replies(spark: SparkSession, root: str) -> DataFrame:
     replies = dl.device_replies(bin_replies_staged(spark, root).out, bag_replies_staged(spark, root).out)
-    return dl.downlink_serials(replies)
+    return dl.downlink_serials(replies, rates=terminal_rates(spark, root))
 
 
 def downlink_serials(spark: SparkSession, root: str) -> DataFrame:
@@ -179,14 +187,11 @@ def outbox_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_outbox_to(rows: DataFrame, path: str, batches: int = OUTBOX_BATCHES) -> DataFrame:
-    """Write outbox rows in ``batches`` batches (by key hash) and read the outbox back."""
-    rows = rows.persist()
-    try:
-        batch = F.pmod(F.xxhash64("msg_id", "item_no", "kind", "req_no"), F.lit(batches))
-        for b in range(batches):
-            sinks.write_outbox(rows.filter(batch == b), path, b)
-    finally:
-        rows.unpersist()
+    """Write outbox rows as ``batches`` batches (by key hash, in one job) and
+    read the outbox back.  Re-running writes the same batches over themselves."""
+    batch = F.pmod(F.xxhash64("msg_id", "item_no", "kind", "req_no"), F.lit(batches))
+    sinks.write_batches(rows.select("msg_id", "item_no", "kind", "req_no", "action", "payload",
+                                    batch.alias("batch_id")), path)
     return sinks.read_batches(rows.sparkSession, path).drop("batch_id")
 
 

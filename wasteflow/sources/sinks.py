@@ -38,12 +38,18 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
 
 def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
     """Write one batch of rows, replacing that batch's earlier copy if any."""
+    write_batches(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), path)
+
+
+def write_batches(rows: DataFrame, path: str) -> None:
+    """Write rows tagged with a ``batch_id`` column in one job; each batch
+    present replaces its earlier copy, other batches stay as they are."""
     spark = rows.sparkSession
     prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        (rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").partitionBy("batch_id").parquet(path))
+        rows.withColumn("batch_id", F.col("batch_id").cast("bigint")).write.mode("overwrite") \
+            .partitionBy("batch_id").parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
 
