@@ -2,10 +2,10 @@
 
 A dispenser talks in steps: a card swipe opens a customer session, a
 password unlocks it (the partner returns a token and the product list), a
-dispense order spends it; workers log in and report refills.  The
-reference keeps the session in a per-terminal cache; here it is an as-of
-lookup over each terminal's events in ``(gw_time, msg_id, item_no)``
-order, computed with the blocked scan so a busy terminal stays parallel.
+dispense order spends it; workers log in and report refills.  A session is
+per-terminal state; here it is an as-of lookup over each terminal's events
+in ``(gw_time, msg_id, item_no)`` order, computed with the blocked scan so a
+busy terminal stays parallel.
 
 Partner answers are looked up through one row per message (the "answer
 book"), built by a conditional aggregation, so events join them on
