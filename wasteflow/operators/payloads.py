@@ -51,22 +51,27 @@ def supported_commands(messages: DataFrame, commands: dict[str, list[int]] | Non
     ``distinct=False`` keeps replays (for streams that drop them later).
     """
     commands = DEFAULT_COMMANDS if commands is None else commands
-    m = distinct_messages(messages) if distinct else messages
-    m = m.withColumn("body_hex", F.upper(F.hex("body")))
     known = F.col("protocol").isin(list(commands))
     wanted = None
     for proto, cmds in commands.items():
         cond = (F.col("protocol") == proto) & F.col("cmd").isin(list(cmds))
         wanted = cond if wanted is None else (wanted | cond)
-    tagged = m.withColumn(
-        "reason",
-        F.when(~F.coalesce(known, F.lit(False)), F.lit("unknown_protocol"))
-        .when(~F.coalesce(wanted, F.lit(False)), F.lit("unsupported_command")))
+    # Filter before dropping replays: the command test reaches the scan, and
+    # only kept messages travel with their bodies; a replay is an exact copy,
+    # so the order does not change the result.
+    kept = messages.filter(wanted)
+    kept = distinct_messages(kept) if distinct else kept
+    kept = kept.withColumn("body_hex", F.upper(F.hex("body")))
+    known = F.coalesce(known, F.lit(False))
+    dropped = messages.filter(~F.coalesce(wanted, F.lit(False))).select(
+        "msg_id", F.when(~known, F.lit("unknown_protocol")).otherwise(F.lit("unsupported_command")).alias("reason"))
+    dropped = dropped.dropDuplicates(["msg_id"]) if distinct else dropped
     payload = (F.when((F.col("protocol") == "gb32960") & (F.col("cmd") == 0x02),
                       gb32960_report_payload("body_hex"))
                .otherwise(F.col("body_hex")))
-    staged = split(tagged, "supported_commands", F.col("msg_id"), F.lit(0))
-    out = with_computed(staged.out, ["msg_id", "protocol", "terminal", "cmd", "gw_time"], {"payload_hex": payload})
+    out = with_computed(kept, ["msg_id", "protocol", "terminal", "cmd", "gw_time"], {"payload_hex": payload})
+    rejects = ledger_rows(dropped, "supported_commands", F.col("msg_id"), F.lit(0))
+    staged = Staged(out, rejects)
     return Staged(out, staged.rejects)
 
 
