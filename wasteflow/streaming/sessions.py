@@ -49,6 +49,7 @@ STEPS = T.StructType([
     T.StructField("action", T.StringType()),
     T.StructField("status", T.StringType()),
     T.StructField("token", T.StringType()),
+    T.StructField("body", T.StringType()),
 ])
 
 SESSION_ROWS = T.StructType([
@@ -73,18 +74,19 @@ def event_steps(events: DataFrame) -> DataFrame:
         "terminal", F.lit("event").alias("kind"), "msg_id", F.col("item_no").cast("int"), "gw_time", "fn", "rw",
         "user_id", F.when(F.col("decoded"), F.col("worker_id")).alias("worker_id"),
         F.lit(None).cast("string").alias("action"), F.lit(None).cast("string").alias("status"),
-        F.lit(None).cast("string").alias("token"))
+        F.lit(None).cast("string").alias("token"), F.lit(None).cast("string").alias("body"))
 
 
 def answer_steps(answers: DataFrame) -> DataFrame:
     """Partner answers (``msg_id, action, body, terminal, gw_time``) as steps;
-    rows without ``msg_id`` are heartbeats (``tick``) that only carry time."""
-    a = answer_outcomes(answers)
+    rows without ``msg_id`` are heartbeats (``tick``) that only carry time.
+    Only answers that change a session are kept."""
+    a = answer_outcomes(answers.filter(F.col("msg_id").isNull() | F.col("action").isin(list(AWAITED.values()))))
     return a.select(
         "terminal", F.when(F.col("msg_id").isNull(), F.lit("tick")).otherwise(F.lit("answer")).alias("kind"), "msg_id", F.lit(0).alias("item_no"), "gw_time",
         F.lit(None).cast("int").alias("fn"), F.lit(None).cast("int").alias("rw"),
         F.lit(None).cast("string").alias("user_id"), F.lit(None).cast("string").alias("worker_id"),
-        "action", "status", answer_field(F.col("v"), "$.token", "string").alias("token"))
+        "action", "status", answer_field(F.col("v"), "$.token", "string").alias("token"), "body")
 
 
 def _micros(t) -> int:
@@ -101,7 +103,7 @@ class _Sessions:
         self.worker = d.get("worker")      # [worker_id, token]
         self.done = d.get("done")          # order of the last released event
         self.pending = d.get("pending", [])  # events: [order, fn, rw, user_id, worker_id, t_us]
-        self.answers = d.get("answers", {})  # "msg_id/action" -> [status, token, t_us]
+        self.answers = d.get("answers", {})  # "msg_id/action" -> [status, token, t_us, body]
 
     def doc(self) -> str:
         return json.dumps({"card": self.card, "token": self.token, "worker": self.worker, "done": self.done,
@@ -111,7 +113,11 @@ class _Sessions:
         seen = {tuple(p[0]) for p in self.pending}
         for r in rows.itertuples(index=False):
             if r.kind == "answer":
-                self.answers[f"{r.msg_id}/{r.action}"] = [r.status, r.token, _micros(r.gw_time)]
+                key = f"{r.msg_id}/{r.action}"
+                old = self.answers.get(key)
+                # of differing answers to one request, the smallest body counts, as in batch
+                if old is None or (r.body or "") < (old[3] or ""):
+                    self.answers[key] = [r.status, r.token, _micros(r.gw_time), r.body]
             elif r.kind == "event":
                 order = [_micros(r.gw_time), int(r.msg_id), int(r.item_no)]
                 if (self.done is not None and order <= self.done) or tuple(order) in seen:
