@@ -28,9 +28,10 @@ def _cols(xs):
 
 
 def running_count(df: DataFrame, keys: Sequence[str], order: Sequence, block: str,
-                  out: str, weight: str | None = None) -> DataFrame:
+                  out: str, weight: str | None = None, total_out: str | None = None) -> DataFrame:
     """Add ``out``: the sum of ``weight`` (1 per row when None) over earlier rows
-    of the same key, in ``order``.  The current row is excluded."""
+    of the same key, in ``order``.  The current row is excluded.  With
+    ``total_out``, also add the key's total, from the same block summary."""
     w = F.lit(1).cast("bigint") if weight is None else F.col(weight).cast("bigint")
     df = df.withColumn("__w", w)
     inner = Window.partitionBy(*keys, block).orderBy(*_cols(order)).rowsBetween(
@@ -39,6 +40,8 @@ def running_count(df: DataFrame, keys: Sequence[str], order: Sequence, block: st
     blocks = df.groupBy(*keys, block).agg(F.sum("__w").alias("__bt"))
     outer = Window.partitionBy(*keys).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("__carry", F.coalesce(F.sum("__bt").over(outer), F.lit(0).cast("bigint")))
+    if total_out is not None:
+        blocks = blocks.withColumn(total_out, F.sum("__bt").over(Window.partitionBy(*keys)))
     blocks = blocks.drop("__bt")
     return (df.join(blocks, [*keys, block], "left")
             .withColumn(out, F.col("__in") + F.col("__carry"))

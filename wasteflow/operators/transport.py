@@ -69,21 +69,23 @@ def jt808_frames(chunks: DataFrame, max_bytes: int = JT808_MAX_FRAME, block_size
          .select("conn_id", "seq", "gw_time", F.split(B.iso_text("data"), DELIMITER, -1).alias("pieces"))
          .withColumn("n_delims", (F.size("pieces") - 1).cast("bigint"))
          .withColumn("_blk", id_block("seq", block_size)))
-    c = running_count(c, ["conn_id"], ["seq"], "_blk", "d_before", weight="n_delims")
-    pieces = c.select("conn_id", "seq", "gw_time", "d_before", F.size("pieces").alias("n_pieces"),
+    c = running_count(c, ["conn_id"], ["seq"], "_blk", "d_before", weight="n_delims", total_out="d_total")
+    pieces = c.select("conn_id", "seq", "gw_time", "d_before", "d_total", F.size("pieces").alias("n_pieces"),
                       F.posexplode("pieces").alias("pos", "piece"))
+    # Run r lies between delimiters r-1 and r: runs 1 .. d_total-1 are closed.
+    # The bytes before the first and after the last delimiter are dropped here,
+    # before any bytes are gathered, however long they are.
     pieces = (pieces.withColumn("run", F.col("d_before") + F.col("pos"))
-              .filter(F.col("run") >= 1))
+              .filter((F.col("run") >= 1) & (F.col("run") < F.col("d_total"))))
     order = F.struct("seq", "pos")
     runs = (pieces.groupBy("conn_id", "run")
             .agg(F.sum(F.length("piece")).cast("int").alias("n_bytes"),
-                 F.max_by(F.struct((F.col("pos") < F.col("n_pieces") - 1).alias("closed"),
-                                   F.col("gw_time").alias("t")), order).alias("end"),
+                 F.max_by(F.col("gw_time"), F.when(F.col("pos") < F.col("n_pieces") - 1, order)).alias("end_t"),
                  F.collect_list(F.struct("seq", "pos", "piece")).alias("parts"))
-            .filter(F.col("end.closed") & (F.col("n_bytes") > 0)))
+            .filter(F.col("n_bytes") > 0))
     text = F.array_join(F.transform(F.array_sort("parts"), lambda p: p["piece"]), "")
     runs = runs.select("conn_id", "run", B.iso_hex(text).alias("raw_hex"), "n_bytes",
-                       (F.col("n_bytes") > max_bytes).alias("oversize"), F.col("end.t").alias("gw_time"))
+                       (F.col("n_bytes") > max_bytes).alias("oversize"), F.col("end_t").alias("gw_time"))
     runs = runs.withColumn("_blk", id_block("run", block_size))
     runs = running_count(runs, ["conn_id"], ["run"], "_blk", "_no")
     return runs.select("conn_id", F.col("_no").cast("int").alias("frame_no"), "raw_hex", "n_bytes",
