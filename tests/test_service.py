@@ -169,3 +169,20 @@ def test_downlink_frames(spark):
     assert out[2].frame_hex == (head + bytes([reduce(lambda a, x: a ^ x, head[2:], 0)])).hex().upper()
     assert (out[2].serial, out[3].serial) == (0, 1)
     assert out[3].frame_hex[44:52] == "00027E7D"
+
+
+def test_partner_document_flattens_with_list_positions(spark, scratch):
+    import json
+    import os
+
+    # a made-up partner document
+    doc = {"bin": [{"key": "ifA", "name": "Bins A", "url": "https://a.example.invalid", "device_suffix": "-X"},
+                   {"key": "ifB", "name": "Bins B", "url": "https://b.example.invalid"}],
+           "bag": [{"key": "ifA", "name": "Bags A", "url": "https://c.example.invalid"}]}
+    path = os.path.join(scratch, "partners.json")
+    with open(path, "w") as f:
+        json.dump(doc, f)
+    rows = {(r.kind, r.position): (r.key, r.device_suffix) for r in pt.read_partner_document(spark, path).collect()}
+    assert rows == {("bin", 0): ("ifA", "-X"), ("bin", 1): ("ifB", ""), ("bag", 0): ("ifA", "")}
+    first = {(r.kind, r.key): r.position for r in pt.first_entries(pt.read_partner_document(spark, path)).collect()}
+    assert first == {("bin", "ifA"): 0, ("bin", "ifB"): 1, ("bag", "ifA"): 0}
