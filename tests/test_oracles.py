@@ -16,6 +16,9 @@ CASES = [
     ("device_registry", processor.device_registry, processor.DEVICE_REGISTRY_SQL),
     ("registered_messages", processor.registered_messages, processor.REGISTERED_MESSAGES_SQL),
     ("read_uplinks", processor.read_uplinks, processor.READ_UPLINKS_SQL),
+    ("supported_commands", processor.supported_commands, processor.SUPPORTED_COMMANDS_SQL),
+    ("enrich_with_device", processor.enrich_with_device, processor.ENRICH_WITH_DEVICE_SQL),
+    ("silent_devices", reports.silent_devices, reports.SILENT_DEVICES_SQL),
     ("jt808_acks", gateway.jt808_acks, gateway.JT808_ACKS_SQL),
     ("read_partners", service.read_partners, service.READ_PARTNERS_SQL),
     ("device_daily_activity", reports.device_daily_activity, reports.DEVICE_DAILY_ACTIVITY_SQL),

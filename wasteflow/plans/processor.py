@@ -56,6 +56,27 @@ SELECT DISTINCT msg_id, protocol, terminal, cmd, serial, resp_flag, gw_time, upp
 FROM uplinks
 """
 
+SUPPORTED_COMMANDS_SQL = """
+WITH m AS (
+    SELECT DISTINCT msg_id, protocol, terminal, cmd, gw_time, hex(body) AS h
+    FROM uplinks
+    WHERE (protocol = 'jt808' AND cmd = 2304) OR (protocol = 'gb32960' AND cmd IN (2, 3))
+)
+SELECT msg_id, protocol, terminal, cmd, gw_time,
+       CASE WHEN protocol = 'gb32960' AND cmd = 2 THEN
+           CASE WHEN length(h) / 2 >= 9 AND substr(h, 13, 2) = 'AA'
+                     AND length(h) / 2 >= 9 + ('0x' || substr(h, 15, 4))::INTEGER
+                THEN substr(h, 19, 2 * ('0x' || substr(h, 15, 4))::INTEGER) END
+       ELSE h END AS payload_hex
+FROM m
+"""
+
+ENRICH_WITH_DEVICE_SQL = """
+SELECT m.msg_id, m.terminal, m.cmd, m.gw_time, r.device_id, r.hardware_type, r.protocol, r.owner
+FROM (SELECT DISTINCT msg_id, terminal, cmd, gw_time FROM uplinks) m
+JOIN (""" + DEVICE_REGISTRY_SQL + """) r ON r.terminal = m.terminal
+"""
+
 PROCESS_COLUMNS = ["msg_id", "item_no", "terminal", "device_id", "trash_type", "protocol_type", "resp_cmd",
                    "owner", "fn", "rw", "gw_time", "params_json"]
 

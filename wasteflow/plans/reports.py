@@ -10,7 +10,7 @@ from wasteflow.operators import activity as act
 from wasteflow.operators import bags as bag_ops
 from wasteflow.operators import bins as bin_ops
 from wasteflow.plans.common import latest_gw_time, registry_from, uplinks_from
-from wasteflow.plans.processor import routed_staged
+from wasteflow.plans.processor import DEVICE_REGISTRY_SQL, routed_staged
 
 # Reference SQL (DuckDB, tables as views under their names, session time
 # zone UTC) stating what some reports return, used to test them.
@@ -41,6 +41,17 @@ FROM (SELECT msg_id, terminal, gw_time,
 WHERE prev_max > gw_time
 """
 
+SILENT_DEVICES_SQL = """
+WITH as_of AS (SELECT max(gw_time) AS t FROM uplinks),
+seen AS (SELECT terminal, max(gw_time) AS last_seen FROM uplinks, as_of WHERE gw_time <= as_of.t GROUP BY terminal)
+SELECT r.terminal, r.device_id, r.owner, s.last_seen,
+       CAST(floor((epoch_us(as_of.t) - epoch_us(s.last_seen)) / 3600000000) AS BIGINT) AS silent_hours
+FROM (""" + DEVICE_REGISTRY_SQL + """) r
+CROSS JOIN as_of
+LEFT JOIN seen s ON s.terminal = r.terminal
+WHERE s.last_seen IS NULL OR s.last_seen <= as_of.t - INTERVAL 24 HOUR
+"""
+
 SERIAL_GAPS_SQL = """
 SELECT terminal, msg_id, prev_serial, serial, CAST((serial - prev_serial - 1 + 65536) % 65536 AS INTEGER) AS missing
 FROM (SELECT terminal, msg_id, serial,
