@@ -9,7 +9,7 @@ import pytest
 
 from wasteflow.plans import gateway, processor, reports, service
 
-TABLES = ["uplinks", "reg_terminal", "reg_device", "reg_unit", "reg_interface_link", "reg_interface",
+TABLES = ["uplinks", "report_batches", "reg_terminal", "reg_device", "reg_unit", "reg_interface_link", "reg_interface",
           "partner_catalog"]
 
 CASES = [
@@ -18,6 +18,7 @@ CASES = [
     ("read_uplinks", processor.read_uplinks, processor.READ_UPLINKS_SQL),
     ("supported_commands", processor.supported_commands, processor.SUPPORTED_COMMANDS_SQL),
     ("enrich_with_device", processor.enrich_with_device, processor.ENRICH_WITH_DEVICE_SQL),
+    ("bin_status", processor.bin_status, processor.BIN_STATUS_SQL),
     ("silent_devices", reports.silent_devices, reports.SILENT_DEVICES_SQL),
     ("jt808_acks", gateway.jt808_acks, gateway.JT808_ACKS_SQL),
     ("read_partners", service.read_partners, service.READ_PARTNERS_SQL),

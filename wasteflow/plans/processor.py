@@ -77,6 +77,63 @@ FROM (SELECT DISTINCT msg_id, terminal, cmd, gw_time FROM uplinks) m
 JOIN (""" + DEVICE_REGISTRY_SQL + """) r ON r.terminal = m.terminal
 """
 
+# Bin status reports decoded in SQL from the raw tables: payload lifting,
+# the registry gate, the bin frame and the status content, byte by byte.
+BIN_STATUS_SQL = """
+WITH up AS (
+    SELECT DISTINCT msg_id, protocol, terminal, cmd, gw_time, hex(body) AS h FROM uplinks
+    WHERE (protocol = 'jt808' AND cmd = 2304) OR (protocol = 'gb32960' AND cmd IN (2, 3))
+), up_payloads AS (
+    SELECT msg_id, 0 AS item_no, terminal, gw_time,
+           CASE WHEN protocol = 'gb32960' AND cmd = 2 THEN
+               CASE WHEN length(h) / 2 >= 9 AND substr(h, 13, 2) = 'AA'
+                         AND length(h) / 2 >= 9 + TRY_CAST('0x' || substr(h, 15, 4) AS INTEGER)
+                    THEN substr(h, 19, 2 * TRY_CAST('0x' || substr(h, 15, 4) AS INTEGER)) END
+           ELSE h END AS p
+    FROM up
+), batches AS (SELECT DISTINCT ON (msg_id) * FROM report_batches),
+items AS (
+    SELECT msg_id, terminal, gw_time, i - 1 AS item_no, items[i] AS m
+    FROM batches, range(1, len(items) + 1) t(i)
+), report_payloads AS (
+    SELECT msg_id, item_no, terminal, gw_time, upper(regexp_replace(map_extract(m, 'AA')[1], '\\s+', '', 'g')) AS p
+    FROM items WHERE len(map_extract(m, 'AA')) > 0
+), payloads AS (
+    SELECT * FROM up_payloads
+    UNION ALL
+    SELECT * FROM report_payloads WHERE regexp_full_match(p, '([0-9A-F]{2})*')
+), bins AS (
+    SELECT pl.*, r.device_id FROM payloads pl JOIN (REGISTRY) r ON r.terminal = pl.terminal
+    WHERE r.hardware_type = 2 AND pl.terminal <> '' AND pl.p IS NOT NULL AND pl.p <> ''
+), frames AS (
+    SELECT msg_id, item_no, device_id, gw_time, TRY_CAST('0x' || substr(p, 13, 2) AS INTEGER) AS fn,
+           TRY_CAST('0x' || substr(p, 15, 2) AS INTEGER) AS ln, length(p) / 2 AS n, p
+    FROM bins WHERE length(p) / 2 >= 10
+), status AS (
+    SELECT msg_id, item_no, device_id, gw_time, substr(p, 17, 2 * ln) AS c FROM frames
+    WHERE fn = 3 AND ln < 128 AND n >= ln + 10
+), fields AS (
+    SELECT *, length(c) / 2 AS cn,
+           CASE WHEN cn >= 1 THEN TRY_CAST('0x' || substr(c, 1, 2) AS INTEGER) END AS sign_u,
+           CASE WHEN cn >= 3 THEN TRY_CAST('0x' || substr(c, 3, 4) AS INTEGER) END AS t_u,
+           CASE WHEN cn >= 4 THEN TRY_CAST('0x' || substr(c, 7, 2) AS INTEGER) END AS n_u
+    FROM status
+), typed AS (
+    SELECT *, CASE WHEN sign_u >= 128 THEN sign_u - 256 ELSE sign_u END AS sign,
+           CASE WHEN t_u >= 32768 THEN t_u - 65536 ELSE t_u END AS t,
+           CASE WHEN n_u >= 128 THEN n_u - 256 ELSE n_u END AS k
+    FROM fields
+)
+SELECT msg_id, item_no, device_id, gw_time,
+       CAST(CAST(CASE WHEN sign = 1 THEN -t ELSE t END AS DECIMAL(10, 0)) / 10 AS DECIMAL(6, 1)) AS temperature,
+       list_transform(range(greatest(k, 0)), lambda i: CASE WHEN TRY_CAST('0x' || substr(c, 9 + 4 * i, 2) AS INTEGER) >= 128
+                      THEN TRY_CAST('0x' || substr(c, 9 + 4 * i, 2) AS INTEGER) - 256
+                      ELSE TRY_CAST('0x' || substr(c, 9 + 4 * i, 2) AS INTEGER) END) AS categories,
+       list_transform(range(greatest(k, 0)), lambda i: TRY_CAST('0x' || substr(c, 11 + 4 * i, 2) AS INTEGER)) AS distances
+FROM typed
+WHERE cn >= 4 AND cn >= 4 + 2 * greatest(k, 0)
+""".replace("REGISTRY", DEVICE_REGISTRY_SQL)
+
 PROCESS_COLUMNS = ["msg_id", "item_no", "terminal", "device_id", "trash_type", "protocol_type", "resp_cmd",
                    "owner", "fn", "rw", "gw_time", "params_json"]
 
