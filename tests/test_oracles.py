@@ -19,6 +19,8 @@ CASES = [
     ("supported_commands", processor.supported_commands, processor.SUPPORTED_COMMANDS_SQL),
     ("enrich_with_device", processor.enrich_with_device, processor.ENRICH_WITH_DEVICE_SQL),
     ("bin_status", processor.bin_status, processor.BIN_STATUS_SQL),
+    ("bin_faults", processor.bin_faults, processor.BIN_FAULTS_SQL),
+    ("daily_fault_counts", reports.daily_fault_counts, reports.DAILY_FAULT_COUNTS_SQL),
     ("silent_devices", reports.silent_devices, reports.SILENT_DEVICES_SQL),
     ("jt808_acks", gateway.jt808_acks, gateway.JT808_ACKS_SQL),
     ("read_partners", service.read_partners, service.READ_PARTNERS_SQL),

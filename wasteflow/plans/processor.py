@@ -77,9 +77,10 @@ FROM (SELECT DISTINCT msg_id, terminal, cmd, gw_time FROM uplinks) m
 JOIN (""" + DEVICE_REGISTRY_SQL + """) r ON r.terminal = m.terminal
 """
 
-# Bin status reports decoded in SQL from the raw tables: payload lifting,
-# the registry gate, the bin frame and the status content, byte by byte.
-BIN_STATUS_SQL = """
+# Bin frames built in SQL from the raw tables (payload lifting, the registry
+# gate, the frame layout) as a WITH clause, and decoders on top of them,
+# byte by byte.
+BIN_FRAMES_CTE = """
 WITH up AS (
     SELECT DISTINCT msg_id, protocol, terminal, cmd, gw_time, hex(body) AS h FROM uplinks
     WHERE (protocol = 'jt808' AND cmd = 2304) OR (protocol = 'gb32960' AND cmd IN (2, 3))
@@ -109,7 +110,10 @@ items AS (
     SELECT msg_id, item_no, device_id, gw_time, TRY_CAST('0x' || substr(p, 13, 2) AS INTEGER) AS fn,
            TRY_CAST('0x' || substr(p, 15, 2) AS INTEGER) AS ln, length(p) / 2 AS n, p
     FROM bins WHERE length(p) / 2 >= 10
-), status AS (
+)
+""".replace("REGISTRY", DEVICE_REGISTRY_SQL)
+
+BIN_STATUS_SQL = BIN_FRAMES_CTE + """, status AS (
     SELECT msg_id, item_no, device_id, gw_time, substr(p, 17, 2 * ln) AS c FROM frames
     WHERE fn = 3 AND ln < 128 AND n >= ln + 10
 ), fields AS (
@@ -132,7 +136,28 @@ SELECT msg_id, item_no, device_id, gw_time,
        list_transform(range(greatest(k, 0)), lambda i: TRY_CAST('0x' || substr(c, 11 + 4 * i, 2) AS INTEGER)) AS distances
 FROM typed
 WHERE cn >= 4 AND cn >= 4 + 2 * greatest(k, 0)
-""".replace("REGISTRY", DEVICE_REGISTRY_SQL)
+"""
+
+BIN_FAULTS_SQL = BIN_FRAMES_CTE + """, faults AS (
+    SELECT msg_id, item_no, device_id, gw_time, substr(p, 17, 2 * ln) AS c FROM frames
+    WHERE fn = 6 AND ln < 128 AND n >= ln + 10
+), typed AS (
+    SELECT *, length(c) / 2 AS cn,
+           CASE WHEN TRY_CAST('0x' || substr(c, 1, 2) AS INTEGER) >= 128
+                THEN TRY_CAST('0x' || substr(c, 1, 2) AS INTEGER) - 256
+                ELSE TRY_CAST('0x' || substr(c, 1, 2) AS INTEGER) END AS k
+    FROM faults
+)
+SELECT msg_id, item_no, device_id, gw_time,
+       list_transform(range(greatest(k, 0)), lambda i: CASE WHEN TRY_CAST('0x' || substr(c, 3 + 4 * i, 2) AS INTEGER) >= 128
+                      THEN TRY_CAST('0x' || substr(c, 3 + 4 * i, 2) AS INTEGER) - 256
+                      ELSE TRY_CAST('0x' || substr(c, 3 + 4 * i, 2) AS INTEGER) END) AS categories,
+       list_transform(range(greatest(k, 0)), lambda i: CASE WHEN TRY_CAST('0x' || substr(c, 5 + 4 * i, 2) AS INTEGER) >= 128
+                      THEN TRY_CAST('0x' || substr(c, 5 + 4 * i, 2) AS INTEGER) - 256
+                      ELSE TRY_CAST('0x' || substr(c, 5 + 4 * i, 2) AS INTEGER) END) AS faults
+FROM typed
+WHERE cn >= 1 AND cn >= 1 + 2 * greatest(k, 0)
+"""
 
 PROCESS_COLUMNS = ["msg_id", "item_no", "terminal", "device_id", "trash_type", "protocol_type", "resp_cmd",
                    "owner", "fn", "rw", "gw_time", "params_json"]

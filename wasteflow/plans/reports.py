@@ -10,7 +10,7 @@ from wasteflow.operators import activity as act
 from wasteflow.operators import bags as bag_ops
 from wasteflow.operators import bins as bin_ops
 from wasteflow.plans.common import latest_gw_time, registry_from, uplinks_from
-from wasteflow.plans.processor import DEVICE_REGISTRY_SQL, routed_staged
+from wasteflow.plans.processor import BIN_FAULTS_SQL, DEVICE_REGISTRY_SQL, routed_staged
 
 # Reference SQL (DuckDB, tables as views under their names, session time
 # zone UTC) stating what some reports return, used to test them.
@@ -41,6 +41,13 @@ FROM (SELECT msg_id, terminal, gw_time,
 WHERE prev_max > gw_time
 """
 
+DAILY_FAULT_COUNTS_SQL = """
+SELECT device_id, CAST(gw_time AS DATE) AS day, fault, count(*) AS n,
+       count(DISTINCT (msg_id, item_no)) AS n_events
+FROM (SELECT device_id, gw_time, msg_id, item_no, unnest(faults) AS fault FROM (""" + BIN_FAULTS_SQL + """))
+GROUP BY device_id, CAST(gw_time AS DATE), fault
+"""
+
 SILENT_DEVICES_SQL = """
 WITH as_of AS (SELECT max(gw_time) AS t FROM uplinks),
 seen AS (SELECT terminal, max(gw_time) AS last_seen FROM uplinks, as_of WHERE gw_time <= as_of.t GROUP BY terminal)
