@@ -21,6 +21,7 @@ CASES = [
     ("bin_status", processor.bin_status, processor.BIN_STATUS_SQL),
     ("bin_faults", processor.bin_faults, processor.BIN_FAULTS_SQL),
     ("daily_fault_counts", reports.daily_fault_counts, reports.DAILY_FAULT_COUNTS_SQL),
+    ("daily_deposit_weight", reports.daily_deposit_weight, reports.DAILY_DEPOSIT_WEIGHT_SQL),
     ("silent_devices", reports.silent_devices, reports.SILENT_DEVICES_SQL),
     ("jt808_acks", gateway.jt808_acks, gateway.JT808_ACKS_SQL),
     ("read_partners", service.read_partners, service.READ_PARTNERS_SQL),

@@ -10,7 +10,7 @@ from wasteflow.operators import activity as act
 from wasteflow.operators import bags as bag_ops
 from wasteflow.operators import bins as bin_ops
 from wasteflow.plans.common import latest_gw_time, registry_from, uplinks_from
-from wasteflow.plans.processor import BIN_FAULTS_SQL, DEVICE_REGISTRY_SQL, routed_staged
+from wasteflow.plans.processor import BIN_FAULTS_SQL, BIN_FRAMES_CTE, DEVICE_REGISTRY_SQL, routed_staged
 
 # Reference SQL (DuckDB, tables as views under their names, session time
 # zone UTC) stating what some reports return, used to test them.
@@ -48,6 +48,35 @@ FROM (SELECT device_id, gw_time, msg_id, item_no, unnest(faults) AS fault FROM (
 GROUP BY device_id, CAST(gw_time AS DATE), fault
 """
 
+DAILY_DEPOSIT_WEIGHT_SQL = BIN_FRAMES_CTE + """, deposits AS (
+    SELECT msg_id, item_no, device_id, gw_time, substr(p, 17, 2 * ln) AS c FROM frames
+    WHERE fn = 5 AND ln < 128 AND n >= ln + 10
+), sized AS (
+    SELECT *, length(c) / 2 AS cn, TRY_CAST('0x' || substr(c, 3, 2) AS INTEGER) AS an FROM deposits
+), counted AS (
+    SELECT *, CASE WHEN TRY_CAST('0x' || substr(c, 2 * an + 5, 2) AS INTEGER) >= 128
+                   THEN TRY_CAST('0x' || substr(c, 2 * an + 5, 2) AS INTEGER) - 256
+                   ELSE TRY_CAST('0x' || substr(c, 2 * an + 5, 2) AS INTEGER) END AS m
+    FROM sized WHERE cn >= 2 AND cn >= an + 3
+), lines AS (
+    SELECT msg_id, item_no, device_id, gw_time, c, an, unnest(range(greatest(m, 0))) AS i
+    FROM counted WHERE cn >= an + 3 + 7 * greatest(m, 0)
+), typed AS (
+    SELECT msg_id, item_no, device_id, gw_time,
+           TRY_CAST('0x' || substr(c, 2 * (an + 3 + 7 * i) + 1, 2) AS INTEGER) AS cat_u,
+           TRY_CAST('0x' || substr(c, 2 * (an + 4 + 7 * i) + 1, 4) AS INTEGER) AS w_u
+    FROM lines
+)
+SELECT r.owner, CAST(t.gw_time AS DATE) AS day,
+       CASE WHEN cat_u >= 128 THEN cat_u - 256 ELSE cat_u END AS category,
+       CAST(sum(CAST(CAST(CASE WHEN w_u >= 32768 THEN w_u - 65536 ELSE w_u END AS DECIMAL(10, 0)) / 100
+                     AS DECIMAL(7, 2))) AS DECIMAL(17, 2)) AS total_weight,
+       count(*) AS n_lines, count(DISTINCT (t.msg_id, t.item_no)) AS n_events,
+       count(DISTINCT t.device_id) AS n_devices
+FROM typed t JOIN (""" + DEVICE_REGISTRY_SQL + """) r ON r.device_id = t.device_id
+GROUP BY r.owner, CAST(t.gw_time AS DATE), CASE WHEN cat_u >= 128 THEN cat_u - 256 ELSE cat_u END
+"""
+
 SILENT_DEVICES_SQL = """
 WITH as_of AS (SELECT max(gw_time) AS t FROM uplinks),
 seen AS (SELECT terminal, max(gw_time) AS last_seen FROM uplinks, as_of WHERE gw_time <= as_of.t GROUP BY terminal)
