@@ -20,6 +20,8 @@ CASES = [
     ("enrich_with_device", processor.enrich_with_device, processor.ENRICH_WITH_DEVICE_SQL),
     ("bin_status", processor.bin_status, processor.BIN_STATUS_SQL),
     ("bin_faults", processor.bin_faults, processor.BIN_FAULTS_SQL),
+    ("bag_frames", processor.bag_frames, processor.BAG_FRAMES_SQL),
+    ("bag_refills", processor.bag_refills, processor.BAG_REFILLS_SQL),
     ("daily_fault_counts", reports.daily_fault_counts, reports.DAILY_FAULT_COUNTS_SQL),
     ("daily_deposit_weight", reports.daily_deposit_weight, reports.DAILY_DEPOSIT_WEIGHT_SQL),
     ("silent_devices", reports.silent_devices, reports.SILENT_DEVICES_SQL),

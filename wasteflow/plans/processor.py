@@ -113,6 +113,33 @@ items AS (
 )
 """.replace("REGISTRY", DEVICE_REGISTRY_SQL)
 
+# Dispenser frames in SQL: the same payloads for hardware type 3, split by
+# the dispenser layout.
+BAG_FRAMES_CTE = BIN_FRAMES_CTE[:BIN_FRAMES_CTE.index("), frames AS (")].replace(
+    "r.hardware_type = 2", "r.hardware_type = 3") + """), sized AS (
+    SELECT msg_id, item_no, device_id, terminal, gw_time, p, length(p) / 2 AS n,
+           TRY_CAST('0x' || substr(p, 11, 2) AS INTEGER) AS ln
+    FROM bins
+), frames AS (
+    SELECT msg_id, item_no, device_id, terminal, gw_time, substr(p, 7, 4) AS frame_id_hex,
+           TRY_CAST('0x' || substr(p, 13, 2) AS INTEGER) AS rw, TRY_CAST('0x' || substr(p, 15, 2) AS INTEGER) AS fn,
+           substr(p, 17, 2 * (ln - 2)) AS content_hex
+    FROM sized WHERE n >= 8 AND n >= ln + 6 AND ln >= 2
+)"""
+
+BAG_FRAMES_SQL = BAG_FRAMES_CTE + """
+SELECT msg_id, item_no, device_id, terminal, gw_time, frame_id_hex, rw, fn, content_hex FROM frames
+"""
+
+BAG_REFILLS_SQL = BAG_FRAMES_CTE + """
+SELECT msg_id, item_no, terminal, gw_time,
+       list_filter(list_transform(range(length(content_hex) // 2),
+                                  lambda i: CASE WHEN TRY_CAST('0x' || substr(content_hex, 2 * i + 1, 2) AS INTEGER)
+                                                      BETWEEN 1 AND 127 THEN CAST(i + 1 AS INTEGER) END),
+                   lambda x: x IS NOT NULL) AS lanes
+FROM frames WHERE rw = 32 AND fn = 5
+"""
+
 BIN_STATUS_SQL = BIN_FRAMES_CTE + """, status AS (
     SELECT msg_id, item_no, device_id, gw_time, substr(p, 17, 2 * ln) AS c FROM frames
     WHERE fn = 3 AND ln < 128 AND n >= ln + 10
