@@ -20,6 +20,7 @@ CASES = [
     ("enrich_with_device", processor.enrich_with_device, processor.ENRICH_WITH_DEVICE_SQL),
     ("bin_status", processor.bin_status, processor.BIN_STATUS_SQL),
     ("bin_faults", processor.bin_faults, processor.BIN_FAULTS_SQL),
+    ("bin_tilt", processor.bin_tilt, processor.BIN_TILT_SQL),
     ("bag_frames", processor.bag_frames, processor.BAG_FRAMES_SQL),
     ("bag_refills", processor.bag_refills, processor.BAG_REFILLS_SQL),
     ("daily_fault_counts", reports.daily_fault_counts, reports.DAILY_FAULT_COUNTS_SQL),

@@ -165,6 +165,19 @@ FROM typed
 WHERE cn >= 4 AND cn >= 4 + 2 * greatest(k, 0)
 """
 
+BIN_TILT_SQL = BIN_FRAMES_CTE + """, tilt AS (
+    SELECT msg_id, item_no, device_id, gw_time, substr(p, 17, 2 * ln) AS c FROM frames
+    WHERE fn = 60 AND ln < 128 AND n >= ln + 10
+)
+SELECT msg_id, item_no, device_id, gw_time,
+       CAST(CAST(TRY_CAST('0x' || substr(c, 1, 4) AS INTEGER) - 10000 AS DECIMAL(10, 0)) / 10 AS DECIMAL(6, 1)) AS h_deg,
+       CAST(CAST(TRY_CAST('0x' || substr(c, 5, 4) AS INTEGER) - 10000 AS DECIMAL(10, 0)) / 10 AS DECIMAL(6, 1)) AS v_deg,
+       CASE WHEN TRY_CAST('0x' || substr(c, 9, 2) AS INTEGER) >= 128
+            THEN TRY_CAST('0x' || substr(c, 9, 2) AS INTEGER) - 256
+            ELSE TRY_CAST('0x' || substr(c, 9, 2) AS INTEGER) END AS overflow
+FROM tilt WHERE length(c) // 2 >= 5
+"""
+
 BIN_FAULTS_SQL = BIN_FRAMES_CTE + """, faults AS (
     SELECT msg_id, item_no, device_id, gw_time, substr(p, 17, 2 * ln) AS c FROM frames
     WHERE fn = 6 AND ln < 128 AND n >= ln + 10
