@@ -7,10 +7,10 @@ import os
 import duckdb
 import pytest
 
-from wasteflow.plans import gateway, processor, reports, service
+from wasteflow.plans import gateway, processor, reports, service, state
 
 TABLES = ["uplinks", "report_batches", "reg_terminal", "reg_device", "reg_unit", "reg_interface_link", "reg_interface",
-          "partner_catalog"]
+          "partner_catalog", "geo_areas"]
 
 CASES = [
     ("device_registry", processor.device_registry, processor.DEVICE_REGISTRY_SQL),
@@ -28,6 +28,7 @@ CASES = [
     ("silent_devices", reports.silent_devices, reports.SILENT_DEVICES_SQL),
     ("jt808_acks", gateway.jt808_acks, gateway.JT808_ACKS_SQL),
     ("read_partners", service.read_partners, service.READ_PARTNERS_SQL),
+    ("locate_positions", state.locate_positions, state.LOCATE_POSITIONS_SQL),
     ("device_daily_activity", reports.device_daily_activity, reports.DEVICE_DAILY_ACTIVITY_SQL),
     ("replayed_uplinks", reports.replayed_uplinks, reports.REPLAYED_UPLINKS_SQL),
     ("late_uplinks", reports.late_uplinks, reports.LATE_UPLINKS_SQL),

@@ -18,6 +18,37 @@ from wasteflow.plans.processor import events_staged, routed_staged
 from wasteflow.sources.tables import table
 
 
+# Reference SQL (DuckDB, tables as views under their names): positions of
+# report batches and the district whose ring contains each, by the even-odd
+# rule written out edge by edge.
+LOCATE_POSITIONS_SQL = """
+WITH batches AS (SELECT DISTINCT ON (msg_id) * FROM report_batches),
+items AS (
+    SELECT msg_id, terminal, cmd, gw_time, i - 1 AS item_no, unnest(map_entries(items[i])) AS kv
+    FROM batches, range(1, len(items) + 1) t(i)
+), pos AS (
+    SELECT msg_id, CAST(item_no AS INTEGER) AS item_no, terminal, gw_time AS gps_time, kv.value AS v
+    FROM items WHERE lower(kv.key) = 'position' AND json_valid(kv.value) AND json_type(kv.value) = 'OBJECT'
+), pts AS (
+    SELECT msg_id, item_no, terminal, gps_time,
+           TRY_CAST(json_extract(v, '$.lng') AS DOUBLE) AS lng, TRY_CAST(json_extract(v, '$.lat') AS DOUBLE) AS lat,
+           TRY_CAST(json_extract(v, '$.enLng') AS DOUBLE) AS en_lng, TRY_CAST(json_extract(v, '$.enLat') AS DOUBLE) AS en_lat
+    FROM pos
+), hits AS (
+    SELECT p.msg_id, p.item_no, g.province, g.city, g.area
+    FROM pts p JOIN geo_areas g ON p.lng IS NOT NULL AND p.lat IS NOT NULL
+    WHERE len(g.polygon) >= 3 AND list_sum(list_transform(range(len(g.polygon)), lambda i:
+        CASE WHEN (g.polygon[i + 1].lat > p.lat) <> (g.polygon[(i + 1) % len(g.polygon) + 1].lat > p.lat)
+              AND p.lng < (g.polygon[(i + 1) % len(g.polygon) + 1].lng - g.polygon[i + 1].lng) * (p.lat - g.polygon[i + 1].lat)
+                          / (g.polygon[(i + 1) % len(g.polygon) + 1].lat - g.polygon[i + 1].lat) + g.polygon[i + 1].lng
+             THEN 1 ELSE 0 END)) % 2 = 1
+    QUALIFY row_number() OVER (PARTITION BY p.msg_id, p.item_no ORDER BY g.province, g.city, g.area) = 1
+)
+SELECT p.msg_id, p.item_no, p.terminal, p.gps_time, p.lng, p.lat, p.en_lng, p.en_lat, h.province, h.city, h.area
+FROM pts p LEFT JOIN hits h ON h.msg_id = p.msg_id AND h.item_no = p.item_no
+"""
+
+
 def locate_positions(spark: SparkSession, root: str) -> DataFrame:
     """Reported positions with the district that contains each."""
     pos = pl.report_positions(reports_from(spark, root)).out
