@@ -23,6 +23,7 @@ CASES = [
     ("bin_tilt", processor.bin_tilt, processor.BIN_TILT_SQL),
     ("bag_frames", processor.bag_frames, processor.BAG_FRAMES_SQL),
     ("bag_refills", processor.bag_refills, processor.BAG_REFILLS_SQL),
+    ("bag_dispenses", processor.bag_dispenses, processor.BAG_DISPENSES_SQL),
     ("daily_fault_counts", reports.daily_fault_counts, reports.DAILY_FAULT_COUNTS_SQL),
     ("daily_deposit_weight", reports.daily_deposit_weight, reports.DAILY_DEPOSIT_WEIGHT_SQL),
     ("silent_devices", reports.silent_devices, reports.SILENT_DEVICES_SQL),

@@ -131,6 +131,20 @@ BAG_FRAMES_SQL = BAG_FRAMES_CTE + """
 SELECT msg_id, item_no, device_id, terminal, gw_time, frame_id_hex, rw, fn, content_hex FROM frames
 """
 
+BAG_DISPENSES_SQL = BAG_FRAMES_CTE + """, orders AS (
+    SELECT msg_id, item_no, terminal, gw_time,
+           list_transform(range(5), lambda i: {
+               'pid': CAST(i + 1 AS VARCHAR),
+               'code': xor(TRY_CAST('0x' || substr(content_hex, 2 * i + 1, 2) AS INTEGER), 128) - 128,
+               'x': xor(TRY_CAST('0x' || substr(content_hex, 2 * (5 + 2 * i) + 1, 2) AS INTEGER), 128) - 128,
+               'y': xor(TRY_CAST('0x' || substr(content_hex, 2 * (6 + 2 * i) + 1, 2) AS INTEGER), 128) - 128
+           }) AS slots
+    FROM frames WHERE rw = 32 AND fn = 4 AND length(content_hex) // 2 >= 15
+)
+SELECT msg_id, item_no, terminal, gw_time, s.pid, s.code, s.x, s.y, CAST(to_json(slots) AS VARCHAR) AS bag_push
+FROM (SELECT *, unnest(slots) AS s FROM orders)
+"""
+
 BAG_REFILLS_SQL = BAG_FRAMES_CTE + """
 SELECT msg_id, item_no, terminal, gw_time,
        list_filter(list_transform(range(length(content_hex) // 2),
