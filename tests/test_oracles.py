@@ -18,6 +18,7 @@ CASES = [
     ("read_uplinks", processor.read_uplinks, processor.READ_UPLINKS_SQL),
     ("supported_commands", processor.supported_commands, processor.SUPPORTED_COMMANDS_SQL),
     ("enrich_with_device", processor.enrich_with_device, processor.ENRICH_WITH_DEVICE_SQL),
+    ("route_payloads", processor.route_payloads, processor.ROUTE_PAYLOADS_SQL),
     ("bin_status", processor.bin_status, processor.BIN_STATUS_SQL),
     ("bin_faults", processor.bin_faults, processor.BIN_FAULTS_SQL),
     ("bin_tilt", processor.bin_tilt, processor.BIN_TILT_SQL),

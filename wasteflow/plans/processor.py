@@ -85,7 +85,7 @@ WITH up AS (
     SELECT DISTINCT msg_id, protocol, terminal, cmd, gw_time, hex(body) AS h FROM uplinks
     WHERE (protocol = 'jt808' AND cmd = 2304) OR (protocol = 'gb32960' AND cmd IN (2, 3))
 ), up_payloads AS (
-    SELECT msg_id, 0 AS item_no, terminal, gw_time,
+    SELECT msg_id, 0 AS item_no, terminal, gw_time, cmd,
            CASE WHEN protocol = 'gb32960' AND cmd = 2 THEN
                CASE WHEN length(h) / 2 >= 9 AND substr(h, 13, 2) = 'AA'
                          AND length(h) / 2 >= 9 + TRY_CAST('0x' || substr(h, 15, 4) AS INTEGER)
@@ -94,10 +94,10 @@ WITH up AS (
     FROM up
 ), batches AS (SELECT DISTINCT ON (msg_id) * FROM report_batches),
 items AS (
-    SELECT msg_id, terminal, gw_time, i - 1 AS item_no, items[i] AS m
+    SELECT msg_id, terminal, gw_time, cmd, i - 1 AS item_no, items[i] AS m
     FROM batches, range(1, len(items) + 1) t(i)
 ), report_payloads AS (
-    SELECT msg_id, item_no, terminal, gw_time, upper(regexp_replace(map_extract(m, 'AA')[1], '\\s+', '', 'g')) AS p
+    SELECT msg_id, item_no, terminal, gw_time, cmd, upper(regexp_replace(map_extract(m, 'AA')[1], '\\s+', '', 'g')) AS p
     FROM items WHERE len(map_extract(m, 'AA')) > 0
 ), payloads AS (
     SELECT * FROM up_payloads
@@ -154,6 +154,17 @@ SELECT msg_id, item_no, terminal, gw_time,
 FROM frames WHERE rw = 32 AND fn = 5
 """
 
+ROUTE_PAYLOADS_SQL = BIN_FRAMES_CTE[:BIN_FRAMES_CTE.index("), bins AS (")] + """)
+SELECT pl.msg_id, CAST(pl.item_no AS INTEGER) AS item_no, pl.terminal, r.device_id, r.owner,
+       CASE WHEN r.hardware_type = 2 THEN 'trash-bin' ELSE 'trash-bag' END AS trash_type,
+       CASE r.protocol WHEN 'trash_jt808' THEN 'trash-jt808' WHEN 'trash_gb32960' THEN 'trash-gb32960'
+            ELSE '' END AS protocol_type,
+       CASE r.protocol WHEN 'trash_jt808' THEN 35072 WHEN 'trash_gb32960' THEN pl.cmd ELSE 0 END AS resp_cmd,
+       pl.gw_time, pl.p AS payload_hex
+FROM payloads pl JOIN (""" + DEVICE_REGISTRY_SQL + """) r ON r.terminal = pl.terminal
+WHERE r.hardware_type IN (2, 3) AND pl.terminal <> '' AND pl.p IS NOT NULL AND pl.p <> ''
+"""
+
 BIN_STATUS_SQL = BIN_FRAMES_CTE + """, status AS (
     SELECT msg_id, item_no, device_id, gw_time, substr(p, 17, 2 * ln) AS c FROM frames
     WHERE fn = 3 AND ln < 128 AND n >= ln + 10
