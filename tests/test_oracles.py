@@ -15,6 +15,7 @@ TABLES = ["uplinks", "report_batches", "reg_terminal", "reg_device", "reg_unit",
 CASES = [
     ("device_registry", processor.device_registry, processor.DEVICE_REGISTRY_SQL),
     ("registered_messages", processor.registered_messages, processor.REGISTERED_MESSAGES_SQL),
+    ("refresh_registry", processor.refresh_registry, processor.REFRESH_REGISTRY_SQL),
     ("read_uplinks", processor.read_uplinks, processor.READ_UPLINKS_SQL),
     ("supported_commands", processor.supported_commands, processor.SUPPORTED_COMMANDS_SQL),
     ("enrich_with_device", processor.enrich_with_device, processor.ENRICH_WITH_DEVICE_SQL),

@@ -45,6 +45,26 @@ FROM (SELECT *, row_number() OVER (PARTITION BY terminal
 WHERE rn = 1
 """
 
+# The registry as if nothing were deleted, compared with the stored one.
+ALL_DEVICES_REGISTRY_SQL = (DEVICE_REGISTRY_SQL.replace("WHERE is_deleted = 0", "WHERE TRUE")
+                            .replace(" AND d.is_deleted = 0", "").replace("WHERE t.is_deleted = 0", "WHERE TRUE"))
+
+REFRESH_REGISTRY_SQL = """
+SELECT coalesce(n.terminal, o.terminal) AS terminal,
+       CASE WHEN o.terminal IS NULL THEN 'added'
+            WHEN n.terminal IS NULL THEN 'evicted'
+            WHEN o.device_id IS NOT DISTINCT FROM n.device_id AND o.hardware_type IS NOT DISTINCT FROM n.hardware_type
+                 AND o.protocol IS NOT DISTINCT FROM n.protocol AND o.unit_id IS NOT DISTINCT FROM n.unit_id
+                 AND o.unit_name IS NOT DISTINCT FROM n.unit_name AND o.owner IS NOT DISTINCT FROM n.owner
+            THEN 'kept' ELSE 'changed' END AS status,
+       CASE WHEN n.terminal IS NULL THEN o.device_id ELSE n.device_id END AS device_id,
+       CASE WHEN n.terminal IS NULL THEN o.hardware_type ELSE n.hardware_type END AS hardware_type,
+       CASE WHEN n.terminal IS NULL THEN o.protocol ELSE n.protocol END AS protocol,
+       CASE WHEN n.terminal IS NULL THEN o.owner ELSE n.owner END AS owner
+FROM (""" + ALL_DEVICES_REGISTRY_SQL + """) o FULL OUTER JOIN (""" + DEVICE_REGISTRY_SQL + """) n
+  ON o.terminal = n.terminal
+"""
+
 REGISTERED_MESSAGES_SQL = """
 SELECT m.msg_id, m.terminal,
        (m.terminal <> '' AND m.terminal IN (SELECT terminal FROM (""" + DEVICE_REGISTRY_SQL + """))) AS registered
