@@ -30,6 +30,7 @@ CASES = [
     ("daily_deposit_weight", reports.daily_deposit_weight, reports.DAILY_DEPOSIT_WEIGHT_SQL),
     ("silent_devices", reports.silent_devices, reports.SILENT_DEVICES_SQL),
     ("jt808_acks", gateway.jt808_acks, gateway.JT808_ACKS_SQL),
+    ("gb32960_acks", gateway.gb32960_acks, gateway.GB32960_ACKS_SQL),
     ("read_partners", service.read_partners, service.READ_PARTNERS_SQL),
     ("locate_positions", state.locate_positions, state.LOCATE_POSITIONS_SQL),
     ("device_daily_activity", reports.device_daily_activity, reports.DEVICE_DAILY_ACTIVITY_SQL),

@@ -27,6 +27,24 @@ WHERE protocol = 'jt808' AND cmd IN (256, 2, 3, 258, 512, 1796)
 """
 
 
+# The GB/T 32960 answer frame in SQL: header, echoed body and the XOR of
+# every byte from offset 2, folded over the bytes of the hex text.
+GB32960_ACKS_SQL = """
+WITH m AS (
+    SELECT msg_id, terminal,
+           printf('%02X', cmd) || '01' || hex(lpad(terminal, 17, '0')) || '01'
+               || printf('%04X', octet_length(body)) || hex(body) AS tail
+    FROM (SELECT DISTINCT * FROM uplinks)
+    WHERE protocol = 'gb32960' AND resp_flag = 254 AND cmd NOT IN (2, 192)
+)
+SELECT msg_id, terminal,
+       '2323' || tail || printf('%02X', list_reduce(
+           list_transform(range(length(tail) // 2), lambda i: TRY_CAST('0x' || substr(tail, 2 * i + 1, 2) AS INTEGER)),
+           lambda a, b: xor(a, b))) AS ack_hex
+FROM m
+"""
+
+
 def _chunks(spark: SparkSession, root: str) -> DataFrame:
     return table(spark, root, "uplink_chunks")
 
