@@ -20,6 +20,7 @@ CASES = [
     ("supported_commands", processor.supported_commands, processor.SUPPORTED_COMMANDS_SQL),
     ("enrich_with_device", processor.enrich_with_device, processor.ENRICH_WITH_DEVICE_SQL),
     ("route_payloads", processor.route_payloads, processor.ROUTE_PAYLOADS_SQL),
+    ("bin_frames", processor.bin_frames, processor.BIN_FRAMES_SQL),
     ("bin_status", processor.bin_status, processor.BIN_STATUS_SQL),
     ("bin_faults", processor.bin_faults, processor.BIN_FAULTS_SQL),
     ("bin_tilt", processor.bin_tilt, processor.BIN_TILT_SQL),

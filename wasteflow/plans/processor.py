@@ -185,6 +185,12 @@ FROM payloads pl JOIN (""" + DEVICE_REGISTRY_SQL + """) r ON r.terminal = pl.ter
 WHERE r.hardware_type IN (2, 3) AND pl.terminal <> '' AND pl.p IS NOT NULL AND pl.p <> ''
 """
 
+BIN_FRAMES_SQL = BIN_FRAMES_CTE + """
+SELECT msg_id, CAST(item_no AS INTEGER) AS item_no, device_id, substr(p, 7, 6) AS addr_hex, fn,
+       substr(p, 17, 2 * ln) AS content_hex
+FROM frames WHERE ln < 128 AND n >= ln + 10
+"""
+
 BIN_STATUS_SQL = BIN_FRAMES_CTE + """, status AS (
     SELECT msg_id, item_no, device_id, gw_time, substr(p, 17, 2 * ln) AS c FROM frames
     WHERE fn = 3 AND ln < 128 AND n >= ln + 10
