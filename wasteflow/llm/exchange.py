@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PART_BYTES = 12_000_000
+PART_BYTES = 6_000_000
 BUCKET_KEYS = 1_000_000
 ANSWER = 100
 
