@@ -34,4 +34,4 @@ def test_outbox_batches_are_replay_safe(spark, scratch):
     sinks.write_outbox(rows.filter("msg_id < 5"), os.path.join(scratch, "outbox2"), 7)
     assert first == sorted(map(tuple, again.collect()))
     assert again.count() == 20
-    assert sinks.read_batches(spark, os.path.join(scratch, "outbox2")).count() == 5
+    assert sinks.read_batches(spark, os.path.join(scratch, "outbox2"), rows.schema).count() == 5

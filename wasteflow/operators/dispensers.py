@@ -85,6 +85,12 @@ def _gb2312_name6(names: pd.Series) -> pd.Series:
     return names.map(enc)
 
 
+def truncated(text: Column) -> Column:
+    """A decimal number as text, truncated toward zero; null when it is no number or exceeds 64 bits."""
+    whole = F.regexp_extract(text, r"^\s*([+-]?\d+)(?:\.\d*)?\s*$", 1).try_cast("bigint")
+    return F.coalesce(whole, text.try_cast("decimal(38,18)").try_cast("bigint"))
+
+
 def masked_customers(answers: DataFrame) -> DataFrame:
     """The 16-byte customer record a dispenser shows after a successful swipe.
 
@@ -100,7 +106,7 @@ def masked_customers(answers: DataFrame) -> DataFrame:
     a = parse_answers(answers).filter((F.col("action") == BAG_ACTIONS[0x01]) & (F.col("status") == "success"))
     v = F.col("v")
     phone = answer_field(v, "$.phone", "string")
-    balance = answer_field(v, "$.balance", "decimal(38,6)")
+    balance = truncated(answer_field(v, "$.balance", "string"))
     name = answer_field(v, "$.name", "string")
     a = a.select("msg_id", phone.alias("phone"), balance.alias("balance"), name.alias("name")).filter(
         F.col("phone").isNotNull() & F.col("balance").isNotNull() & F.col("name").isNotNull()
@@ -108,9 +114,8 @@ def masked_customers(answers: DataFrame) -> DataFrame:
     phone7 = F.when(F.length("phone") >= 7,
                     F.concat(F.substring("phone", 1, 3), F.substring("phone", -4, 4))).otherwise(
         F.lpad("phone", 7, "0"))
-    trunc = F.col("balance").cast("bigint")
     i24 = F.col("_b").bitwiseAND(F.lit(0xFFFFFF)).bitwiseXOR(F.lit(0x800000)) - F.lit(0x800000)
-    return (a.withColumn("_b", trunc)
+    return (a.withColumn("_b", F.col("balance"))
             .select("msg_id", phone7.alias("phone7"), i24.cast("int").alias("balance_i24"),
                     F.concat(F.lit("01"), B.ascii_hex(phone7), B.int_hex(F.col("_b"), 3),
                              name6(F.col("name"))).alias("record_hex")))
@@ -140,7 +145,7 @@ def product_slots(answers: DataFrame) -> DataFrame:
         complete = c if complete is None else (complete & c)
 
     def num(k, f):
-        return F.col(f"s{k}")[f].try_cast("decimal(20,6)").cast("int")
+        return truncated(F.col(f"s{k}")[f]).try_cast("int")
 
     prices = F.array(*[num(k, "price") for k in range(1, SLOTS + 1)])
     mask = None
@@ -253,6 +258,12 @@ def _outcome(status: Column, success: Column, failure: Column) -> Column:
     return (F.when(status == "success", success).when(status == "failure", failure))
 
 
+def with_partner(sessioned: DataFrame, routed: DataFrame) -> DataFrame:
+    """Events whose dispatch record was routed to a partner (``route_to_partner``).  Sessions come first: they
+    follow from all events of a terminal."""
+    return sessioned.join(routed.select("msg_id", F.col("item_no").cast("int")).distinct(), ["msg_id", "item_no"], "left_semi")
+
+
 def bag_replies(sessioned: DataFrame) -> Staged:
     """The reply frame of each answered dispenser write event.
 

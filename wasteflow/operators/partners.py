@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wasteflow.functions import binary as B
-from wasteflow.functions.joins import sized_broadcast
 from wasteflow.functions.jsontext import json_number, json_object, json_value
 from wasteflow.operators.rejects import Staged, ledger_rows
 
@@ -111,7 +110,7 @@ def route_to_partner(records: DataFrame, catalog: DataFrame) -> Staged:
     (``no_partner``).  Output: the record columns plus ``kind, position,
     partner_name, url, device_suffix``.
     """
-    entries = sized_broadcast(first_entries(catalog).withColumn("_hit", F.lit(True)))
+    entries = first_entries(catalog).withColumn("_hit", F.lit(True))
     kind = F.create_map(*[x for k, v in KINDS.items() for x in (F.lit(k), F.lit(v))])[F.col("trash_type")]
     r = records.withColumn("kind", kind)
     j = r.join(entries, (r["kind"] == entries["kind"]) & (r["owner"] == entries["key"]), "left").drop(

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wasteflow.functions import binary as B
-from wasteflow.functions.joins import sized_broadcast
 from wasteflow.functions.once import with_computed
 from wasteflow.functions.jsontext import is_json_object, object_field
 from wasteflow.operators.registry import distinct_messages
@@ -131,8 +130,8 @@ def route_payloads(payloads: DataFrame, registry: DataFrame) -> Staged:
     decoder become ledger rows (``unregistered``, ``empty_payload``,
     ``unknown_hardware``).
     """
-    reg = sized_broadcast(registry.select("terminal", "device_id", "hardware_type", "protocol", "owner",
-                                          F.lit(True).alias("_known")))
+    reg = registry.select("terminal", "device_id", "hardware_type", "protocol", "owner",
+                                          F.lit(True).alias("_known"))
     j = payloads.join(reg, "terminal", "left")
     reason = (F.when(F.col("_known").isNull() | (F.col("terminal") == ""), F.lit("unregistered"))
               .when(F.col("payload_hex").isNull() | (F.col("payload_hex") == ""), F.lit("empty_payload"))

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wasteflow.functions.joins import sized_broadcast
 from wasteflow.operators.rejects import Staged, ledger_rows
 
 REGISTRY_COLUMNS = ["terminal", "device_id", "hardware_type", "protocol", "unit_id", "unit_name", "owner"]
@@ -66,7 +65,7 @@ def registered_messages(messages: DataFrame, registry: DataFrame) -> Staged:
     also ledger rows with reason ``unregistered``.  The empty terminal is
     never registered.
     """
-    known = sized_broadcast(registry.select("terminal").distinct().withColumn("known", F.lit(True)))
+    known = registry.select("terminal").distinct().withColumn("known", F.lit(True))
     flagged = (distinct_messages(messages).select("msg_id", "terminal")
                .join(known, "terminal", "left")
                .select("msg_id", "terminal",
@@ -80,7 +79,7 @@ def registered_messages(messages: DataFrame, registry: DataFrame) -> Staged:
 def enrich_with_device(rows: DataFrame, registry: DataFrame) -> DataFrame:
     """Inner-join rows on ``terminal`` to the registry, adding device id,
     hardware type, protocol and owner."""
-    reg = sized_broadcast(registry.select("terminal", "device_id", "hardware_type", "protocol", "owner"))
+    reg = registry.select("terminal", "device_id", "hardware_type", "protocol", "owner")
     return rows.join(reg, "terminal", "inner")
 
 

@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 
 from wasteflow import schemas
 
+# A dispenser frame (F1 5B B5, two bytes of id, a length) whose next two bytes can't be read as another function than a
+# card password (write 02) or a worker login (write 03): cut off, escaped, or one of those.
+_MAY_HOLD_PASSWORD = "F15BB5(?!(?:(?!7D)[0-9A-F]{2}){3}(?!200[23])(?!7D)[0-9A-F]{2}(?!7D)[0-9A-F]{2})"
+
 LEDGER_COLUMNS = [f.name for f in schemas.REJECTS.fields]
 
 
@@ -24,6 +28,11 @@ class Staged(NamedTuple):
     rejects: DataFrame
 
 
+def without_passwords(hex_text: Column) -> Column:
+    """Rejected bytes as hex; null where they may hold a password."""
+    return F.when(~F.upper(hex_text).rlike(_MAY_HOLD_PASSWORD), hex_text)
+
+
 def ledger_rows(tagged: DataFrame, stage: str, source: Column, item: Column,
                 detail_hex: Column | None = None, reason: str = "reason") -> DataFrame:
     """Ledger rows for the rows of ``tagged`` whose reason is set."""
@@ -33,7 +42,7 @@ def ledger_rows(tagged: DataFrame, stage: str, source: Column, item: Column,
                     source.cast("string").alias("source"),
                     item.cast("bigint").alias("item"),
                     F.col(reason).alias("reason"),
-                    detail.cast("string").alias("detail_hex")))
+                    without_passwords(detail.cast("string")).alias("detail_hex")))
 
 
 def split(tagged: DataFrame, stage: str, source: Column, item: Column,

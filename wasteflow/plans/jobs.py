@@ -11,12 +11,13 @@ its outputs.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from wasteflow.functions.scan import key_rates
-from wasteflow.operators import bags as bag_ops
+from wasteflow import schemas
 from wasteflow.operators import dispensers as dsp
 from wasteflow.operators import downlinks as dl
 from wasteflow.operators import geo
@@ -24,9 +25,10 @@ from wasteflow.operators import partners as pt
 from wasteflow.operators import payloads as pl
 from wasteflow.operators import state as st
 from wasteflow.operators import transport as tr
-from wasteflow.operators.events import decode_events
+from wasteflow.operators.events import decode_events, redact
 from wasteflow.operators.rejects import union_ledgers
-from wasteflow.plans.common import latest_gw_time, registry_from, reports_from, uplinks_from
+from wasteflow.plans.common import latest_gw_time, message_rates, registry_from, reports_from, uplinks_from
+from wasteflow.plans.service import bag_events
 from wasteflow.sources import sinks
 from wasteflow.sources.tables import table
 
@@ -50,59 +52,85 @@ def run_gateway(spark: SparkSession, root: str, out: str) -> None:
 
 def run_processor(spark: SparkSession, root: str, out: str, now: dt.datetime | None = None,
                   upsert: bool = False) -> None:
-    """Decode every payload once and write ``events`` (with parameters),
-    ``routed`` payloads, ``dispatch`` (key-value records) and
-    ``dispatch_records``, ``history`` (partitioned by date), the
-    ``work_state`` snapshot, ``latest_position`` and ``processor_rejects``."""
-    uplinks = uplinks_from(spark, root)
-    now = latest_gw_time(uplinks) if now is None else now
+    """Decode payloads and write their tables.
+
+    ``dispatch_records`` and ``dispatch`` (key-value records) hold passwords in clear, as partners need them;
+    ``events`` masks them.  ``history`` is added to by date: each date holds one partition for each ``run`` (the
+    latest time of its input), so a repeated run replaces its own rows and no others.  ``work_state`` and ``position_state`` start from
+    the ones an earlier run wrote under ``out``, else from ``device_work`` and from nothing.  Also written:
+    ``latest_position`` and ``processor_rejects``.
+    """
+    uplinks, reports = uplinks_from(spark, root), reports_from(spark, root)
+    latest = latest_gw_time(uplinks)
+    now = latest if now is None else now
     registry = registry_from(spark, root)
-    sup = pl.supported_commands(uplinks)
-    rep = pl.report_payloads(reports_from(spark, root))
+    sup, rep, pos = pl.supported_commands(uplinks), pl.report_payloads(reports), pl.report_positions(reports)
     routed = pl.route_payloads(pl.payload_rows(sup.out, rep.out), registry)
     ev = decode_events(routed.out)
-    _write(ev.out, f"{out}/events")
-    _write(routed.out, f"{out}/routed")
-    _write(union_ledgers([sup.rejects, rep.rejects, routed.rejects, ev.rejects]), f"{out}/processor_rejects")
+    _write(pt.dispatch_records(ev.out, now), f"{out}/dispatch_records")
+    _write(sinks.dispatch_values(spark.read.parquet(f"{out}/dispatch_records")), f"{out}/dispatch")
+    _write(ev.out.withColumn("params", redact("params")).drop("payload_hex"), f"{out}/events")
+    _write(union_ledgers([sup.rejects, rep.rejects, pos.rejects, routed.rejects, ev.rejects]), f"{out}/processor_rejects")
 
     events = spark.read.parquet(f"{out}/events")
-    _write(sinks.dispatch_values(pt.dispatch_records(events, now)), f"{out}/dispatch")
-    _write(pt.dispatch_records(events, now), f"{out}/dispatch_records")
-    _write(st.work_history(events), f"{out}/history", partition_by=["date"])
-    stored = table(spark, root, "device_work")
-    _write(st.update_work_state(stored, st.work_state(events, stored), now, upsert), f"{out}/work_state")
-    located = geo.locate_positions(pl.report_positions(reports_from(spark, root)).out,
-                                   table(spark, root, "geo_areas"))
+    run = int(latest.timestamp() * 1000) if latest else 0
+    sinks.write_partitions(st.work_history(events).withColumn("run", F.lit(run)), f"{out}/history", ["date", "run"])
+    _next_state(spark, f"{out}/work_state", run, table(spark, root, "device_work"),
+                lambda stored: st.update_work_state(stored, st.work_state(events, stored), now, upsert))
+    located = geo.locate_positions(pos.out, table(spark, root, "geo_areas"))
     _write(st.latest_position(located, registry), f"{out}/latest_position")
+    positions = spark.read.parquet(f"{out}/latest_position")
+    _next_state(spark, f"{out}/position_state", run, spark.createDataFrame([], schemas.POSITION_STATE),
+                lambda stored: st.update_position_state(_with_devices(stored, positions), positions, now))
+
+
+def _with_devices(stored: DataFrame, positions: DataFrame) -> DataFrame:
+    """The position table with an empty row for each device that it lacks."""
+    return stored.unionByName(positions.join(stored, "device_id", "left_anti").select("device_id"), allowMissingColumns=True)
+
+
+def _next_state(spark: SparkSession, path: str, run: int, first: DataFrame, update: Callable[[DataFrame], DataFrame]) -> None:
+    """Write the state after run ``run`` from the state after the latest earlier one, else from ``first``."""
+    stored = first
+    if sinks.exists(spark, path):
+        states = spark.read.schema(StructType([*first.schema.fields, StructField("run", LongType())])).parquet(path)
+        before = states.filter(F.col("run") < run).agg(F.max("run")).first()[0]
+        if before is not None:
+            stored = states.filter(F.col("run") == before).drop("run")
+    sinks.write_partitions(update(stored).withColumn("run", F.lit(run)), path, ["run"])
+
+
+def current_state(spark: SparkSession, out: str, name: str) -> DataFrame:
+    """The latest ``work_state`` or ``position_state`` under ``out``."""
+    states = spark.read.parquet(f"{out}/{name}")
+    return states.filter(F.col("run") == states.agg(F.max("run")).first()[0]).drop("run")
 
 
 def run_service(spark: SparkSession, root: str, out: str, now: dt.datetime | None = None) -> None:
     """Route the written dispatch records, build requests and replies, and
-    write ``sessions``, ``replies`` (with serials), ``downlinks``, the
+    write ``sessions`` (without passwords), ``replies`` (with serials), ``downlinks``, the
     ``outbox`` (requests and downlinks) and ``service_rejects``."""
     records = spark.read.parquet(f"{out}/dispatch_records")
-    now = latest_gw_time(uplinks_from(spark, root)) if now is None else now
+    uplinks = uplinks_from(spark, root)
+    now = latest_gw_time(uplinks) if now is None else now
     answers = table(spark, root, "partner_answers")
     routed = pt.route_to_partner(records, table(spark, root, "partner_catalog"))
     bin_requests = pt.bin_partner_requests(routed.out)
     bin_replies = pt.bin_replies(bin_requests, answers)
-    frames = bag_ops.bag_frames(spark.read.parquet(f"{out}/routed")).out
-    rates = key_rates(uplinks_from(spark, root), ["terminal"], "gw_time")
-    sessioned = dsp.with_sessions(dsp.bag_events(frames), dsp.answer_book(answers), rates=rates)
-    _write(sessioned, f"{out}/sessions")
-    sessioned = spark.read.parquet(f"{out}/sessions")
-    bag_requests = dsp.bag_partner_requests(sessioned)
-    bag_replies = dsp.bag_replies(sessioned)
+    rates = message_rates(uplinks, reports_from(spark, root))
+    sessioned = dsp.with_sessions(bag_events(spark, root), dsp.answer_book(answers), rates=rates)
+    _write(dsp.bag_partner_requests(sessioned), f"{out}/bag_requests")
+    _write(sessioned.drop("password", "worker_pw", "payload_hex"), f"{out}/sessions")
+    bag_replies = dsp.bag_replies(dsp.with_partner(spark.read.parquet(f"{out}/sessions"), routed.out))
     replies = dl.downlink_serials(dl.device_replies(bin_replies.out, bag_replies.out), rates=rates)
     _write(replies, f"{out}/replies")
     downlinks = dl.downlinks(spark.read.parquet(f"{out}/replies"), now)
     _write(downlinks, f"{out}/downlinks")
-    outbox = sinks.outbox_rows(bin_requests, bag_requests, spark.read.parquet(f"{out}/downlinks"))
+    outbox = sinks.outbox_rows(bin_requests, spark.read.parquet(f"{out}/bag_requests"), spark.read.parquet(f"{out}/downlinks"))
     sinks.write_outbox(outbox, f"{out}/outbox", 0)
     _write(union_ledgers([routed.rejects, bin_replies.rejects, bag_replies.rejects]), f"{out}/service_rejects")
 
 
-def outbox(spark: SparkSession, out: str):
+def outbox(spark: SparkSession, out: str) -> DataFrame:
     """The outbox written by ``run_service``."""
-    return sinks.read_batches(spark, f"{out}/outbox").drop("batch_id").withColumn(
-        "req_no", F.col("req_no").cast("int"))
+    return sinks.read_batches(spark, f"{out}/outbox", schemas.OUTBOX).drop("batch_id")

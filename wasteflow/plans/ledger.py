@@ -12,7 +12,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wasteflow.functions.scan import key_rates
 from wasteflow.operators import bags as bag_ops
 from wasteflow.operators import bins as bin_ops
 from wasteflow.operators import dispensers as dsp
@@ -23,7 +22,7 @@ from wasteflow.operators import transport as tr
 from wasteflow.operators.events import decode_events
 from wasteflow.operators.rejects import reject_summary as summarise
 from wasteflow.operators.rejects import union_ledgers
-from wasteflow.plans.common import registry_from, reports_from, uplinks_from
+from wasteflow.plans.common import message_rates, registry_from, reports_from, uplinks_from
 from wasteflow.plans.state import default_now
 from wasteflow.sources.tables import table
 
@@ -64,8 +63,9 @@ def pipeline_stages(spark: SparkSession, root: str) -> list[Stage]:
     routed_records = pt.route_to_partner(records, table(spark, root, "partner_catalog"))
     bin_requests = pt.bin_partner_requests(routed_records.out)
     bin_replies = pt.bin_replies(bin_requests, answers)
-    rates = key_rates(uplinks, ["terminal"], "gw_time")
+    rates = message_rates(uplinks, reports)
     sessioned = dsp.with_sessions(dsp.bag_events(bags.out), dsp.answer_book(answers), rates=rates)
+    sessioned = dsp.with_partner(sessioned, routed_records.out)
     bag_replies = dsp.bag_replies(sessioned)
     bag_writes = sessioned.filter((F.col("rw") == bag_ops.WRITE) & F.col("action").isNotNull() & F.col("decoded"))
 

@@ -19,8 +19,7 @@ from wasteflow.operators import dispensers as dsp
 from wasteflow.operators import downlinks as dl
 from wasteflow.operators import partners as pt
 from wasteflow.operators.rejects import Staged, union_ledgers
-from wasteflow.functions.scan import key_rates
-from wasteflow.plans.common import uplinks_from
+from wasteflow.plans.common import message_rates, reports_from, uplinks_from
 from wasteflow.plans.processor import events_staged, routed_staged
 from wasteflow.plans.state import default_now
 from wasteflow.sources import sinks
@@ -79,7 +78,7 @@ def write_dispatch_to(spark: SparkSession, root: str, path: str, batch_id: int =
     """Publish dispatch records as key-value rows into the sink at ``path``."""
     rows = sinks.dispatch_values(dispatch_records_full(spark, root, now))
     sinks.write_batch(rows, path, batch_id)
-    return sinks.read_batches(spark, path).drop("batch_id")
+    return sinks.read_batches(spark, path, rows.schema).drop("batch_id")
 
 
 def write_dispatch(spark: SparkSession, root: str) -> DataFrame:
@@ -115,8 +114,8 @@ def bag_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def terminal_rates(spark: SparkSession, root: str) -> DataFrame:
-    """Uplinks per terminal, bounding the events, replies and acks of each."""
-    return key_rates(uplinks_from(spark, root), ["terminal"], "gw_time")
+    """Uplinks and report items per terminal, bounding the events, replies and acks of each."""
+    return message_rates(uplinks_from(spark, root), reports_from(spark, root))
 
 
 def sessioned_events(spark: SparkSession, root: str) -> DataFrame:
@@ -156,7 +155,7 @@ def product_slots(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bag_replies_staged(spark: SparkSession, root: str) -> Staged:
-    return dsp.bag_replies(sessioned_events(spark, root))
+    return dsp.bag_replies(dsp.with_partner(sessioned_events(spark, root), routed_records(spark, root).out))
 
 
 def bag_replies(spark: SparkSession, root: str) -> DataFrame:
@@ -190,9 +189,9 @@ def write_outbox_to(rows: DataFrame, path: str, batches: int = OUTBOX_BATCHES) -
     """Write outbox rows as ``batches`` batches (by key hash, in one job) and
     read the outbox back.  Re-running writes the same batches over themselves."""
     batch = F.pmod(F.xxhash64("msg_id", "item_no", "kind", "req_no"), F.lit(batches))
-    sinks.write_batches(rows.select("msg_id", "item_no", "kind", "req_no", "action", "payload",
-                                    batch.alias("batch_id")), path)
-    return sinks.read_batches(rows.sparkSession, path).drop("batch_id")
+    rows = rows.select("msg_id", "item_no", "kind", "req_no", "action", "payload")
+    sinks.write_batches(rows.withColumn("batch_id", batch), path)
+    return sinks.read_batches(rows.sparkSession, path, rows.schema).drop("batch_id")
 
 
 def write_outbox(spark: SparkSession, root: str) -> DataFrame:
@@ -213,7 +212,7 @@ def service_dispatch(spark: SparkSession, root: str) -> DataFrame:
                                      "params_json", "kind", "position", "partner_name", "url")))
     path = sinks.fresh_dir(spark, "requests")
     sinks.write_batch(reqs, path, 0)
-    return sinks.read_batches(spark, path).drop("batch_id")
+    return sinks.read_batches(spark, path, reqs.schema).drop("batch_id")
 
 
 def service_replies(spark: SparkSession, root: str) -> DataFrame:
@@ -225,7 +224,7 @@ def service_replies(spark: SparkSession, root: str) -> DataFrame:
                          "terminal", "protocol_type", "serial")
     path = sinks.fresh_dir(spark, "replies")
     sinks.write_batch(rows, path, 0)
-    return sinks.read_batches(spark, path).drop("batch_id")
+    return sinks.read_batches(spark, path, rows.schema).drop("batch_id")
 
 
 def partner_answer_rates(spark: SparkSession, root: str) -> DataFrame:

@@ -113,3 +113,21 @@ REJECTS = T.StructType([
     T.StructField("reason", T.StringType()),
     T.StructField("detail_hex", T.StringType()),
 ])
+
+# One row for each device: where it last reported from, and when the row was changed.
+POSITION_STATE = T.StructType([
+    T.StructField("device_id", T.LongType()),
+    *[T.StructField(c, T.DoubleType()) for c in ("longitude", "latitude", "encrypt_long", "encrypt_lat")],
+    *[T.StructField(c, T.StringType()) for c in ("province", "city", "area")],
+    T.StructField("gps_time", T.TimestampType()),
+    T.StructField("modified_date", T.TimestampType()),
+])
+
+OUTBOX = T.StructType([
+    T.StructField("msg_id", T.LongType()),
+    T.StructField("item_no", T.IntegerType()),
+    T.StructField("kind", T.StringType()),
+    T.StructField("req_no", T.IntegerType()),
+    T.StructField("action", T.StringType()),
+    T.StructField("payload", T.StringType()),
+])

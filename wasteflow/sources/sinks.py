@@ -13,6 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from wasteflow.functions.jsontext import json_value
 
@@ -21,13 +22,12 @@ OUTBOX_KEY = ["msg_id", "item_no", "kind", "req_no"]
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for intermediate data: the session's
-    ``spark.checkpoint.dir``, else the SparkContext's checkpoint folder,
-    else the warehouse folder."""
+    ``spark.checkpoint.dir``, else the SparkContext's checkpoint folder."""
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
         d = spark.sparkContext.getCheckpointDir()
     if not d:
-        d = spark.conf.get("spark.sql.warehouse.dir")
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return d.rstrip("/")
 
 
@@ -44,19 +44,25 @@ def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
 def write_batches(rows: DataFrame, path: str) -> None:
     """Write rows tagged with a ``batch_id`` column in one job; each batch
     present replaces its earlier copy, other batches stay as they are."""
-    spark = rows.sparkSession
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        rows.withColumn("batch_id", F.col("batch_id").cast("bigint")).write.mode("overwrite") \
-            .partitionBy("batch_id").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
-
-
-def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    """Every row written to a batch sink."""
-    return spark.read.parquet(path)
+    write_partitions(rows.withColumn("batch_id", F.col("batch_id").cast("bigint")), path, ["batch_id"])
+
+
+def write_partitions(rows: DataFrame, path: str, keys: list[str]) -> None:
+    """Write rows into partitions by ``keys``, replacing the partitions present in ``rows`` and no others."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether something is stored at ``path``, in whatever file system Spark reads it from."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
+def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Every row written to a batch sink of rows with this schema, and its ``batch_id``.
+
+    The schema is given, because a sink that only got empty batches has no file to read it from."""
+    return spark.read.schema(StructType([*schema.fields, StructField("batch_id", LongType())])).parquet(path)
 
 
 def outbox_rows(bin_requests: DataFrame, bag_requests: DataFrame, downlinks: DataFrame) -> DataFrame:

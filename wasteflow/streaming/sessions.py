@@ -1,205 +1,57 @@
 """Dispenser card and worker sessions as a stream.
 
-The input is one stream of "steps" per terminal: dispenser events and the
-partner answers to their requests (each answer carrying the terminal and
-time of the message it answers).  ``applyInPandasWithState`` keyed by
-terminal keeps the card session, the worker session, the events not yet
-released and the answers not yet used.
-
-Rules, so the result equals the batch sessions:
-
-* an event is released only when the watermark has passed its
-  ``gw_time``: every earlier event of the terminal has arrived by then (the
-  watermark delay bounds how late a row may be), so events are applied in
-  ``(gw_time, msg_id, item_no)`` order whatever their arrival order;
-* a swipe, password or login waits for its answer; an answer still
-  missing when the watermark is ``answer_wait`` past the event counts as
-  a failure;
-* a step already released (a replay) is ignored.
-
-Rows with ``kind = 'tick'`` only move the watermark; a source that falls
-silent sends them so that held events are released.
+Uplinks, report batches and partner answers arrive in any order and any
+batches.  Each micro-batch adds its dispenser events and answers to a log; the
+log is the state that survives restarts.  Sessions are computed from it by the
+batch scan over a terminal's events in time order, so an event or answer
+counts however late it arrives, and rows given earlier are corrected.  The log
+holds no passwords.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from wasteflow.functions.workers import ensure_importable
-from wasteflow.operators.bags import WRITE
-from wasteflow.operators.partners import answer_field, answer_outcomes
-
-STEPS = T.StructType([
-    T.StructField("terminal", T.StringType()),
-    T.StructField("kind", T.StringType()),
-    T.StructField("msg_id", T.LongType()),
-    T.StructField("item_no", T.IntegerType()),
-    T.StructField("gw_time", T.TimestampType()),
-    T.StructField("fn", T.IntegerType()),
-    T.StructField("rw", T.IntegerType()),
-    T.StructField("user_id", T.StringType()),
-    T.StructField("worker_id", T.StringType()),
-    T.StructField("action", T.StringType()),
-    T.StructField("status", T.StringType()),
-    T.StructField("token", T.StringType()),
-    T.StructField("body", T.StringType()),
-])
-
-SESSION_ROWS = T.StructType([
-    T.StructField("msg_id", T.LongType()),
-    T.StructField("item_no", T.IntegerType()),
-    T.StructField("terminal", T.StringType()),
-    T.StructField("gw_time", T.TimestampType()),
-    T.StructField("card_id", T.StringType()),
-    T.StructField("card_token", T.StringType()),
-    T.StructField("worker_token", T.StringType()),
-])
-
-SESSION_STATE = T.StructType([T.StructField("doc", T.StringType())])
-
-# The answer each write function waits for, when it changes a session.
-AWAITED = {0x01: "cardinfo", 0x02: "authcard", 0x03: "login"}
-
-
-def event_steps(events: DataFrame) -> DataFrame:
-    """Dispenser events (``bag_events`` columns) as steps."""
-    return events.select(
-        "terminal", F.lit("event").alias("kind"), "msg_id", F.col("item_no").cast("int"), "gw_time", "fn", "rw",
-        "user_id", F.when(F.col("decoded"), F.col("worker_id")).alias("worker_id"),
-        F.lit(None).cast("string").alias("action"), F.lit(None).cast("string").alias("status"),
-        F.lit(None).cast("string").alias("token"), F.lit(None).cast("string").alias("body"))
-
-
-def answer_steps(answers: DataFrame) -> DataFrame:
-    """Partner answers (``msg_id, action, body, terminal, gw_time``) as steps;
-    rows without ``msg_id`` are heartbeats (``tick``) that only carry time.
-    Only answers that change a session are kept."""
-    a = answer_outcomes(answers.filter(F.col("msg_id").isNull() | F.col("action").isin(list(AWAITED.values()))))
-    return a.select(
-        "terminal", F.when(F.col("msg_id").isNull(), F.lit("tick")).otherwise(F.lit("answer")).alias("kind"), "msg_id", F.lit(0).alias("item_no"), "gw_time",
-        F.lit(None).cast("int").alias("fn"), F.lit(None).cast("int").alias("rw"),
-        F.lit(None).cast("string").alias("user_id"), F.lit(None).cast("string").alias("worker_id"),
-        "action", "status", answer_field(F.col("v"), "$.token", "string").alias("token"), "body")
-
-
-def _micros(t) -> int:
-    return int(pd.Timestamp(t).value // 1000)
-
-
-class _Sessions:
-    """The state of one terminal, kept as a JSON document."""
-
-    def __init__(self, doc: str | None):
-        d = json.loads(doc) if doc else {}
-        self.card = d.get("card")          # [order, card_id]
-        self.token = d.get("token")        # [order, token]
-        self.worker = d.get("worker")      # [worker_id, token]
-        self.done = d.get("done")          # order of the last released event
-        self.pending = d.get("pending", [])  # events: [order, fn, rw, user_id, worker_id, t_us]
-        self.answers = d.get("answers", {})  # "msg_id/action" -> [status, token, t_us, body]
-
-    def doc(self) -> str:
-        return json.dumps({"card": self.card, "token": self.token, "worker": self.worker, "done": self.done,
-                           "pending": self.pending, "answers": self.answers})
-
-    def add(self, rows: pd.DataFrame) -> None:
-        seen = {tuple(p[0]) for p in self.pending}
-        for r in rows.itertuples(index=False):
-            if r.kind == "answer":
-                key = f"{r.msg_id}/{r.action}"
-                old = self.answers.get(key)
-                # of differing answers to one request, the smallest body counts, as in batch
-                if old is None or (r.body or "") < (old[3] or ""):
-                    self.answers[key] = [r.status, r.token, _micros(r.gw_time), r.body]
-            elif r.kind == "event":
-                order = [_micros(r.gw_time), int(r.msg_id), int(r.item_no)]
-                if (self.done is not None and order <= self.done) or tuple(order) in seen:
-                    continue  # a replay
-                seen.add(tuple(order))
-                self.pending.append([order, _int(r.fn), _int(r.rw), r.user_id, r.worker_id])
-
-    def release(self, watermark_us: int, wait_us: int) -> list[tuple]:
-        out = []
-        self.pending.sort(key=lambda p: p[0])
-        while self.pending:
-            order, fn, rw, user_id, worker_id = self.pending[0]
-            t_us, msg_id, item_no = order
-            if t_us > watermark_us:
-                break
-            action = AWAITED.get(fn) if rw == WRITE else None
-            answer = self.answers.get(f"{msg_id}/{action}") if action else None
-            if action and answer is None and t_us + wait_us > watermark_us:
-                break  # still waiting for the answer
-            card_id = self.card[1] if self.card else None
-            token = self.token[1] if (self.token and self.card and self.token[0] > self.card[0]) else None
-            out.append((msg_id, item_no, t_us, card_id, token, self.worker[1] if self.worker else None))
-            ok = answer is not None and answer[0] == "success"
-            if action == "cardinfo" and ok:
-                self.card = [order, user_id]
-            elif action == "authcard" and ok:
-                self.token = [order, answer[1]]
-            elif action == "login" and ok and worker_id is not None:
-                self.worker = [worker_id, answer[1]]
-            if action:
-                self.answers.pop(f"{msg_id}/{action}", None)
-            self.done = order
-            self.pending.pop(0)
-        # answers whose event was released long ago can no longer be used
-        horizon = watermark_us - 2 * wait_us
-        self.answers = {k: v for k, v in self.answers.items() if v[2] is None or v[2] >= horizon}
-        return out
-
-
-def _int(x):
-    return None if x is None or pd.isna(x) else int(x)
-
-
-def _session_fn(wait_us: int):
-    def fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (terminal,) = key
-        s = _Sessions(state.get[0] if state.exists else None)
-        if not state.hasTimedOut:
-            for pdf in pdfs:
-                s.add(pdf)
-        watermark = state.getCurrentWatermarkMs()
-        released = s.release(watermark * 1000 if watermark > 0 else -(1 << 62), wait_us)
-        state.update((s.doc(),))
-        if s.pending:
-            # wake up when the earliest held event's answer is due
-            target = (min(p[0][0] for p in s.pending) + wait_us) // 1000
-            state.setTimeoutTimestamp(max(target, watermark + 1))
-        rows = [(m, i, terminal, pd.Timestamp(t * 1000), c, tk, w) for m, i, t, c, tk, w in released]
-        yield pd.DataFrame(rows, columns=SESSION_ROWS.fieldNames())
-    return fn
-
-
-def dispenser_steps(uplinks: DataFrame, answers: DataFrame, registry: DataFrame) -> DataFrame:
-    """Steps from an uplink stream and an answer stream: dispenser events
-    decoded by the batch stages (replays kept; the session state drops
-    them) and the answers."""
-    from wasteflow.operators import bags as bag_ops
-    from wasteflow.operators import dispensers as dsp
-    from wasteflow.operators import payloads as pl
-
-    sup = pl.supported_commands(uplinks, distinct=False).out
-    rows = sup.select("msg_id", F.lit(0).alias("item_no"), "terminal", "cmd", "gw_time", "payload_hex")
-    routed = pl.route_payloads(rows, registry).out
-    events = dsp.bag_events(bag_ops.bag_frames(routed).out)
-    return event_steps(events).unionByName(answer_steps(answers))
-
-
-def stream_sessions(steps: DataFrame, delay: str = "12 hours", answer_wait_seconds: int = 3600) -> DataFrame:
-    """Each dispenser event with the sessions in force before it (see the module rules)."""
-    ensure_importable(steps.sparkSession)
-    wait_us = answer_wait_seconds * 1_000_000
-    return (steps.withWatermark("gw_time", delay)
-            .groupBy("terminal")
-            .applyInPandasWithState(_session_fn(wait_us), SESSION_ROWS, SESSION_STATE, "append",
-                                    GroupStateTimeout.EventTimeTimeout))
+from pyspark.sql import DataFrame, SparkSession
+
+from wasteflow import schemas
+from wasteflow.operators import bags as bag_ops
+from wasteflow.operators import dispensers as dsp
+from wasteflow.operators import payloads as pl
+from wasteflow.sources import sinks
+from wasteflow.streaming.processor import RegistryCache, empty
+from wasteflow.streaming.runner import run_available
+
+EVENTS = ("msg_id bigint, item_no int, terminal string, gw_time timestamp, rw int, fn int, action string, decoded boolean, "
+          "user_id string, worker_id string, batch_id bigint, source string")
+
+
+def session_events(uplinks: DataFrame, reports: DataFrame, registry: DataFrame) -> DataFrame:
+    """What sessions depend on of each dispenser event."""
+    rows = pl.payload_rows(pl.supported_commands(uplinks).out, pl.report_payloads(reports).out)
+    events = dsp.bag_events(bag_ops.bag_frames(pl.route_payloads(rows, registry).out).out)
+    return events.selectExpr("msg_id", "cast(item_no as int) item_no", "terminal", "gw_time", "cast(rw as int) rw", "cast(fn as int) fn",
+                             "action", "decoded", "user_id", "worker_id")
+
+
+def stream_sessions(spark: SparkSession, uplinks: DataFrame, reports: DataFrame, answers: DataFrame, registry: RegistryCache,
+                    out_dir: str, checkpoint_dir: str) -> None:
+    """Log everything available on the three streams under ``out_dir``; read the result with ``current_sessions``."""
+    def log_events(source: str):
+        def run_batch(batch: DataFrame, batch_id: int) -> None:
+            up, rep = (batch, empty(spark, "report_batches")) if source == "uplinks" else (empty(spark, "uplinks"), batch)
+            sinks.write_batch(session_events(up, rep, registry.get()), f"{out_dir}/events/source={source}", batch_id)
+        return run_batch
+
+    run_available(uplinks, f"{checkpoint_dir}/uplinks", for_each_batch=log_events("uplinks"))
+    run_available(reports, f"{checkpoint_dir}/reports", for_each_batch=log_events("reports"))
+    run_available(answers, f"{checkpoint_dir}/answers",
+                  for_each_batch=lambda batch, batch_id: sinks.write_batch(batch, f"{out_dir}/answers", batch_id))
+
+
+def current_sessions(spark: SparkSession, out_dir: str, terminals: DataFrame | None = None) -> DataFrame:
+    """Each dispenser event logged so far with the sessions in force before it; of some ``terminals`` only, if given."""
+    events = spark.read.schema(EVENTS).parquet(f"{out_dir}/events").drop("batch_id", "source").dropDuplicates(["msg_id", "item_no"])
+    if terminals is not None:
+        events = events.join(terminals.select("terminal").distinct(), "terminal", "left_semi")
+    answers = sinks.read_batches(spark, f"{out_dir}/answers", schemas.INPUTS["partner_answers"]).drop("batch_id")
+    return dsp.with_sessions(events, dsp.answer_book(answers)).select(
+        "msg_id", "item_no", "terminal", "card_id", "card_token", "worker_token")
