@@ -23,7 +23,7 @@ from wasteflow.functions.workers import ensure_importable
 from wasteflow.llm.hashing import Stretches, Texts, batches_by_bytes, mixed, text_bytes, word_runs, words_of
 
 FEATURES = 1 << 18
-SAMPLE_DOCS = 12_000  # rated documents that the model is fitted on, at most about
+SAMPLE_DOCS = 8_000  # rated documents that the model is fitted on, at most about
 BATCH_BYTES = 2_000_000
 SURE = 6
 STEM_BYTES = 4

@@ -6,9 +6,9 @@ signature near the start of their orders: a rare shingle, or two frequent ones,
 for which the prefix is longer.  Most documents have too many shingles of
 their own to be like any other and send no signature at all.
 
-Documents under one signature are first compared with one of them, which
-joins large groups of near copies by one comparison for each document.  Only
-pairs that this leaves unconnected are compared after that.  Documents with
+Documents under one signature are first compared with the one that has
+the fewest shingles of its own, which joins large groups of near copies by a comparison or two for each document.
+Only pairs that this leaves unconnected, and that can still share enough, are compared after that.  Documents with
 equal sets are one node from the start.
 """
 
@@ -18,7 +18,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wasteflow.functions.workers import ensure_importable
@@ -28,9 +28,10 @@ from wasteflow.llm.hashing import Words, mixed, text_bytes, word_runs, words_of
 from wasteflow.llm.tables import saved
 
 FREQUENT_PARTS = 16  # a shingle in this many parts, or this many times twice in one, is frequent
+STAR_ROUNDS = 2
 _DOC_BITS = np.uint64(20)
 _OUT = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("node", pa.int64()),
-                  ("signatures", pa.list_(pa.int64())), ("shingles", pa.list_(pa.int32()))])
+                  ("signatures", pa.list_(pa.int64())), ("spare", pa.list_(pa.int32())), ("shingles", pa.list_(pa.int32()))])
 
 
 def shingle_sets(words: Words, n_docs: int, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -129,15 +130,20 @@ def link_alike(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
         n = np.diff(ends)
         needed = n - -(-n * percent // 100) + 1
         own = np.diff(np.concatenate([[0], np.cumsum(~known)])[ends])
-        marks, sets = [None] * len(n), [None] * len(n)
+        marks, spare, sets = ([None] * len(n) for _ in range(3))
         for i in np.flatnonzero(here & (n > 0) & (own < needed)).tolist():
             keys = key[ends[i]:ends[i + 1]]
             seen, often = known[ends[i]:ends[i + 1]], common[ends[i]:ends[i + 1]]
-            marks[i] = signatures(keys[seen & ~often], keys[seen & often], int(n[i]), int(needed[i] - own[i])).view(np.int64)
+            rare = keys[seen & ~often]
+            marks[i] = signatures(rare, keys[seen & often], int(n[i]), int(needed[i] - own[i])).view(np.int64)
+            # What two documents can share at most when this is the first rare shingle that they share.
+            spare[i] = np.full(len(marks[i]), n[i] - own[i], np.int32)
+            spare[i][:len(rare)] -= np.arange(min(len(rare), len(marks[i])), dtype=np.int32)
             sets[i] = (keys >> np.uint64(32)).astype(np.uint32).view(np.int32)
         ids = table["doc_id"]
         return pa.Table.from_arrays([ids.combine_chunks() if isinstance(ids, pa.ChunkedArray) else ids, pa.array(n, pa.int64()),
-                                     pa.array(node.view(np.int64)), pa.array(marks, pa.list_(pa.int64())), pa.array(sets, pa.list_(pa.int32()))], schema=_OUT)
+                                     pa.array(node.view(np.int64)), pa.array(marks, pa.list_(pa.int64())),
+                                     pa.array(spare, pa.list_(pa.int32())), pa.array(sets, pa.list_(pa.int32()))], schema=_OUT)
 
     def counted(_: np.ndarray, sizes: np.ndarray, often: np.ndarray | None) -> np.ndarray:
         first = np.zeros(sizes.sum(), bool)
@@ -147,7 +153,7 @@ def link_alike(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
     texts = parts.texts.groupBy("part")
     answers = ex.answered(texts.applyInArrow(ask, ex.KEYS), counted)
     described = saved(texts.cogroup(answers.groupBy("part")).applyInArrow(
-        describe, "doc_id long, n_shingles long, node long, signatures array<long>, shingles array<int>"))
+        describe, "doc_id long, n_shingles long, node long, signatures array<long>, spare array<int>, shingles array<int>"))
     links = _links(described.filter("signatures is not null"), percent)
 
     of_node = components(links)
@@ -161,7 +167,9 @@ def link_alike(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
 def _links(nodes: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect all nodes which links connect at all."""
     sets = nodes.select("node", F.col("n_shingles").alias("n"), "shingles")
-    marks = saved(nodes.select("node", F.col("n_shingles").alias("n"), F.explode("signatures").alias("mark")).distinct())
+    marks = saved(nodes.select("node", F.col("n_shingles").alias("n"), (F.col("n_shingles") - F.array_max("spare")).alias("own"),
+                               F.inline(F.arrays_zip(F.col("signatures").alias("mark"), "spare")))
+                  .groupBy("node", "n", "own", "mark").agg(F.max("spare").alias("spare")))
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         a = sets.select(F.col("node").alias("a"), F.col("n").alias("na"), F.col("shingles").alias("sa"))
@@ -170,14 +178,28 @@ def _links(nodes: DataFrame, percent: int) -> DataFrame:
         return saved(pairs.join(a, "a").join(b, "b").withColumn("shared", shared)
                      .filter(100 * F.col("shared") >= percent * (F.col("na") + F.col("nb") - F.col("shared"))).select("a", "b"))
 
-    groups = marks.groupBy("mark").agg(F.min("node").alias("b"), F.max("node").alias("top")).filter("b < top").select("mark", "b")
-    candidates = marks.join(groups, "mark").filter("node != b").groupBy("node", "b").agg(F.count("*").alias("times"))
-    stars = confirmed(candidates.groupBy(F.col("node").alias("a")).agg(F.max_by("b", F.struct("times", "b")).alias("b")))
-
-    placed = marks.join(components(stars), "node", "left").withColumn("component", F.coalesce("component", "node"))
-    torn = placed.groupBy("mark").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("mark")
-    rest = placed.join(torn, "mark")
-    a, b = (rest.select("mark", F.col("node").alias(x), F.col("n").alias(f"n{x}"), F.col("component").alias(f"c{x}")) for x in "ab")
-    pairs = (a.join(b, "mark").filter("a < b and ca != cb")
-             .filter((100 * F.least("na", "nb") >= percent * F.greatest("na", "nb"))).select("a", "b").distinct())
-    return stars.unionByName(confirmed(pairs))
+    def torn(links: DataFrame) -> DataFrame:
+        """Marks whose documents are not all connected yet, with the component of each document."""
+        placed = marks.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+        split = placed.groupBy("mark").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+        return placed.join(split.select("mark"), "mark")
+
+    def possible(spare_a: str, spare_b: str, n_a: str, n_b: str) -> Column:
+        return F.least(spare_a, spare_b) * (100 + percent) >= percent * (F.col(n_a) + F.col(n_b))
+
+    # The document with the fewest shingles of its own is like most others, so it stands for its mark.
+    links = marks.sparkSession.createDataFrame([], "a long, b long")
+    for _ in range(STAR_ROUNDS):
+        open_ = torn(links)
+        first = open_.groupBy("mark").agg(F.min(F.struct("own", "n", "node", "component", "spare")).alias("first"))
+        pairs = (open_.join(first, "mark").filter(F.col("component") != F.col("first.component"))
+                 .filter(possible("spare", "first.spare", "n", "first.n"))
+                 .groupBy("node", F.col("first.node").alias("b"), F.col("first.n").alias("nb")).agg(F.count("*").alias("times"))
+                 .groupBy(F.col("node").alias("a")).agg(F.max_by("b", F.struct("times", -F.col("nb"), "b")).alias("b")))
+        links = saved(links.unionByName(confirmed(pairs)))
+
+    rest = torn(links)
+    a, b = (rest.select("mark", F.col("node").alias(x), F.col("n").alias(f"n{x}"), F.col("component").alias(f"c{x}"), F.col("spare").alias(f"s{x}"))
+            for x in "ab")
+    pairs = a.join(b, (a["mark"] == b["mark"]) & (F.col("a") < F.col("b")) & (F.col("ca") != F.col("cb")) & possible("sa", "sb", "na", "nb"))
+    return links.unionByName(confirmed(pairs.select("a", "b").distinct()))
