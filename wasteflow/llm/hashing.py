@@ -46,6 +46,14 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(33))
 
 
+def ascending(values: np.ndarray) -> np.ndarray:
+    """The distinct values in ascending order, by sorting, which is several times faster than numpy's own hash table."""
+    values = np.sort(values)
+    new = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=new[1:])
+    return values[new]
+
+
 class Stretches:
     """Hashes of any stretches of one byte buffer."""
 

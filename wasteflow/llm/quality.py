@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from wasteflow.functions.workers import ensure_importable
-from wasteflow.llm.hashing import Stretches, Texts, batches_by_bytes, mixed, text_bytes, word_runs, words_of
+from wasteflow.llm.hashing import ascending, Stretches, Texts, batches_by_bytes, mixed, text_bytes, word_runs, words_of
 
 FEATURES = 1 << 18
 SAMPLE_DOCS = 8_000  # rated documents that the model is fitted on, at most about
@@ -62,7 +62,7 @@ def features(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     capitals = np.diff(capitals) / np.maximum(1, np.diff(texts.offsets))
     shares = np.concatenate([np.minimum(7, again * 8), 8 + np.minimum(7, capitals * 8)]).astype(np.uint64)
     hashed = SHARES + np.concatenate([hashes, stems]) % (np.uint64(FEATURES) - SHARES)
-    pairs = np.unique(np.concatenate([doc, doc[longer], np.arange(n), np.arange(n)]).astype(np.uint64) * np.uint64(FEATURES)
+    pairs = ascending(np.concatenate([doc, doc[longer], np.arange(n), np.arange(n)]).astype(np.uint64) * np.uint64(FEATURES)
                       + np.concatenate([hashed, shares]))
     return (pairs // np.uint64(FEATURES)).astype(np.int64), (pairs % np.uint64(FEATURES)).astype(np.int64)
 

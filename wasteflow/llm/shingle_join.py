@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from wasteflow.functions.workers import ensure_importable
 from wasteflow.llm import exchange as ex
 from wasteflow.llm.components import components
-from wasteflow.llm.hashing import Words, mixed, text_bytes, word_runs, words_of
+from wasteflow.llm.hashing import Words, ascending, mixed, text_bytes, word_runs, words_of
 from wasteflow.llm.tables import saved
 
 FREQUENT_PARTS = 16  # a shingle in this many parts, or this many times twice in one, is frequent
@@ -52,7 +52,7 @@ def shingle_sets(words: Words, n_docs: int, width: int) -> tuple[np.ndarray, np.
     sets = []
     for low in range(0, n_docs, 1 << int(_DOC_BITS)):
         own = (doc >= low) & (doc < low + (1 << int(_DOC_BITS))) if n_docs > 1 << int(_DOC_BITS) else slice(None)
-        both = np.unique((doc[own] - np.uint64(low)) << (np.uint64(64) - _DOC_BITS) | key[own])
+        both = ascending((doc[own] - np.uint64(low)) << (np.uint64(64) - _DOC_BITS) | key[own])
         sets.append(((both >> (np.uint64(64) - _DOC_BITS)).astype(np.int64) + low, both << _DOC_BITS))
     if not sets:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
@@ -178,9 +178,12 @@ def _links(nodes: DataFrame, percent: int) -> DataFrame:
         return saved(pairs.join(a, "a").join(b, "b").withColumn("shared", shared)
                      .filter(100 * F.col("shared") >= percent * (F.col("na") + F.col("nb") - F.col("shared"))).select("a", "b"))
 
-    def torn(links: DataFrame) -> DataFrame:
+    def torn(links: DataFrame | None) -> DataFrame:
         """Marks whose documents are not all connected yet, with the component of each document."""
-        placed = marks.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+        if links is None:
+            placed = marks.withColumn("component", F.col("node"))
+        else:
+            placed = marks.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
         split = placed.groupBy("mark").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
         return placed.join(split.select("mark"), "mark")
 
@@ -188,7 +191,7 @@ def _links(nodes: DataFrame, percent: int) -> DataFrame:
         return F.least(spare_a, spare_b) * (100 + percent) >= percent * (F.col(n_a) + F.col(n_b))
 
     # The document with the fewest shingles of its own is like most others, so it stands for its mark.
-    links = marks.sparkSession.createDataFrame([], "a long, b long")
+    links = None
     for _ in range(STAR_ROUNDS):
         open_ = torn(links)
         first = open_.groupBy("mark").agg(F.min(F.struct("own", "n", "node", "component", "spare")).alias("first"))
@@ -196,7 +199,7 @@ def _links(nodes: DataFrame, percent: int) -> DataFrame:
                  .filter(possible("spare", "first.spare", "n", "first.n"))
                  .groupBy("node", F.col("first.node").alias("b"), F.col("first.n").alias("nb")).agg(F.count("*").alias("times"))
                  .groupBy(F.col("node").alias("a")).agg(F.max_by("b", F.struct("times", -F.col("nb"), "b")).alias("b")))
-        links = saved(links.unionByName(confirmed(pairs)))
+        links = confirmed(pairs) if links is None else saved(links.unionByName(confirmed(pairs)))
 
     rest = torn(links)
     a, b = (rest.select("mark", F.col("node").alias(x), F.col("n").alias(f"n{x}"), F.col("component").alias(f"c{x}"), F.col("spare").alias(f"s{x}"))
