@@ -55,19 +55,7 @@ def previous_value(df: DataFrame, keys: Sequence[str], order: Sequence, block: s
     With a value that is never null this is ``lag``; with a value set only on
     some rows it is an as-of lookup of the latest such row before each row.
     """
-    order_cols = _cols(order)
-    df = df.withColumn("__v", value).withColumn("__o", F.struct(*order_cols))
-    inner = Window.partitionBy(*keys, block).orderBy(*order_cols).rowsBetween(
-        Window.unboundedPreceding, -1)
-    df = df.withColumn("__in", F.last("__v", ignorenulls=True).over(inner))
-    blocks = (df.filter(F.col("__v").isNotNull())
-              .groupBy(*keys, block)
-              .agg(F.max_by("__v", "__o").alias("__bl")))
-    outer = Window.partitionBy(*keys).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("__carry", F.last("__bl", ignorenulls=True).over(outer)).drop("__bl")
-    return (df.join(blocks, [*keys, block], "left")
-            .withColumn(out, F.coalesce(F.col("__in"), F.col("__carry")))
-            .drop("__v", "__o", "__in", "__carry"))
+    return previous_values(df, keys, order, block, {out: value})
 
 
 def running_max(df: DataFrame, keys: Sequence[str], order: Sequence, block: str,

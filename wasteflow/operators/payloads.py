@@ -123,21 +123,23 @@ def payload_rows(supported: DataFrame, report_payload_rows: DataFrame) -> DataFr
     return up.unionByName(report_payload_rows.select(*PAYLOAD_COLUMNS))
 
 
-def route_payloads(payloads: DataFrame, registry: DataFrame) -> Staged:
+def route_payloads(payloads: DataFrame, registry: DataFrame, kinds: dict[int, str] | None = None) -> Staged:
     """Attach device, kind, transport and reply command to each payload.
 
+    ``kinds`` names the kind of each hardware type that has a decoder; add a type here to decode a new device.
+
     Rows of unregistered terminals, empty payloads and hardware without a
     decoder become ledger rows (``unregistered``, ``empty_payload``,
     ``unknown_hardware``).
     """
-    reg = registry.select("terminal", "device_id", "hardware_type", "protocol", "owner",
-                                          F.lit(True).alias("_known"))
+    kinds = TRASH_TYPES if kinds is None else kinds
+    reg = registry.select("terminal", "device_id", "hardware_type", "protocol", "owner", F.lit(True).alias("_known"))
     j = payloads.join(reg, "terminal", "left")
     reason = (F.when(F.col("_known").isNull() | (F.col("terminal") == ""), F.lit("unregistered"))
               .when(F.col("payload_hex").isNull() | (F.col("payload_hex") == ""), F.lit("empty_payload"))
-              .when(~F.col("hardware_type").isin(list(TRASH_TYPES)), F.lit("unknown_hardware")))
+              .when(~F.col("hardware_type").isin(list(kinds)), F.lit("unknown_hardware")))
     tagged = j.withColumn("reason", reason)
-    trash_type = F.when(F.col("hardware_type") == BIN, F.lit(TRASH_TYPES[BIN])).otherwise(F.lit(TRASH_TYPES[BAG]))
+    trash_type = F.create_map(*[F.lit(x) for pair in kinds.items() for x in pair])[F.col("hardware_type")]
     protocol_type = (F.when(F.col("protocol") == JT808_PROTOCOL, F.lit("trash-jt808"))
                      .when(F.col("protocol") == GB32960_PROTOCOL, F.lit("trash-gb32960"))
                      .otherwise(F.lit("")))

@@ -103,20 +103,22 @@ def work_history(spark: SparkSession, root: str) -> DataFrame:
     return st.work_history(events_staged(spark, root).out)
 
 
-def bin_fill_latest(spark: SparkSession, root: str) -> DataFrame:
-    """Current temperature and fill distances of every registered bin, with its
-    owner and unit: the latest status report per bin wins."""
+def latest_bin_status(spark: SparkSession, root: str) -> DataFrame:
+    """The latest status report of every registered bin, with its owner and unit."""
     routed = routed_staged(spark, root).out
     status = bin_status_op(bin_frames_op(routed).out).out
     reg = registry_from(spark, root).filter(F.col("hardware_type") == pl.BIN)
     order = F.struct("gw_time", "msg_id", "item_no")
     latest = (status.groupBy("device_id")
-              .agg(F.max_by(F.struct("temperature", "distances", "gw_time"), order).alias("s")))
+              .agg(F.max_by(F.struct("temperature", "categories", "distances", F.col("gw_time").alias("reported_at")), order).alias("s")))
     return (latest.join(reg.select("device_id", "terminal", "owner", "unit_name"), "device_id", "inner")
-            .select("device_id", "terminal", "owner", "unit_name",
-                    F.col("s.temperature").alias("temperature"), F.col("s.distances").alias("distances"),
-                    F.col("s.gw_time").alias("reported_at")))
+            .select("device_id", "terminal", "owner", "unit_name", "s.*"))
+
+
+def bin_fill_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Current temperature and fill distances of every registered bin."""
+    return latest_bin_status(spark, root).drop("categories")
 
 
 __all__ = ["locate_positions", "latest_position", "area_device_counts", "work_state", "update_work_state",
-           "work_history", "bin_fill_latest", "update_position_state_with", "enrich_with_device"]
+           "work_history", "bin_fill_latest", "latest_bin_status", "update_position_state_with", "enrich_with_device"]

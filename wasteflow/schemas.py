@@ -81,6 +81,14 @@ DEVICE_WORK = T.StructType([
     T.StructField("modified_date", T.TimestampType()),
 ])
 
+BAG_OUTLETS = T.StructType([
+    T.StructField("device_id", T.LongType()),
+    T.StructField("x", T.IntegerType()),
+    T.StructField("y", T.IntegerType()),
+    T.StructField("lane", T.IntegerType()),
+    T.StructField("capacity", T.IntegerType()),
+])
+
 GEO_AREAS = T.StructType([
     T.StructField("province", T.StringType()),
     T.StructField("city", T.StringType()),
@@ -103,6 +111,7 @@ INPUTS = {
     "partner_catalog": PARTNER_CATALOG,
     "partner_answers": PARTNER_ANSWERS,
     "device_work": DEVICE_WORK,
+    "bag_outlets": BAG_OUTLETS,
     "geo_areas": GEO_AREAS,
 }
 
