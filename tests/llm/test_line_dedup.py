@@ -31,5 +31,12 @@ def test_defined_results_for_odd_rows(table):
     assert sorted(by_id[None])[-1] == "only" and len(by_id[None]) == 2
 
 
+def test_different_texts_without_an_id_or_with_the_same_keep_their_own_lines(table):
+    lines = lambda name: "\n".join(f"{name} {i}" for i in range(40))
+    rows = [(1, lines("shared")), (None, lines("shared")), (None, lines("own")), (None, lines("other")), (7, lines("shared")), (7, lines("seven"))]
+    got = {r.text for r in remove_repeated_chunks(table(rows, "doc_id long, text string")).collect()}
+    assert {lines("shared"), lines("own"), lines("other"), lines("seven")} <= got
+
+
 def test_empty_table(table):
     assert remove_repeated_chunks(table([], "doc_id long, text string, id int")).collect() == []

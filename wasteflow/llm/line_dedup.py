@@ -21,35 +21,36 @@ def remove_repeated_chunks(docs: DataFrame, lines_per_chunk: int = 3) -> DataFra
     """``docs`` with its columns, where ``text`` lacks every repeated chunk of two or more lines but the first.
 
     The first occurrence is the one in the smallest doc_id, then the one nearest to the start.  Chunks of
-    white space stay.  Documents without an id come last.  Rows with the same id (or none) count as one document in this
-    order, so equal chunks at the same place in them all stay or all go.  A null text stays null; a document may become empty.
+    white space stay.  Documents without an id come last.  Different texts with the same id (or none) are documents of
+    their own, in the order of their hashes; rows with equal id and text count as one document, so they stay or change alike.  A null text stays null; a document may become empty.
     """
     frame, names = numbered(docs)
     key, text = names["doc_id"], names["text"]
     other = [c for c in frame.columns if c not in (key, text)]
-    own = frame.select(F.coalesce(F.col(key).cast("long"), F.lit(_NO_ID)).alias("id"), F.col(text).alias("body"), *other)
-    narrow = own.select("id", "body")  # with no other columns, both joins below read the same shuffle
+    own = frame.select(F.coalesce(F.col(key).cast("long"), F.lit(_NO_ID)).alias("id"), F.unhex(F.sha2(F.col(text), 256)).alias("mark"),
+                       F.col(text).alias("body"), *other)
+    narrow = own.select("id", "mark", "body")  # with no other columns, both joins below read the same shuffle
 
-    chunks = (narrow.select("id", F.inline(_chunks(F.split("body", "\n", -1), lines_per_chunk)))
-              .filter("n > 1").select("id", "at", "n", "key"))
-    repeated = (chunks.groupBy("key").agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("times"))
+    chunks = (narrow.select("id", "mark", F.inline(_chunks(F.split("body", "\n", -1), lines_per_chunk)))
+              .filter("n > 1").select("id", "mark", "at", "n", "key"))
+    repeated = (chunks.groupBy("key").agg(F.min(F.struct("id", "mark", "at")).alias("first"), F.count("*").alias("times"))
                 .filter("times > 1").select("key", "first"))
     places = (chunks.join(repeated, "key")
-              .select("id", F.struct("at", "n", "key", (F.struct("id", "at") == F.col("first")).alias("is_first")).alias("place"))
-              .groupBy("id").agg(F.collect_set("place").alias("places")))
-    texts = (narrow.join(places, "id")
-             .select("id", F.split("body", "\n", -1).alias("lines"), "places")
-             .select("id", "lines", F.explode("places").alias("place"))
-             .select("id", "place.*", F.array_join(F.slice("lines", F.col("place.at") + 1, F.col("place.n")), "\n").alias("chunk"))
+              .select("id", "mark", F.struct("at", "n", "key", (F.struct("id", "mark", "at") == F.col("first")).alias("is_first")).alias("place"))
+              .groupBy("id", "mark").agg(F.collect_set("place").alias("places")))
+    texts = (narrow.join(places, ["id", "mark"])
+             .select("id", "mark", F.split("body", "\n", -1).alias("lines"), "places")
+             .select("id", "mark", "lines", F.explode("places").alias("place"))
+             .select("id", "mark", "place.*", F.array_join(F.slice("lines", F.col("place.at") + 1, F.col("place.n")), "\n").alias("chunk"))
              .filter(F.trim(F.col("chunk"), F.lit(" \t\r\n")) != ""))
     first = texts.filter("is_first").select("key", F.col("chunk").alias("first_chunk")).groupBy("key").agg(
         F.min("first_chunk").alias("first_chunk"))
     gone = (texts.filter("not is_first").join(first, "key").filter("chunk = first_chunk")
-            .groupBy("id").agg(F.collect_set(F.struct("at", "n")).alias("gone")))
+            .groupBy("id", "mark").agg(F.collect_set(F.struct("at", "n")).alias("gone")))
 
     lines = F.split("body", "\n", -1)
     kept = F.filter(lines, lambda _, i: ~F.exists("gone", lambda g: (i >= g["at"]) & (i < g["at"] + g["n"])))
-    result = own.join(gone, "id", "left").withColumns({
+    result = own.join(gone, ["id", "mark"], "left").withColumns({
         key: F.when(F.col("id") != _NO_ID, F.col("id")).cast(frame.schema[key].dataType),
         text: F.when(F.col("gone").isNull(), F.col("body")).otherwise(F.array_join(kept, "\n"))})
     return result.select(*[F.col(n).alias(c) for c, n in names.items()])
