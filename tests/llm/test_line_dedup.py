@@ -15,8 +15,19 @@ def test_a_shared_passage_stays_only_in_the_first_document(table):
     for i, text, key in docs[1:]:
         left = got[i].text.split("\n")
         own = [x for x in text.split("\n") if x not in shared]
-        assert [x for x in left if x not in shared] == own and got[i].key == key
-        assert len(left) - len(own) <= 12  # the chunks at both ends hold lines of the document's own
+        assert left == own and got[i].key == key
+
+
+def test_every_repeated_group_goes_however_short(table):
+    texts = ["a\nb\nc\nd", "x\na\nb\ny", "c\nd", "b\nz\nd", "q\nq\nq", "r\nr\nr\nr\nr", "b\nc\nz"]
+    got = remove_repeated_chunks(table(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [r.text for r in sorted(got)] == ["a\nb\nc\nd", "x\ny", "", "b\nz\nd", "q\nq\nq", "r\nr", "z"]
+
+
+def test_one_of_several_equal_rows_stays_whole(table):
+    rows = [(None, "a\nb\nc", 1), (None, "a\nb\nc", 2), (4, "d\ne", 3), (4, "d\ne", 4), (4, "d\ne", 5)]
+    got = remove_repeated_chunks(table(rows, "doc_id long, text string, n int")).collect()
+    assert sorted(r.text for r in got) == ["", "", "", "a\nb\nc", "d\ne"] and {r.n for r in got} == {1, 2, 3, 4, 5}
 
 
 def test_defined_results_for_odd_rows(table):

@@ -1,71 +1,65 @@
 """Removing groups of lines that an earlier document already has.
 
-A document is cut into chunks of lines wherever the hash of two neighbouring
-lines says so.  A cut depends on nothing else, so lines put in front of a
-passage do not move the cuts inside it.  Chunks of several lines that occur
-more than once are found by hash; the texts of those chunks alone are then
-compared with the first occurrence, and equal later ones are removed.
+A group of lines that occurs twice is made of pairs of neighbouring lines that
+each occur twice.  So every pair of neighbours gets a key, the first place of each
+key is found, and the lines at all later places go.  Keys are SHA-256 hashes,
+so equal keys mean equal lines.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wasteflow.llm.tables import numbered
 
 _NO_ID = (1 << 63) - 1
+_ALL = 1 << 30
 
 
-def remove_repeated_chunks(docs: DataFrame, lines_per_chunk: int = 3) -> DataFrame:
-    """``docs`` with its columns, where ``text`` lacks every repeated chunk of two or more lines but the first.
+def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
+    """``docs`` with its columns, where ``text`` lacks every repeated group of two or more lines but the first.
 
-    The first occurrence is the one in the smallest doc_id, then the one nearest to the start.  Chunks of
-    white space stay.  Documents without an id come last.  Different texts with the same id (or none) are documents of
-    their own, in the order of their hashes; rows with equal id and text count as one document, so they stay or change alike.  A null text stays null; a document may become empty.
+    The first occurrence is the one in the smallest doc_id, then the one nearest to the start; what overlaps it is no repeat.
+    Groups of white space stay.  Of every line that goes, an earlier copy stays.  Documents without an id come last.  Different texts
+    with the same id (or none) are documents of their own, in the order of their hashes; of rows with equal id and text, any one is
+    the first.  A null text stays null; a document may become empty.
     """
     frame, names = numbered(docs)
-    key, text = names["doc_id"], names["text"]
-    other = [c for c in frame.columns if c not in (key, text)]
-    own = frame.select(F.coalesce(F.col(key).cast("long"), F.lit(_NO_ID)).alias("id"), F.unhex(F.sha2(F.col(text), 256)).alias("mark"),
-                       F.col(text).alias("body"), *other)
-    narrow = own.select("id", "mark", "body")  # with no other columns, both joins below read the same shuffle
-
-    chunks = (narrow.select("id", "mark", F.inline(_chunks(F.split("body", "\n", -1), lines_per_chunk)))
-              .filter("n > 1").select("id", "mark", "at", "n", "key"))
-    repeated = (chunks.groupBy("key").agg(F.min(F.struct("id", "mark", "at")).alias("first"), F.count("*").alias("times"))
+    text = names["text"]
+    own = frame.withColumns({"id": F.coalesce(F.col(names["doc_id"]).cast("long"), F.lit(_NO_ID)), "mark": _hash(text)})
+
+    pairs = (own.select("id", "mark", F.posexplode(_neighbours(F.split(text, "\n", -1))).alias("at", "pair"))
+             .filter(F.trim(F.col("pair"), F.lit(" \t\r\n")) != "")
+             .select("id", "mark", "at", _hash("pair").alias("key")))
+    repeated = (pairs.groupBy("key").agg(F.min(F.struct("id", "mark", "at")).alias("first"), F.count("*").alias("times"))
                 .filter("times > 1").select("key", "first"))
-    places = (chunks.join(repeated, "key")
-              .select("id", "mark", F.struct("at", "n", "key", (F.struct("id", "mark", "at") == F.col("first")).alias("is_first")).alias("place"))
-              .groupBy("id", "mark").agg(F.collect_set("place").alias("places")))
-    texts = (narrow.join(places, ["id", "mark"])
-             .select("id", "mark", F.split("body", "\n", -1).alias("lines"), "places")
-             .select("id", "mark", "lines", F.explode("places").alias("place"))
-             .select("id", "mark", "place.*", F.array_join(F.slice("lines", F.col("place.at") + 1, F.col("place.n")), "\n").alias("chunk"))
-             .filter(F.trim(F.col("chunk"), F.lit(" \t\r\n")) != ""))
-    first = texts.filter("is_first").select("key", F.col("chunk").alias("first_chunk")).groupBy("key").agg(
-        F.min("first_chunk").alias("first_chunk"))
-    gone = (texts.filter("not is_first").join(first, "key").filter("chunk = first_chunk")
-            .groupBy("id", "mark").agg(F.collect_set(F.struct("at", "n")).alias("gone")))
-
-    lines = F.split("body", "\n", -1)
-    kept = F.filter(lines, lambda _, i: ~F.exists("gone", lambda g: (i >= g["at"]) & (i < g["at"] + g["n"])))
-    result = own.join(gone, ["id", "mark"], "left").withColumns({
-        key: F.when(F.col("id") != _NO_ID, F.col("id")).cast(frame.schema[key].dataType),
-        text: F.when(F.col("gone").isNull(), F.col("body")).otherwise(F.array_join(kept, "\n"))})
+    later = F.expr("id != first.id or mark != first.mark or at > first.at + 1")
+    places = (pairs.join(repeated, "key").groupBy("id", "mark")
+              .agg(F.collect_set("at").alias("places"), F.collect_set(F.when(later, F.col("at"))).alias("later")))
+
+    # In a second row of equal id and text, every pair is a repeat.
+    nth = F.count("*").over(Window.partitionBy("id", "mark").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    gone = F.when(F.col("nth") > 1, F.col("places")).otherwise(F.col("later"))
+    result = own.join(places, ["id", "mark"], "left").withColumn("nth", nth).withColumn("gone", gone).withColumn(
+        text, F.when(F.size("gone") > 0, _without(F.split(text, "\n", -1), F.col("gone"))).otherwise(F.col(text)))
     return result.select(*[F.col(n).alias(c) for c, n in names.items()])
 
 
-def _chunks(lines, lines_per_chunk: int):
-    """An array of chunks: first line, number of lines, and a hash of them."""
-    def of(hashes):
-        n = F.size(hashes)
-        inner = F.when(n > 1, F.sequence(F.lit(1), n - 1)).otherwise(F.array().cast("array<int>"))
-        cuts = F.filter(inner, lambda i: F.pmod(F.xxhash64(F.get(hashes, i - 1), F.get(hashes, i)), F.lit(lines_per_chunk)) == 0)
-        return F.transform(
-            F.arrays_zip(F.concat(F.array(F.lit(0)), cuts).alias("at"), F.concat(cuts, F.array(n)).alias("end")),
-            lambda c: F.struct(c["at"].alias("at"), (c["end"] - c["at"]).alias("n"),
-                               F.xxhash64(F.slice(hashes, c["at"] + 1, c["end"] - c["at"])).alias("key")))
+def _hash(text: str) -> Column:
+    return F.unhex(F.sha2(F.col(text), 256))
+
+
+def _neighbours(lines: Column) -> Column:
+    """Every line but the last, with the next one."""
+    return F.filter(F.zip_with(lines, F.slice(lines, 2, _ALL), lambda a, b: F.concat(a, F.lit("\n"), b)), lambda pair: pair.isNotNull())
+
+
+def _without(lines: Column, pairs: Column) -> Column:
+    """The text of ``lines`` without the pairs that start at the places ``pairs``."""
+    def of(lines):
+        left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.concat(pairs, F.transform(pairs, lambda at: at + 1)))
+        return F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n")
 
-    # A one-element array binds the hashes to a name, so they are computed once for each document.
-    return F.flatten(F.transform(F.array(F.transform(lines, lambda line: F.xxhash64(line))), of))
+    # A one-element array binds the lines to a name, so the text is split once.
+    return F.get(F.transform(F.array(lines), of), F.lit(0))
