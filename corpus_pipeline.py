@@ -34,11 +34,16 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def keep_one_of_alike(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies: the one with the smallest id.
 
-    Documents without an id stay.  Of rows with the same id, one stays.
+    Documents without an id come last.  Rows are told apart by id and text, so different texts with the same id (or none) are
+    documents of their own; of rows with equal id and text, one stays.
     """
-    others = link_alike(docs).filter("doc_id != component_id").select(F.col("doc_id").alias("other")).distinct()
-    named = docs.filter("doc_id is not null").dropDuplicates(["doc_id"])
-    return named.join(others, F.col("doc_id") == F.col("other"), "left_anti").unionByName(docs.filter("doc_id is null"))
+    frame, names = numbered(docs)
+    doc_id, text = names["doc_id"], names["text"]
+    rows = saved(frame.withColumn("key", F.xxhash64(doc_id, text)).dropDuplicates(["key"]))
+    groups = link_alike(rows.select(F.col("key").alias("doc_id"), F.col(text).alias("text")))
+    first = (groups.select(F.col("doc_id").alias("key"), "component_id").join(rows.select("key", doc_id), "key")
+             .groupBy("component_id").agg(F.min(F.struct(F.col(doc_id).isNull().alias("last"), doc_id, "key"))["key"].alias("key")))
+    return rows.join(first, "key", "left_semi").select(*[F.col(n).alias(c) for c, n in names.items()])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

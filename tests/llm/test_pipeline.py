@@ -23,6 +23,15 @@ def test_every_stage_takes_what_the_one_before_kept(spark, data_dir, scale):
     assert {r.doc_id for r in packed.select("doc_id").distinct().collect()} == ids
 
 
+def test_only_near_copies_go_whatever_their_ids(spark, table):
+    text = lambda name: " ".join(f"{name}{i}" for i in range(60))
+    rows = [(9, text("a")), (3, text("a") + " end"), (5, text("b")), (5, text("c")), (5, text("c")), (None, text("d")), (None, text("d") + " end"),
+            (None, text("b")), (None, text("e")), (8, None)]
+    got = [tuple(r) for r in corpus_pipeline.keep_one_of_alike(spark, table(rows, "doc_id long, text string"), "").collect()]
+    assert len([r for r in got if r in (rows[5], rows[6])]) == 1
+    assert sorted((r for r in got if r not in (rows[5], rows[6])), key=str) == sorted([rows[1], rows[2], rows[3], rows[8], rows[9]], key=str)
+
+
 def test_held_out_accuracy(spark, data_dir):
     root = os.path.join(data_dir, "sf0.1")
     docs = spark.read.parquet(os.path.join(root, "documents.parquet"))
