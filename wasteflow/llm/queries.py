@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wasteflow.llm import quality
 from wasteflow.llm.embedding_dedup import link_vectors
 from wasteflow.llm.graph_search import nearest
+from wasteflow.llm.lexical_search import rank_documents
 from wasteflow.llm.line_dedup import remove_repeated_chunks
 from wasteflow.llm.mixing import choose_documents
 from wasteflow.llm.packing import pack_examples
 from wasteflow.llm.passage_dedup import remove_repeated_passages
+from wasteflow.llm.secret_scan import find_secrets
 from wasteflow.llm.shingle_join import link_alike
 from wasteflow.llm.substring_dedup import remove_repeated_strings
 from wasteflow.llm.token_counts import count_tokens
@@ -93,3 +95,21 @@ def alike_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document without groups of lines that an earlier one has."""
     return remove_repeated_chunks(_table(spark, sf_dir, "documents").select("doc_id", "text"))
+
+
+def benchmark_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 10 documents that share most with each benchmark item, rare terms counting most."""
+    return rank_documents(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"), 10)
+
+
+def secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where every document holds secrets, with counts and a fingerprint of passwords, access keys and long hexadecimal numbers."""
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+    return find_secrets(_table(spark, sf_dir, "documents")).select(
+        "doc_id", *(F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in ("assign", "access", "hex")),
+        F.sha2(joined(of("assign", "access", "hex")), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
