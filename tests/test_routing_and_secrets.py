@@ -72,8 +72,12 @@ def test_runs_keep_earlier_history_and_go_on_from_the_last_state(spark, small_ro
             for folder in (first, scratch + "/second"):
                 part.write.parquet(f"{folder}/{name}")
     now = dt.datetime(2026, 2, 1)
-    for folder in (first, scratch + "/second", scratch + "/second"):
-        jobs.run_processor(spark, folder, both, now=now)
+    jobs.run_processor(spark, scratch + "/second", both, now=now, run="newer")  # the older half comes later
+    jobs.run_processor(spark, first, both, now=now)
+    before = sorted(map(tuple, jobs.current_state(spark, both, "work_state").collect()), key=str)
+    for run in ("newer", "under another name"):
+        jobs.run_processor(spark, scratch + "/second", both, now=dt.datetime(2026, 3, 1), run=run)
+    assert sorted(map(tuple, jobs.current_state(spark, both, "work_state").collect()), key=str) == before
     jobs.run_processor(spark, small_root, scratch + "/whole", now=now)
     keys = lambda out: sorted((r.msg_id, r.item_no) for r in spark.read.parquet(out + "/history").select("msg_id", "item_no").collect())
     assert keys(both) == keys(scratch + "/whole")

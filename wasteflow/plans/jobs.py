@@ -11,13 +11,13 @@ its outputs.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from wasteflow import schemas
+from wasteflow.functions.jsontext import json_object
 from wasteflow.operators import dispensers as dsp
 from wasteflow.operators import downlinks as dl
 from wasteflow.operators import geo
@@ -25,6 +25,7 @@ from wasteflow.operators import partners as pt
 from wasteflow.operators import payloads as pl
 from wasteflow.operators import state as st
 from wasteflow.operators import transport as tr
+from wasteflow.operators import versions as vs
 from wasteflow.operators.events import decode_events, redact
 from wasteflow.operators.rejects import union_ledgers
 from wasteflow.plans.common import latest_gw_time, message_rates, registry_from, reports_from, uplinks_from
@@ -50,60 +51,79 @@ def run_gateway(spark: SparkSession, root: str, out: str) -> None:
     _write(tr.gateway_acks(uplinks_from(spark, root)), f"{out}/acks")
 
 
-def run_processor(spark: SparkSession, root: str, out: str, now: dt.datetime | None = None,
-                  upsert: bool = False) -> None:
-    """Decode payloads and write their tables.
+def run_processor(spark: SparkSession, root: str, out: str, now: dt.datetime | None = None, upsert: bool = False,
+                  run: str | None = None, uplinks: DataFrame | None = None, reports: DataFrame | None = None) -> None:
+    """Decode the payloads of new messages and bring history and state up to date.
 
-    ``dispatch_records`` and ``dispatch`` (key-value records) hold passwords in clear, as partners need them;
-    ``events`` masks them.  ``history`` is added to by date: each date holds one partition for each ``run`` (the
-    latest time of its input), so a repeated run replaces its own rows and no others.  ``work_state`` and ``position_state`` start from
-    the ones an earlier run wrote under ``out``, else from ``device_work`` and from nothing.  Also written:
-    ``latest_position`` and ``processor_rejects``.
+    ``uplinks`` and ``reports`` are the messages of this run, by default the whole tables.  Runs may cut the messages
+    anywhere and come in any order: history and state are those of one run over all of them.  Messages that an earlier run had
+    add nothing.  ``run`` names the run; one that was lost is repeated under its name and carries on where it stopped.
+
+    Each run writes its own part of ``dispatch_records`` and ``dispatch`` (key-value records), which hold passwords in clear, as
+    partners need them, of ``events`` with parameters, which masks them, and of ``processor_rejects``.  ``history`` is added to by
+    date.  ``work_state`` starts from ``device_work`` and ``position_state`` from nothing; read them with ``current_state``.
     """
-    uplinks, reports = uplinks_from(spark, root), reports_from(spark, root)
-    latest = latest_gw_time(uplinks)
-    now = latest if now is None else now
+    run = run or uuid.uuid4().hex
+    uplinks = uplinks_from(spark, root) if uplinks is None else uplinks
+    reports = reports_from(spark, root) if reports is None else reports
+    now = latest_gw_time(uplinks) if now is None else now
     registry = registry_from(spark, root)
-    sup, rep, pos = pl.supported_commands(uplinks), pl.report_payloads(reports), pl.report_positions(reports)
-    routed = pl.route_payloads(pl.payload_rows(sup.out, rep.out), registry)
-    ev = decode_events(routed.out)
-    _write(pt.dispatch_records(ev.out, now), f"{out}/dispatch_records")
-    _write(sinks.dispatch_values(spark.read.parquet(f"{out}/dispatch_records")), f"{out}/dispatch")
-    _write(ev.out.withColumn("params", redact("params")).drop("payload_hex"), f"{out}/events")
-    _write(union_ledgers([sup.rejects, rep.rejects, pos.rejects, routed.rejects, ev.rejects]), f"{out}/processor_rejects")
-
-    events = spark.read.parquet(f"{out}/events")
-    run = int(latest.timestamp() * 1000) if latest else 0
-    sinks.write_partitions(st.work_history(events).withColumn("run", F.lit(run)), f"{out}/history", ["date", "run"])
-    _next_state(spark, f"{out}/work_state", run, table(spark, root, "device_work"),
-                lambda stored: st.update_work_state(stored, st.work_state(events, stored), now, upsert))
+    days = [r.date for r in uplinks.select(st.utc_day("gw_time").alias("date")).union(reports.select(st.utc_day("gw_time"))).distinct().collect()]
+    known = history(spark, out).filter(F.col("date").isin(days)).select("msg_id", "item_no")
+    pos = pl.report_positions(reports)
+
+    records, dispatch, kept, rejects = (f"{out}/{name}/run={run}" for name in ("dispatch_records", "dispatch", "events", "processor_rejects"))
+    if not (sinks.finished(spark, records) and sinks.finished(spark, rejects)):
+        sup, rep = pl.supported_commands(uplinks), pl.report_payloads(reports)
+        routed = pl.route_payloads(pl.payload_rows(sup.out, rep.out), registry)
+        ev = decode_events(routed.out)
+        if not sinks.finished(spark, records):  # before the history gets these events, as it tells which are new
+            _write(pt.dispatch_records(ev.out.join(known, ["msg_id", "item_no"], "left_anti"), now), records)
+        _write(union_ledgers([sup.rejects, rep.rejects, pos.rejects, routed.rejects, ev.rejects]), rejects)
+    published = spark.read.parquet(records)
+    _write(sinks.dispatch_values(published), dispatch)
+    params = redact("params")
+    _write(published.select("msg_id", "item_no", "terminal", "device_id", "owner", "trash_type", "protocol_type", "resp_cmd", "cmd", "gw_time", "fn", "rw",
+                            params.alias("params"), F.size("params").alias("n_params"), json_object(params).alias("params_json")), kept)
+
+    events = spark.read.parquet(kept)
+    append_history(st.work_history(events).join(known, ["msg_id", "item_no"], "left_anti"), out)
+    stored = sinks.read_snapshot(spark, f"{out}/work_state", schemas.WORK_STATE)
+    if stored is None:
+        stored = table(spark, root, "device_work").withColumn("latest", F.lit(None).cast(schemas.CHANGES))
+    sinks.write_snapshot(vs.merge_work_state(stored, vs.work_changes(events), now, upsert), f"{out}/work_state")
+    stored = sinks.read_snapshot(spark, f"{out}/position_state", schemas.VERSIONED_POSITION_STATE)
+    if stored is None:
+        stored = spark.createDataFrame([], schemas.VERSIONED_POSITION_STATE)
     located = geo.locate_positions(pos.out, table(spark, root, "geo_areas"))
-    _write(st.latest_position(located, registry), f"{out}/latest_position")
-    positions = spark.read.parquet(f"{out}/latest_position")
-    _next_state(spark, f"{out}/position_state", run, spark.createDataFrame([], schemas.POSITION_STATE),
-                lambda stored: st.update_position_state(_with_devices(stored, positions), positions, now))
+    sinks.write_snapshot(vs.merge_position_state(stored, vs.position_changes(located, registry), now), f"{out}/position_state")
 
 
-def _with_devices(stored: DataFrame, positions: DataFrame) -> DataFrame:
-    """The position table with an empty row for each device that it lacks."""
-    return stored.unionByName(positions.join(stored, "device_id", "left_anti").select("device_id"), allowMissingColumns=True)
+def history(spark: SparkSession, out: str) -> DataFrame:
+    """The work history that runs have written under ``out`` so far."""
+    if not sinks.exists(spark, f"{out}/history"):
+        return spark.createDataFrame([], schemas.WORK_HISTORY)
+    return spark.read.schema(schemas.WORK_HISTORY).parquet(f"{out}/history")
 
 
-def _next_state(spark: SparkSession, path: str, run: int, first: DataFrame, update: Callable[[DataFrame], DataFrame]) -> None:
-    """Write the state after run ``run`` from the state after the latest earlier one, else from ``first``."""
-    stored = first
-    if sinks.exists(spark, path):
-        states = spark.read.schema(StructType([*first.schema.fields, StructField("run", LongType())])).parquet(path)
-        before = states.filter(F.col("run") < run).agg(F.max("run")).first()[0]
-        if before is not None:
-            stored = states.filter(F.col("run") == before).drop("run")
-    sinks.write_partitions(update(stored).withColumn("run", F.lit(run)), path, ["run"])
+def append_history(rows: DataFrame, out: str) -> None:
+    """Add rows to the work history, in files of even size for each date."""
+    rows.hint("rebalance", "date").write.mode("append").partitionBy("date").parquet(f"{out}/history")
 
 
 def current_state(spark: SparkSession, out: str, name: str) -> DataFrame:
     """The latest ``work_state`` or ``position_state`` under ``out``."""
-    states = spark.read.parquet(f"{out}/{name}")
-    return states.filter(F.col("run") == states.agg(F.max("run")).first()[0]).drop("run")
+    schema = {"work_state": schemas.WORK_STATE, "position_state": schemas.VERSIONED_POSITION_STATE}[name]
+    return sinks.read_snapshot(spark, f"{out}/{name}", schema).drop("latest", "version")
+
+
+def device_overview(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """What the runs so far know of each registered device: its work state, number of history rows and last position."""
+    devices = registry_from(spark, root).select("device_id").distinct()
+    events = history(spark, out).groupBy("device_id").agg(F.count("*").alias("n_history"))
+    return (devices.join(current_state(spark, out, "work_state"), "device_id", "left").join(events, "device_id", "left")
+            .join(current_state(spark, out, "position_state").drop("modified_date"), "device_id", "left")
+            .select("device_id", "data_json", F.coalesce("n_history", F.lit(0).cast("long")).alias("n_history"), "longitude", "latitude", "area", "gps_time"))
 
 
 def run_service(spark: SparkSession, root: str, out: str, now: dt.datetime | None = None) -> None:

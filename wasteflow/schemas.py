@@ -132,6 +132,32 @@ POSITION_STATE = T.StructType([
     T.StructField("modified_date", T.TimestampType()),
 ])
 
+# Which event a value came from; later ones replace it.
+VERSION = T.StructType([
+    T.StructField("time", T.TimestampType()),
+    T.StructField("msg_id", T.LongType()),
+    T.StructField("item_no", T.IntegerType()),
+])
+
+# State that runs hand on, with the version of each parameter's latest value, or of the position.
+CHANGES = T.MapType(T.StringType(), T.StructType([T.StructField("value", T.StringType()), T.StructField("version", VERSION)]))
+WORK_STATE = T.StructType([*DEVICE_WORK.fields, T.StructField("latest", CHANGES)])
+VERSIONED_POSITION_STATE = T.StructType([*POSITION_STATE.fields, T.StructField("version", VERSION)])
+WORK_CHANGES = T.StructType([T.StructField("device_id", T.LongType()), T.StructField("changes", CHANGES)])
+POSITION_CHANGES = T.StructType([T.StructField("device_id", T.LongType()), T.StructField("place", T.StructType(POSITION_STATE.fields[1:-1])),
+                                 T.StructField("version", VERSION)])
+
+# One row for each event with parameters, by UTC date.
+WORK_HISTORY = T.StructType([
+    T.StructField("device_id", T.LongType()),
+    T.StructField("msg_id", T.LongType()),
+    T.StructField("item_no", T.IntegerType()),
+    T.StructField("time", T.LongType()),
+    T.StructField("type", T.IntegerType()),
+    T.StructField("data_json", T.StringType()),
+    T.StructField("date", T.DateType()),
+])
+
 OUTBOX = T.StructType([
     T.StructField("msg_id", T.LongType()),
     T.StructField("item_no", T.IntegerType()),

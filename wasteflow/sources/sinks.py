@@ -58,6 +58,33 @@ def exists(spark: SparkSession, path: str) -> bool:
     return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
 
 
+def finished(spark: SparkSession, path: str) -> bool:
+    """Whether a write to the folder ``path`` came to its end."""
+    return exists(spark, f"{path}/_SUCCESS")
+
+
+def last_snapshot(spark: SparkSession, path: str) -> int | None:
+    """The number of the latest finished snapshot under ``path``."""
+    places = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/snapshot=*/_SUCCESS")
+    found = places.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(places) or []
+    return max((int(f.getPath().getParent().getName().removeprefix("snapshot=")) for f in found), default=None)
+
+
+def read_snapshot(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """The latest finished snapshot of a table that is written whole each time."""
+    n = last_snapshot(spark, path)
+    return None if n is None else spark.read.schema(schema).parquet(f"{path}/snapshot={n}")
+
+
+def write_snapshot(rows: DataFrame, path: str, n: int | None = None) -> None:
+    """Write a table whole, by default as the next snapshot.  Earlier ones stay, as readers may still use them; expire them as you
+    do old files.  A snapshot that a lost run left unfinished is replaced."""
+    if n is None:
+        last = last_snapshot(rows.sparkSession, path)
+        n = 0 if last is None else last + 1
+    rows.write.mode("overwrite").parquet(f"{path}/snapshot={n}")
+
+
 def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Every row written to a batch sink of rows with this schema, and its ``batch_id``.
 
