@@ -89,6 +89,13 @@ def redact(params) -> Column:
     return F.transform_values(m, lambda k, v: F.when(k.isin(list(SECRET_PARAMS)), masked).otherwise(v))
 
 
+def decode_bins(routed: DataFrame) -> Staged:
+    """Events of the bins among routed payloads: ``EVENT_COLUMNS``."""
+    frames = bin_frames(routed)
+    events = _decode_all(frames.out, BIN_DECODERS, F.lit(None).cast("int"), "decode_events", [])
+    return Staged(events.out, union_ledgers([frames.rejects, events.rejects]))
+
+
 def decode_events(routed: DataFrame,
                   extra: dict[str, Callable[[DataFrame], DataFrame]] | None = None) -> Staged:
     """Decode routed payloads into one event table with a parameter map.
@@ -98,15 +105,14 @@ def decode_events(routed: DataFrame,
     (stages ``bin_frames``, ``bag_frames``) and decoder rejects
     (``decode_events``, reason ``short_content``).
     """
-    bins = bin_frames(routed)
+    bins = decode_bins(routed)
     bags = bag_frames(routed)
-    bin_ev = _decode_all(bins.out, BIN_DECODERS, F.lit(None).cast("int"), "decode_events", [])
     secret_decoders = [d for d in BAG_DECODERS if d.redacted]
     bag_ev = _decode_all(bags.out, BAG_DECODERS, None, "decode_events", secret_decoders)
-    events = bin_ev.out.unionByName(bag_ev.out)
+    events = bins.out.unionByName(bag_ev.out)
     for trash_type, fn in (extra or {}).items():
         events = events.unionByName(fn(routed.filter(F.col("trash_type") == trash_type)).select(*EVENT_COLUMNS))
     events = with_computed(events, events.columns,
                            {"n_params": F.size("params"), "params_json": json_object(redact("params"))})
-    ledger = union_ledgers([bins.rejects, bags.rejects, bin_ev.rejects, bag_ev.rejects])
+    ledger = union_ledgers([bins.rejects, bags.rejects, bag_ev.rejects])
     return Staged(events, ledger)

@@ -201,7 +201,21 @@ def bin_replies(requests: DataFrame, answers: DataFrame) -> Staged:
     ``missing_answer``, ``unusable_answer``, ``no_reply``.
     """
     a = parse_answers(answers).select("msg_id", "action", "v", "status", F.lit(True).alias("_answered"))
-    j = requests.join(a, ["msg_id", "action"], "left")
+    tagged = _with_replies(requests.join(a, ["msg_id", "action"], "left"))
+    return Staged(_replied(tagged), ledger_rows(tagged, "bin_replies", F.col("msg_id"), F.col("item_no")))
+
+
+def bin_replies_as_answered(requests: DataFrame, answers: DataFrame) -> DataFrame:
+    """The rows of ``bin_replies`` over streams: each as soon as both its request and the first answer to it have come.
+
+    Requests must be unique.  Nothing is ever too late, so the join keeps its requests and answers.
+    """
+    a = answer_outcomes(answers.dropDuplicates(["msg_id", "action"])).select("msg_id", "action", "v", "status", F.lit(True).alias("_answered"))
+    return _replied(_with_replies(requests.join(a, ["msg_id", "action"])))
+
+
+def _with_replies(j: DataFrame) -> DataFrame:
+    """Requests with their answers, with the content of the reply or the reason why there is none."""
     ok = F.col("status") == "success"
     v = F.col("v")
     name = answer_field(v, "$.name", "string")
@@ -219,17 +233,18 @@ def bin_replies(requests: DataFrame, answers: DataFrame) -> Staged:
     content = (F.when(F.col("action") == "userinfo", userinfo)
                .when(F.col("action") == "throwin", throwin)
                .otherwise(F.lit("01")))
-    tagged = j.withColumn("content_hex", content).withColumn(
+    return j.withColumn("content_hex", content).withColumn(
         "reason",
         F.when(F.col("_answered").isNull(), F.lit("missing_answer"))
         .when(F.col("status") == "unusable", F.lit("unusable_answer"))
         .when(F.col("content_hex").isNull(), F.lit("no_reply")))
-    rejects = ledger_rows(tagged, "bin_replies", F.col("msg_id"), F.col("item_no"))
-    out = tagged.filter(F.col("reason").isNull()).select(
-        "msg_id", "item_no", ok.alias("success"),
+
+
+def _replied(tagged: DataFrame) -> DataFrame:
+    return tagged.filter(F.col("reason").isNull()).select(
+        "msg_id", "item_no", (F.col("status") == "success").alias("success"),
         bin_reply_frame(B.hex_slice("payload_hex", 3, 3), F.col("fn"), F.col("content_hex")).alias("reply_hex"),
         "terminal", "fn", "gw_time", "protocol_type", "resp_cmd")
-    return Staged(out, rejects)
 
 
 def answer_rates(requests: DataFrame, answers: DataFrame) -> DataFrame:
