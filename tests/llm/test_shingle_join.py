@@ -47,6 +47,22 @@ def test_equals_comparison_of_all_pairs(table, monkeypatch, frequent):
     assert sorted(tuple(r) for r in got.collect()) == expected(docs)
 
 
+def test_large_groups_on_the_edge_of_being_alike(table, monkeypatch):
+    monkeypatch.setattr(shingle_join, "FREQUENT_PARTS", 2)
+    rng = random.Random(11)
+    word = lambda n=10**6: f"w{rng.randrange(n)}"
+    base, line, docs = [word() for _ in range(150)], [word() for _ in range(60)], []
+    for i in range(500):  # copies with few and with many changes, to words that others may change to as well
+        words = base[:rng.choice([150, 150, 140, 115])]
+        for _ in range(rng.randint(0, 9)):
+            words[rng.randrange(len(words)) // 5 * 5 % len(words)] = word(3)
+        docs.append((i, " ".join(words)))
+    for i in range(1000):  # unlike documents with a long line in common
+        docs.append((1000 + i, " ".join([*(word(40) for _ in range(rng.choice([3, 12, 18, 40]))), *line])))
+    got = link_alike(table(docs, "doc_id long, text string"))
+    assert sorted(tuple(r) for r in got.collect()) == expected(docs)
+
+
 def test_signatures_survive_any_loss():
     rng = np.random.default_rng(0)
     for _ in range(200):

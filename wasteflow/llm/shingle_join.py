@@ -6,10 +6,13 @@ signature near the start of their orders: a rare shingle, or two frequent ones,
 for which the prefix is longer.  Most documents have too many shingles of
 their own to be like any other and send no signature at all.
 
-Documents under one signature are first compared with the one that has
-the fewest shingles of its own, which joins large groups of near copies by a comparison or two for each document.
-Only pairs that this leaves unconnected, and that can still share enough, are compared after that.  Documents with
-equal sets are one node from the start.
+Documents under one signature are compared with one of them, the centre, which
+joins large groups of near copies by a comparison or two for each document.  Two
+documents that are alike but not yet connected must then share a shingle that the
+centre lacks (or be small enough to be alike within it).  So the documents around
+each centre are grouped again by the rarest shingles that the centre lacks, as many as the
+missing overlap requires.  Few pairs are left after that, and these are compared.
+Documents with equal sets are one node from the start.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wasteflow.functions.workers import ensure_importable
@@ -28,10 +31,10 @@ from wasteflow.llm.hashing import Words, ascending, mixed, text_bytes, word_runs
 from wasteflow.llm.tables import saved
 
 FREQUENT_PARTS = 16  # a shingle in this many parts, or this many times twice in one, is frequent
-STAR_ROUNDS = 2
+CENTRE_ROUNDS = 2
 _DOC_BITS = np.uint64(20)
 _OUT = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("node", pa.int64()),
-                  ("signatures", pa.list_(pa.int64())), ("spare", pa.list_(pa.int32())), ("shingles", pa.list_(pa.int32()))])
+                  ("signatures", pa.list_(pa.int64())), ("shingles", pa.list_(pa.int64()))])
 
 
 def shingle_sets(words: Words, n_docs: int, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -94,7 +97,7 @@ def link_alike(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
 
     Two documents are linked when their sets of ``width``-word shingles, A-Z in lower case, share at least ``percent``
     (75 or more) of their union.  Fewer words are one shingle; a null or blank text has none and is linked with nothing.
-    Sets are compared by hashes of 32 bits or more.  Rows with equal ids are documents of their own; a component without any id has the
+    Sets are compared by hashes of 44 bits.  Rows with equal ids are documents of their own; a component without any id has the
     component_id null.  Other columns are dropped.
     """
     if not 75 <= percent <= 100:
@@ -130,20 +133,16 @@ def link_alike(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
         n = np.diff(ends)
         needed = n - -(-n * percent // 100) + 1
         own = np.diff(np.concatenate([[0], np.cumsum(~known)])[ends])
-        marks, spare, sets = ([None] * len(n) for _ in range(3))
+        marks, sets = ([None] * len(n) for _ in range(2))
         for i in np.flatnonzero(here & (n > 0) & (own < needed)).tolist():
             keys = key[ends[i]:ends[i + 1]]
             seen, often = known[ends[i]:ends[i + 1]], common[ends[i]:ends[i + 1]]
-            rare = keys[seen & ~often]
-            marks[i] = signatures(rare, keys[seen & often], int(n[i]), int(needed[i] - own[i])).view(np.int64)
-            # What two documents can share at most when this is the first rare shingle that they share.
-            spare[i] = np.full(len(marks[i]), n[i] - own[i], np.int32)
-            spare[i][:len(rare)] -= np.arange(min(len(rare), len(marks[i])), dtype=np.int32)
-            sets[i] = (keys >> np.uint64(32)).astype(np.uint32).view(np.int32)
+            marks[i] = signatures(keys[seen & ~often], keys[seen & often], int(n[i]), int(needed[i] - own[i])).view(np.int64)
+            sets[i] = keys[seen].view(np.int64)
         ids = table["doc_id"]
         return pa.Table.from_arrays([ids.combine_chunks() if isinstance(ids, pa.ChunkedArray) else ids, pa.array(n, pa.int64()),
                                      pa.array(node.view(np.int64)), pa.array(marks, pa.list_(pa.int64())),
-                                     pa.array(spare, pa.list_(pa.int32())), pa.array(sets, pa.list_(pa.int32()))], schema=_OUT)
+                                     pa.array(sets, pa.list_(pa.int64()))], schema=_OUT)
 
     def counted(_: np.ndarray, sizes: np.ndarray, often: np.ndarray | None) -> np.ndarray:
         first = np.zeros(sizes.sum(), bool)
@@ -153,56 +152,91 @@ def link_alike(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
     texts = parts.texts.groupBy("part")
     answers = ex.answered(texts.applyInArrow(ask, ex.KEYS), counted)
     described = saved(texts.cogroup(answers.groupBy("part")).applyInArrow(
-        describe, "doc_id long, n_shingles long, node long, signatures array<long>, spare array<int>, shingles array<int>"))
+        describe, "doc_id long, n_shingles long, node long, signatures array<long>, shingles array<long>"))
     links = _links(described.filter("signatures is not null"), percent)
 
     of_node = components(links)
     members = (described.select("doc_id", "n_shingles", "node").join(of_node, "node", "left")
                .withColumn("component", F.coalesce("component", "node")))
-    least = members.filter("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    # Written, so that the join can split a component that holds a third of all rows.
+    least = saved(members.filter("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id")))
     return members.join(least, "component", "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
 def _links(nodes: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) that connect all nodes which links connect at all."""
+    """Links (a, b) that connect all nodes which links connect at all.
+
+    ``shingles`` are those that other documents have too; only they can be shared.
+    """
     sets = nodes.select("node", F.col("n_shingles").alias("n"), "shingles")
-    marks = saved(nodes.select("node", F.col("n_shingles").alias("n"), (F.col("n_shingles") - F.array_max("spare")).alias("own"),
-                               F.inline(F.arrays_zip(F.col("signatures").alias("mark"), "spare")))
-                  .groupBy("node", "n", "own", "mark").agg(F.max("spare").alias("spare")))
-
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        a = sets.select(F.col("node").alias("a"), F.col("n").alias("na"), F.col("shingles").alias("sa"))
-        b = sets.select(F.col("node").alias("b"), F.col("n").alias("nb"), F.col("shingles").alias("sb"))
-        shared = F.size(F.array_intersect("sa", "sb"))
-        return saved(pairs.join(a, "a").join(b, "b").withColumn("shared", shared)
-                     .filter(100 * F.col("shared") >= percent * (F.col("na") + F.col("nb") - F.col("shared"))).select("a", "b"))
-
-    def torn(links: DataFrame | None) -> DataFrame:
-        """Marks whose documents are not all connected yet, with the component of each document."""
-        if links is None:
-            placed = marks.withColumn("component", F.col("node"))
-        else:
-            placed = marks.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
-        split = placed.groupBy("mark").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-        return placed.join(split.select("mark"), "mark")
-
-    def possible(spare_a: str, spare_b: str, n_a: str, n_b: str) -> Column:
-        return F.least(spare_a, spare_b) * (100 + percent) >= percent * (F.col(n_a) + F.col(n_b))
-
-    # The document with the fewest shingles of its own is like most others, so it stands for its mark.
+    marks = saved(nodes.select("node", F.explode("signatures").alias("mark")).distinct())
     links = None
-    for _ in range(STAR_ROUNDS):
-        open_ = torn(links)
-        first = open_.groupBy("mark").agg(F.min(F.struct("own", "n", "node", "component", "spare")).alias("first"))
-        pairs = (open_.join(first, "mark").filter(F.col("component") != F.col("first.component"))
-                 .filter(possible("spare", "first.spare", "n", "first.n"))
-                 .groupBy("node", F.col("first.node").alias("b"), F.col("first.n").alias("nb")).agg(F.count("*").alias("times"))
-                 .groupBy(F.col("node").alias("a")).agg(F.max_by("b", F.struct("times", -F.col("nb"), "b")).alias("b")))
-        links = confirmed(pairs) if links is None else saved(links.unionByName(confirmed(pairs)))
-
-    rest = torn(links)
-    a, b = (rest.select("mark", F.col("node").alias(x), F.col("n").alias(f"n{x}"), F.col("component").alias(f"c{x}"), F.col("spare").alias(f"s{x}"))
-            for x in "ab")
-    pairs = a.join(b, (a["mark"] == b["mark"]) & (F.col("a") < F.col("b")) & (F.col("ca") != F.col("cb")) & possible("sa", "sb", "na", "nb"))
-    return links.unionByName(confirmed(pairs.select("a", "b").distinct()))
+    for _ in range(CENTRE_ROUNDS):
+        around = _around_centres(_torn(marks, links), sets, percent)
+        found = around.filter("linked").select(F.col("node").alias("a"), F.col("centre").alias("b"))
+        links = saved(found if links is None else links.unionByName(found))
+        marks = saved(_further_marks(around, percent))
+
+    left = _torn(marks, links).join(sets.select("node", "n", F.size("shingles").alias("known")), "node")
+    a, b = (left.select("mark", *(F.col(c).alias(f"{c}_{x}") for c in ("node", "component", "n", "known"))) for x in "ab")
+    alike = F.least("known_a", "known_b") >= _overlap("n_a", "n_b", percent)
+    pairs = a.join(b, "mark").filter((F.col("node_a") < F.col("node_b")) & (F.col("component_a") != F.col("component_b")) & alike)
+    pairs = saved(pairs.select(F.col("node_a").alias("node"), F.col("node_b").alias("centre")).distinct())
+    return links.unionByName(_compared(pairs, sets, percent).filter("linked").select(F.col("node").alias("a"), F.col("centre").alias("b")))
+
+
+def _overlap(n_a: str, n_b: str, percent: int) -> Column:
+    """How many shingles alike documents of these sizes share at least."""
+    return F.expr(f"({percent} * ({n_a} + {n_b}) + {99 + percent}) div {100 + percent}")
+
+
+def _torn(marks: DataFrame, links: DataFrame | None) -> DataFrame:
+    """Marks whose nodes are not all connected yet, with the component of each node."""
+    if links is None:
+        placed = marks.withColumn("component", F.col("node"))
+    else:
+        placed = saved(marks.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node")))
+    split = saved(placed.groupBy("mark").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("mark"))
+    return placed.join(split, "mark")
+
+
+def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Each node with its centre: the sizes of both, how much they share, what the centre lacks, and whether they are linked."""
+    centres = sets.select(F.col("node").alias("centre"), F.col("n").alias("n_centre"), F.col("shingles").alias("of_centre"))
+    both = pairs.join(sets, "node").join(centres, "centre").withColumn("lacking", F.array_except("shingles", "of_centre"))
+    shared = F.size("shingles") - F.size("lacking")
+    return (both.select("node", "centre", "n", "n_centre", shared.alias("shared"), "lacking")
+            .withColumn("linked", F.col("shared") >= _overlap("n", "n_centre", percent)))
+
+
+def _around_centres(torn: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The nodes of each mark compared with its centre, the node with the fewest shingles of its own, which is like most others."""
+    torn = saved(torn.join(sets.select("node", "n", (F.col("n") - F.size("shingles")).alias("own")), "node"))
+    centres = saved(torn.groupBy("mark").agg(F.min(F.struct("own", "n", "node"))["node"].alias("centre")))
+    return saved(_compared(saved(torn.join(centres, "mark").filter("node != centre").select("node", "centre").distinct()), sets, percent))
+
+
+def _further_marks(around: DataFrame, percent: int) -> DataFrame:
+    """Marks of which any two nodes around a centre share one if they are alike and not both linked to it.
+
+    Let two nodes share x and y shingles with the centre, and need t in common.  Either both x and y reach t, which bounds the size of
+    each other's partner (``most``), or they share t - min(x, y) shingles that the centre lacks.  Then they also share one of the
+    first ones in any common order, if each leaves out as many as it needs, less one, at the end.
+    """
+    around = around.withColumn("most", F.expr(f"{100 + percent} * shared div {percent} - n"))
+    open_ = ~F.col("linked")
+    bounds = saved(around.groupBy("centre").agg(F.min("n").alias("least"), F.min(F.when(open_, F.col("n"))).alias("least_open"),
+                                                F.max(F.when(open_, F.col("most"))).alias("most_open")).filter("least_open is not null"))
+    # A linked node needs partners that are not; the smallest partner that any node can have bounds what it must share.
+    nodes = around.join(bounds, "centre").withColumn(
+        "partner", F.greatest(F.expr(f"({percent} * n + 99) div 100"), F.when(F.col("linked"), F.col("least_open")).otherwise(F.col("least"))))
+    inside = nodes.filter((F.col("most") >= F.col("partner")) & (open_ | (F.col("n") <= F.col("most_open"))))
+    needed = F.greatest(_overlap("n", "partner", percent) - F.col("shared"), F.lit(1))
+    nodes = nodes.withColumn("first", F.size("lacking") - needed + 1).filter("first > 0")
+    lacking = saved(nodes.select("centre", "node", "first", F.explode("lacking").alias("shingle")))
+    counts = saved(lacking.groupBy("centre", "shingle").agg(F.count("*").alias("times")))
+    rarest = Window.partitionBy("centre", "node").orderBy("times", "shingle")
+    outside = lacking.join(counts, ["centre", "shingle"]).withColumn("place", F.row_number().over(rarest)).filter("place <= first and times > 1")
+    return (inside.select("node", F.xxhash64("centre").alias("mark"))
+            .unionByName(outside.select("node", F.xxhash64("centre", "shingle").alias("mark"))).distinct())
