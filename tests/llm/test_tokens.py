@@ -1,4 +1,5 @@
 import os
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -53,6 +54,23 @@ def test_packed_pieces_give_every_document_back(spark, table, data_dir):
     assert padding <= 0.01 * sum(r.length for r in rows)
 
 
+def test_white_space_without_end(table):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    text = "a" + " " * 1_000_000 + "b\n"
+    rows = pack_examples(table([(1, text)], "doc_id long, text string"), path, 1).orderBy("start").collect()
+    ids = np.concatenate([np.frombuffer(r.ids, "<u4") for r in rows]).tolist()
+    assert ids == [*Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids, 1]
+
+
+def test_many_short_texts_pack_in_little_time():
+    docs = [Piece(i, n, 0, 0, np.arange(n)) for i, n in enumerate([2, 2, 2, 3, 5] * 60_000)]
+    began = time.process_time()
+    sequences = pack(docs, Limits())
+    assert time.process_time() - began < 30
+    assert sum(map(len, sequences)) <= len(docs) + len(sequences)
+    assert min(len(held) == 256 or sum(len(p.ids) for p in held) == 2048 for held in sequences[:-1])
+
+
 def test_all_limits_hold_at_once():
     rng = np.random.default_rng(1)
     limits = Limits(tokens=100, segments=4, loss_tokens=40)

@@ -46,6 +46,15 @@ def test_search_finds_the_nearest(table, monkeypatch, shard):
     assert hits >= 0.97 * 5 * 30
 
 
+def test_ties_go_to_the_smallest_ids(table):
+    way = np.random.default_rng(2).standard_normal(16)
+    rows = [(i, (way * i).tolist(), 1, "x") for i in range(1, 41)] + [(100, way.tolist(), 1, "x")]
+    rows += [(200 + i, v.tolist(), 1, "x") for i, v in enumerate(sample(400, 3))]
+    frame = table(rows, SCHEMA)
+    got = nearest(frame, frame.filter("vec_id = 100")).collect()
+    assert sorted((r["rank"], r.vec_id) for r in got) == [(i, i) for i in range(1, 6)]
+
+
 @pytest.mark.parametrize("block", [20, 2000])
 def test_links_equal_comparison_of_all_pairs(table, monkeypatch, block):
     monkeypatch.setattr(embedding_dedup, "BLOCK_ROWS", block)

@@ -27,6 +27,7 @@ DEGREE = 32
 BUILD_BEAM = 48
 SEARCH_BEAM = 256
 RELAX = 1.2
+TIE_DIGITS = 12
 BATCH = 1_024
 PRUNE_CELLS = 4_000_000  # distances held at once
 
@@ -119,7 +120,7 @@ def build_graph(points: np.ndarray, seed: int = 1) -> tuple[np.ndarray, np.ndarr
 def nearest(embeddings: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` nearest rows of ``embeddings`` for each row of ``queries``: query_id, rank from 1, vec_id, score.
 
-    Both have vec_id and embedding.  Nearness is the cosine in double precision; ties go to the smaller vec_id, and a
+    Both have vec_id and embedding.  Nearness is the cosine in double precision; ties, up to rounding errors, go to the smaller vec_id, and a
     query's own vec_id is no candidate.  Vectors that are null, empty or zero or hold null or non-finite components take no part, and only
     vectors of equal length are compared.  Repeated queries are searched once.  Other columns are dropped.
     """
@@ -135,7 +136,7 @@ def nearest(embeddings: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     def index(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("vec_id")
         vectors = matrix(group["embedding"])
-        graph, starts = build_graph(np.ascontiguousarray(unit(_distinct(vectors)[0]), np.float32))
+        graph, starts = build_graph(np.ascontiguousarray(_directions(vectors)[0], np.float32))
         return pd.DataFrame({"dims": [vectors.shape[1]], "shard": [group["shard"].iloc[0]], "ids": [group["vec_id"].to_numpy(np.int64).tobytes()],
                              "vectors": [vectors.tobytes()], "graph": [graph.astype(np.int32).tobytes()], "starts": [starts.astype(np.int32).tobytes()]})
 
@@ -145,8 +146,7 @@ def nearest(embeddings: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
             return pd.DataFrame({c: [] for c in columns})
         own = indexes.iloc[0]
         ids = np.frombuffer(own["ids"], np.int64)
-        points, members = _distinct(np.frombuffer(own["vectors"]).reshape(len(ids), -1))
-        points = unit(points)
+        points, members = _directions(np.frombuffer(own["vectors"]).reshape(len(ids), -1))
         short = np.ascontiguousarray(points, np.float32)
         graph = np.frombuffer(own["graph"], np.int32).reshape(len(points), -1)
         wanted, asks, out = unit(matrix(block["embedding"])), block["vec_id"].to_numpy(), []
@@ -156,10 +156,11 @@ def nearest(embeddings: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
             part = wanted[low:low + BATCH]
             found = beam_search(short, graph, np.frombuffer(own["starts"], np.int32), part.astype(np.float32), SEARCH_BEAM)
             score = np.where(found < 0, -np.inf, np.einsum("qcd,qd->qc", points[found], part))
-            best = np.argsort(-score, axis=1, kind="stable")[:, :k + 1]
-            for q, vector, s in zip(asks[low:low + BATCH].tolist(), np.take_along_axis(found, best, 1), np.take_along_axis(score, best, 1)):
-                for v, value in zip(vector.tolist(), s.tolist()):
-                    if v >= 0:  # of equal vectors, those with the smallest ids are enough
+            last = -np.partition(-score, k, axis=1)[:, k] if score.shape[1] > k else np.full(len(score), -np.inf)
+            for q, vector, s, least in zip(asks[low:low + BATCH].tolist(), found, score, last):
+                ties = np.round(s, TIE_DIGITS) >= np.round(least, TIE_DIGITS)
+                for v, value in zip(vector[ties].tolist(), s[ties].tolist()):
+                    if v >= 0:  # of vectors that point the same way, those with the smallest ids are enough
                         out += [(q, i, value) for i in ids[order[first[v]:min(first[v + 1], first[v] + k + 1)]].tolist() if i != q]
         return pd.DataFrame(out, columns=columns)
 
@@ -171,13 +172,14 @@ def nearest(embeddings: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
              .withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shards") - 1))))
     keys = ["dims", "shard", "block"]
     found = spread.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInPandas(search, "query_id long, vec_id long, score double")
-    by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    by_score = Window.partitionBy("query_id").orderBy(F.desc(F.round("score", TIE_DIGITS)), "vec_id")
     return (found.withColumn("rank", F.row_number().over(by_score)).filter(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
 
 
-def _distinct(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The different vectors, and which of them each row is.  Copies would fill a graph's edges and cut it in two."""
-    rows = np.ascontiguousarray(vectors + 0.0).view(np.dtype((np.void, vectors.shape[1] * 8))).ravel()
+def _directions(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different directions, as unit vectors, and which of them each row has.  Copies would fill a graph's edges and cut it in two."""
+    units = unit(vectors)
+    rows = np.ascontiguousarray(np.round(units, TIE_DIGITS) + 0.0).view(np.dtype((np.void, vectors.shape[1] * 8))).ravel()
     _, first, which = np.unique(rows, return_index=True, return_inverse=True)
-    return vectors[first], which.ravel()
+    return units[first], which.ravel()

@@ -24,11 +24,13 @@ from pyspark.sql import functions as F
 from wasteflow.functions.workers import ensure_importable
 
 BLOCK_TOKENS = 3_000_000
+BLOCK_PIECES = 100_000
 
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _PACKED = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()),
                      ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())])
 _encoders: dict = {}
+_libraries: dict = {}
 
 
 def byte_level_encoder(path: str):
@@ -49,6 +51,20 @@ def byte_level_encoder(path: str):
     return _encoders[path]
 
 
+def encoded(tokenizer: str, text: str) -> np.ndarray:
+    """The ids of a text, special strings in it counting as such."""
+    try:
+        return byte_level_encoder(tokenizer).encode_to_numpy(text, allowed_special="all")
+    except ValueError:  # white space that goes on for a million characters is too much for its expression
+        if tokenizer not in _libraries:
+            from tokenizers import Tokenizer
+
+            _libraries[tokenizer] = Tokenizer.from_file(tokenizer)
+            _libraries[tokenizer].no_truncation()
+            _libraries[tokenizer].no_padding()
+        return np.array(_libraries[tokenizer].encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 class Limits(NamedTuple):
     """What one sequence can hold."""
 
@@ -75,7 +91,7 @@ class Piece(NamedTuple):
 def pack(pieces: list[Piece], limits: Limits) -> list[list[Piece]]:
     """Sequences that hold every token of ``pieces`` once; all but the last are as full as the limits let them be."""
     sequences = []
-    rest: list[Piece | None] = []
+    rest = []
     for piece in pieces:
         while len(piece.ids) >= limits.tokens or _loss(piece) > limits.loss_tokens:
             head, piece = piece.cut(limits.tokens, limits.loss_tokens)
@@ -85,30 +101,56 @@ def pack(pieces: list[Piece], limits: Limits) -> list[list[Piece]]:
                 sequences.append([head])
         if len(piece.ids):
             rest.append(piece)
-    size = np.array([len(p.ids) for p in rest], float)
-    loss = np.array([_loss(p) for p in rest], float)
-    weight = 1 / np.array(limits, float)
-    waiting = np.arange(len(rest))
-    while len(waiting):
-        room, held = np.array(limits, float), []
-        while len(waiting) and room.min() > 0:
-            fits = (size[waiting] <= room[0]) & (loss[waiting] <= room[2])
-            value = size[waiting] * (room[0] * weight[0] ** 2) + loss[waiting] * (room[2] * weight[2] ** 2)
-            if fits.any():
-                at = int(np.argmax(np.where(fits, value, -1)))
-                piece = rest[waiting[at]]
-                waiting = np.delete(waiting, at)
-            else:
-                at = int(np.argmax(value))
-                i = waiting[at]
-                piece, rest[i] = rest[i].cut(int(room[0]), int(room[2]))
-                size[i], loss[i] = len(rest[i].ids), _loss(rest[i])
+    waiting = _Waiting(limits)
+    for piece in rest:
+        waiting.add(piece)
+    while waiting.n:
+        room, held = limits, []
+        while waiting.n and min(room) > 0:
+            piece = waiting.take(room)
+            if len(piece.ids) > room.tokens or _loss(piece) > room.loss_tokens:
+                piece, tail = piece.cut(room.tokens, room.loss_tokens)
+                waiting.add(tail)
             held.append(piece)
-            room -= (len(piece.ids), 1, _loss(piece))
+            room = Limits(room.tokens - len(piece.ids), room.segments - 1, room.loss_tokens - _loss(piece))
         sequences.append(held)
     return sequences
 
 
+class _Waiting:
+    """Pieces in piles of equal size and equally many loss-bearing tokens, so that equal ones are weighed once."""
+
+    def __init__(self, limits: Limits):
+        self.n = 0
+        self._weights = limits.tokens ** -2, limits.loss_tokens ** -2
+        self._places: dict[tuple[int, int], int] = {}
+        self._piles: list[list[Piece]] = []
+        self._needs, self._live = np.zeros((2, 256)), np.zeros(256, bool)
+
+    def add(self, piece: Piece) -> None:
+        key = len(piece.ids), _loss(piece)
+        at = self._places.setdefault(key, len(self._piles))
+        if at == len(self._piles):
+            self._piles.append([])
+            if at == len(self._live):
+                self._needs, self._live = np.tile(self._needs, 2), np.append(self._live, np.zeros(at, bool))
+            self._needs[:, at] = key
+        self._piles[at].append(piece)
+        self._live[at] = True
+        self.n += 1
+
+    def take(self, room: Limits) -> Piece:
+        """The piece whose needs point most the way of the room left, one that fits if there is any."""
+        size, loss = self._needs
+        value = size * (room.tokens * self._weights[0]) + loss * (room.loss_tokens * self._weights[1])
+        fits = self._live & (size <= room.tokens) & (loss <= room.loss_tokens)
+        at = int(np.argmax(np.where(fits if fits.any() else self._live, value, -1)))
+        piece = self._piles[at].pop()
+        self._live[at] = bool(self._piles[at])
+        self.n -= 1
+        return piece
+
+
 def _loss(piece: Piece) -> int:
     return len(piece.ids) - min(max(0, piece.loss_from - piece.start), len(piece.ids))
 
@@ -149,18 +191,16 @@ def pack_examples(docs: DataFrame, tokenizer: str, end_id: int, limits: Limits =
         return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _PACKED)], schema=_PACKED)
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = byte_level_encoder(tokenizer)
         number = TaskContext.get().partitionId() << 33
         held: list[Piece] = []
         n_held = 0
         for batch in batches:
             for doc_id, text, before in zip(batch["doc_id"], batch["text"], batch["prompt"]):
-                own = encoder.encode_to_numpy(text.as_py() or "", allowed_special="all")
-                head = encoder.encode_to_numpy(before.as_py() or "", allowed_special="all")
+                own, head = encoded(tokenizer, text.as_py() or ""), encoded(tokenizer, before.as_py() or "")
                 ids = np.concatenate([head, own, [end_id]]).astype("<u4")
                 held.append(Piece(doc_id.as_py(), len(ids), len(head), 0, ids))
                 n_held += len(ids)
-                if n_held >= BLOCK_TOKENS:
+                if n_held >= BLOCK_TOKENS or len(held) >= BLOCK_PIECES:
                     *full, held = pack(held, limits)
                     yield rows(full, number)
                     number += len(full)
