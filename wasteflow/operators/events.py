@@ -7,13 +7,14 @@ event a parameter map (name -> JSON text).  Events without parameters
 that run out of content reject the event.
 
 New device kinds plug in through ``extra``: a mapping of trash type to a
-``DataFrame -> DataFrame`` function returning rows with the columns of
-``EVENT_COLUMNS``.
+function from the routed payloads of that type to its events, with the columns of
+``EVENT_COLUMNS``, and its rejects.  ``operators/stations.py`` is an example.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -96,8 +97,15 @@ def decode_bins(routed: DataFrame) -> Staged:
     return Staged(events.out, union_ledgers([frames.rejects, events.rejects]))
 
 
+def decode_bags(routed: DataFrame) -> Staged:
+    """Events of the dispensers among routed payloads: ``EVENT_COLUMNS``."""
+    frames = bag_frames(routed)
+    events = _decode_all(frames.out, BAG_DECODERS, None, "decode_events", [d for d in BAG_DECODERS if d.redacted])
+    return Staged(events.out, union_ledgers([frames.rejects, events.rejects]))
+
+
 def decode_events(routed: DataFrame,
-                  extra: dict[str, Callable[[DataFrame], DataFrame]] | None = None) -> Staged:
+                  extra: dict[str, Callable[[DataFrame], Staged]] | None = None) -> Staged:
     """Decode routed payloads into one event table with a parameter map.
 
     Output columns: ``EVENT_COLUMNS`` plus ``n_params`` and ``params_json``
@@ -105,14 +113,9 @@ def decode_events(routed: DataFrame,
     (stages ``bin_frames``, ``bag_frames``) and decoder rejects
     (``decode_events``, reason ``short_content``).
     """
-    bins = decode_bins(routed)
-    bags = bag_frames(routed)
-    secret_decoders = [d for d in BAG_DECODERS if d.redacted]
-    bag_ev = _decode_all(bags.out, BAG_DECODERS, None, "decode_events", secret_decoders)
-    events = bins.out.unionByName(bag_ev.out)
-    for trash_type, fn in (extra or {}).items():
-        events = events.unionByName(fn(routed.filter(F.col("trash_type") == trash_type)).select(*EVENT_COLUMNS))
+    stages = [decode_bins(routed), decode_bags(routed)]
+    stages += [decode(routed.filter(F.col("trash_type") == trash_type)) for trash_type, decode in (extra or {}).items()]
+    events = reduce(DataFrame.unionByName, (stage.out.select(*EVENT_COLUMNS) for stage in stages))
     events = with_computed(events, events.columns,
                            {"n_params": F.size("params"), "params_json": json_object(redact("params"))})
-    ledger = union_ledgers([bins.rejects, bags.rejects, bag_ev.rejects])
-    return Staged(events, ledger)
+    return Staged(events, union_ledgers([stage.rejects for stage in stages]))

@@ -124,7 +124,7 @@ def jt808_messages(frames: DataFrame) -> Staged:
     """Unescape and validate JT/T 808 frames and read their header.
 
     ``out`` has one row per frame: ``conn_id, frame_no, valid, reason, cmd,
-    terminal, serial, body_hex, gw_time`` (header fields null for invalid
+    terminal, serial, body_hex, gw_time, n_bytes`` (header fields null for invalid
     frames).  Reasons: ``oversize``, ``short`` (under 12 bytes or under
     ``13 + len``), ``checksum`` (XOR of the bytes before the checksum byte
     differs from it).  ``rejects`` holds the invalid frames.
@@ -134,7 +134,7 @@ def jt808_messages(frames: DataFrame) -> Staged:
     ok = F.col("reason").isNull()
     header = jt808_header(F.col("h"))
     out = tagged.select("conn_id", "frame_no", ok.alias("valid"), "reason",
-                        *[F.when(ok, c).alias(n) for n, c in header.items()], "gw_time")
+                        *[F.when(ok, c).alias(n) for n, c in header.items()], "gw_time", "n_bytes")
     rejects = ledger_rows(tagged, "jt808_messages", F.col("conn_id"), F.col("frame_no"), F.col("raw_hex"))
     return Staged(out, rejects)
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wasteflow.operators import connections
 from wasteflow.operators import transport as tr
 from wasteflow.operators.rejects import Staged, union_ledgers
 from wasteflow.plans.common import uplinks_from
@@ -56,7 +57,7 @@ def jt808_frames(spark: SparkSession, root: str) -> DataFrame:
 
 def jt808_messages(spark: SparkSession, root: str) -> DataFrame:
     """Every JT/T 808 frame validated, with its header or a reject reason."""
-    return tr.jt808_messages(tr.jt808_frames(_chunks(spark, root))).out.drop("gw_time")
+    return tr.jt808_messages(tr.jt808_frames(_chunks(spark, root))).out.drop("gw_time", "n_bytes")
 
 
 def jt808_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -101,3 +102,8 @@ def gb32960_acks(spark: SparkSession, root: str, short_echo: bool = False) -> Da
 def gateway_acks(spark: SparkSession, root: str, auth_code: str = tr.DEFAULT_AUTH_CODE) -> DataFrame:
     """Whole acknowledgement frames for both transports."""
     return tr.gateway_acks(uplinks_from(spark, root), auth_code)
+
+
+def connection_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Connections, frames and rejected frames and bytes of each terminal and day."""
+    return connections.connection_stats(_chunks(spark, root))

@@ -17,6 +17,7 @@ from wasteflow.operators import bags as bag_ops
 from wasteflow.operators import bins as bin_ops
 from wasteflow.operators import payloads as pl
 from wasteflow.operators import registry as reg_ops
+from wasteflow.operators import stations
 from wasteflow.operators.events import decode_events as decode_events_op
 from wasteflow.operators.rejects import Staged, union_ledgers
 from wasteflow.plans.common import registry_from, reports_from, uplinks_from
@@ -428,3 +429,9 @@ def process_uplinks(spark: SparkSession, root: str) -> DataFrame:
     """The processor's events with parameters, ready for dispatch, history and state."""
     ev = events_staged(spark, root).out
     return ev.filter(F.col("n_params") > 0).select(*PROCESS_COLUMNS)
+
+
+def station_events(spark: SparkSession, root: str) -> DataFrame:
+    """Every event of the combined stations, decoded as bin or dispenser."""
+    payloads = pl.payload_rows(pl.supported_commands(uplinks_from(spark, root)).out, pl.report_payloads(reports_from(spark, root)).out)
+    return stations.station_events(payloads, registry_from(spark, root)).out
