@@ -277,14 +277,15 @@ def jt808_acks(messages: DataFrame, auth_code: str = DEFAULT_AUTH_CODE) -> DataF
     commands in ``JT808_ACKED_COMMANDS`` get 8001 with ``serial, cmd, 00``.
     Output: ``msg_id, terminal, ack_cmd, ack_body_hex`` plus ``gw_time``.
     """
-    m = distinct_messages(messages).filter(F.col("protocol") == "jt808")
+    # Filtered before replays are dropped, so that only messages that get an answer are shuffled, and without their bodies.
+    wanted = (F.col("protocol") == "jt808") & F.col("cmd").isin(JT808_REGISTER, *JT808_ACKED_COMMANDS)
+    m = distinct_messages(messages.filter(wanted).select("msg_id", "terminal", "cmd", "serial", "gw_time"))
     serial = B.int_hex(F.col("serial"), 2)
     ack_cmd = (F.when(F.col("cmd") == JT808_REGISTER, F.lit(JT808_REGISTER_ACK))
                .when(F.col("cmd").isin(JT808_ACKED_COMMANDS), F.lit(JT808_GENERAL_ACK)))
     body = (F.when(F.col("cmd") == JT808_REGISTER, F.concat(serial, F.lit("00"), B.ascii_hex(F.lit(auth_code))))
             .otherwise(F.concat(serial, B.int_hex(F.col("cmd"), 2), F.lit("00"))))
-    return (m.filter(ack_cmd.isNotNull())
-            .select("msg_id", "terminal", ack_cmd.alias("ack_cmd"), body.alias("ack_body_hex"), "gw_time"))
+    return m.select("msg_id", "terminal", ack_cmd.alias("ack_cmd"), body.alias("ack_body_hex"), "gw_time")
 
 
 def gb32960_acks(messages: DataFrame, short_echo: bool = False) -> DataFrame:
@@ -295,9 +296,9 @@ def gb32960_acks(messages: DataFrame, short_echo: bool = False) -> DataFrame:
     ``short_echo`` the body is cut to its first 6 bytes and shorter bodies
     get no answer.  Output: ``msg_id, terminal, ack_hex`` plus ``cmd, gw_time``.
     """
-    m = distinct_messages(messages).filter(
+    m = distinct_messages(messages.filter(
         (F.col("protocol") == "gb32960") & (F.col("resp_flag") == GB32960_ASKS)
-        & ~F.col("cmd").isin(GB32960_NO_ACK_COMMANDS))
+        & ~F.col("cmd").isin(GB32960_NO_ACK_COMMANDS)))
     body = F.upper(F.hex("body"))
     if short_echo:
         m = m.filter(F.length("body") >= 6)

@@ -24,6 +24,7 @@ from wasteflow.operators.rejects import reject_summary as summarise
 from wasteflow.operators.rejects import union_ledgers
 from wasteflow.plans.common import message_rates, registry_from, reports_from, uplinks_from
 from wasteflow.plans.state import default_now
+from wasteflow.sources import sinks
 from wasteflow.sources.tables import table
 
 
@@ -53,13 +54,14 @@ def pipeline_stages(spark: SparkSession, root: str) -> list[Stage]:
         F.explode("item").alias("key", "value"))
     payload_rows = pl.payload_rows(supported.out, report_payloads.out)
     routed = pl.route_payloads(payload_rows, registry)
+    routed = routed._replace(out=sinks.written_once(routed.out, "payloads"))
     bins = bin_ops.bin_frames(routed.out)
     bags = bag_ops.bag_frames(routed.out)
     events = decode_events(routed.out)
     frames_in = bins.out.select("msg_id").unionByName(bags.out.select("msg_id"))
     decode_rejects = events.rejects.filter(F.col("stage") == "decode_events")
 
-    records = pt.dispatch_records(events.out, default_now(spark, root))
+    records = sinks.written_once(pt.dispatch_records(events.out, default_now(spark, root)), "dispatch")
     routed_records = pt.route_to_partner(records, table(spark, root, "partner_catalog"))
     bin_requests = pt.bin_partner_requests(routed_records.out)
     bin_replies = pt.bin_replies(bin_requests, answers)

@@ -10,6 +10,7 @@ transport and hands requests and downlinks to an outbox.
 from __future__ import annotations
 
 import datetime as dt
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from wasteflow.operators import bags as bag_ops
 from wasteflow.operators import dispensers as dsp
 from wasteflow.operators import downlinks as dl
 from wasteflow.operators import partners as pt
+from wasteflow.operators.events import decode_events
 from wasteflow.operators.rejects import Staged, union_ledgers
 from wasteflow.plans.common import message_rates, reports_from, uplinks_from
 from wasteflow.plans.processor import events_staged, routed_staged
@@ -47,6 +49,19 @@ def _answers(spark, root):
     return table(spark, root, "partner_answers")
 
 
+class Decoded(NamedTuple):
+    """Routed payloads and the dispatch records made from them, for jobs that use them several times."""
+
+    payloads: DataFrame
+    records: DataFrame
+
+
+def decoded_once(spark: SparkSession, root: str, now: dt.datetime | None = None) -> Decoded:
+    """Route and decode all payloads once and keep both in the shared folder.  Dispatch records hold passwords in clear."""
+    payloads = sinks.written_once(routed_staged(spark, root).out, "payloads")
+    return Decoded(payloads, sinks.written_once(pt.dispatch_records(decode_events(payloads).out, _now(spark, root, now)), "dispatch"))
+
+
 # --- dispatch and routing ---------------------------------------------------------
 
 def read_partners(spark: SparkSession, root: str) -> DataFrame:
@@ -63,8 +78,8 @@ def dispatch_records(spark: SparkSession, root: str, now: dt.datetime | None = N
     return dispatch_records_full(spark, root, now).select(*DISPATCH_COLUMNS)
 
 
-def routed_records(spark: SparkSession, root: str, now: dt.datetime | None = None) -> Staged:
-    return pt.route_to_partner(dispatch_records_full(spark, root, now), _catalog(spark, root))
+def routed_records(spark: SparkSession, root: str, once: Decoded | None = None) -> Staged:
+    return pt.route_to_partner(once.records if once else dispatch_records_full(spark, root), _catalog(spark, root))
 
 
 def route_to_partner(spark: SparkSession, root: str) -> DataFrame:
@@ -89,8 +104,8 @@ def write_dispatch(spark: SparkSession, root: str) -> DataFrame:
 
 # --- bins ---------------------------------------------------------------------------
 
-def bin_requests_full(spark: SparkSession, root: str) -> DataFrame:
-    return pt.bin_partner_requests(routed_records(spark, root).out)
+def bin_requests_full(spark: SparkSession, root: str, once: Decoded | None = None) -> DataFrame:
+    return pt.bin_partner_requests(routed_records(spark, root, once).out)
 
 
 def bin_partner_requests(spark: SparkSession, root: str) -> DataFrame:
@@ -98,8 +113,8 @@ def bin_partner_requests(spark: SparkSession, root: str) -> DataFrame:
     return bin_requests_full(spark, root).select("msg_id", "item_no", "method", "action", "params_json")
 
 
-def bin_replies_staged(spark: SparkSession, root: str) -> Staged:
-    return pt.bin_replies(bin_requests_full(spark, root), _answers(spark, root))
+def bin_replies_staged(spark: SparkSession, root: str, once: Decoded | None = None) -> Staged:
+    return pt.bin_replies(bin_requests_full(spark, root, once), _answers(spark, root))
 
 
 def bin_replies(spark: SparkSession, root: str) -> DataFrame:
@@ -109,8 +124,8 @@ def bin_replies(spark: SparkSession, root: str) -> DataFrame:
 
 # --- dispensers ---------------------------------------------------------------------
 
-def bag_events(spark: SparkSession, root: str) -> DataFrame:
-    return dsp.bag_events(bag_ops.bag_frames(routed_staged(spark, root).out).out)
+def bag_events(spark: SparkSession, root: str, once: Decoded | None = None) -> DataFrame:
+    return dsp.bag_events(bag_ops.bag_frames(once.payloads if once else routed_staged(spark, root).out).out)
 
 
 def terminal_rates(spark: SparkSession, root: str) -> DataFrame:
@@ -118,9 +133,9 @@ def terminal_rates(spark: SparkSession, root: str) -> DataFrame:
     return message_rates(uplinks_from(spark, root), reports_from(spark, root))
 
 
-def sessioned_events(spark: SparkSession, root: str) -> DataFrame:
+def sessioned_events(spark: SparkSession, root: str, once: Decoded | None = None) -> DataFrame:
     """Dispenser events with the sessions in force before each."""
-    return dsp.with_sessions(bag_events(spark, root), dsp.answer_book(_answers(spark, root)),
+    return dsp.with_sessions(bag_events(spark, root, once), dsp.answer_book(_answers(spark, root)),
                              rates=terminal_rates(spark, root))
 
 
@@ -135,8 +150,8 @@ def worker_sessions(spark: SparkSession, root: str) -> DataFrame:
                                                 F.col("worker_id_before").alias("worker_id"), "worker_token")
 
 
-def bag_requests_full(spark: SparkSession, root: str) -> DataFrame:
-    return dsp.bag_partner_requests(sessioned_events(spark, root))
+def bag_requests_full(spark: SparkSession, root: str, once: Decoded | None = None) -> DataFrame:
+    return dsp.bag_partner_requests(sessioned_events(spark, root, once))
 
 
 def bag_partner_requests(spark: SparkSession, root: str) -> DataFrame:
@@ -154,8 +169,9 @@ def product_slots(spark: SparkSession, root: str) -> DataFrame:
     return dsp.product_slots(_answers(spark, root))
 
 
-def bag_replies_staged(spark: SparkSession, root: str) -> Staged:
-    return dsp.bag_replies(dsp.with_partner(sessioned_events(spark, root), routed_records(spark, root).out))
+def bag_replies_staged(spark: SparkSession, root: str, once: Decoded | None = None) -> Staged:
+    once = once or decoded_once(spark, root)
+    return dsp.bag_replies(dsp.with_partner(sessioned_events(spark, root, once), routed_records(spark, root, once).out))
 
 
 def bag_replies(spark: SparkSession, root: str) -> DataFrame:
@@ -165,8 +181,9 @@ def bag_replies(spark: SparkSession, root: str) -> DataFrame:
 
 # --- downlinks and outbox ---------------------------------------------------------------
 
-def serialised_replies(spark: SparkSession, root: str) -> DataFrame:
-    replies = dl.device_replies(bin_replies_staged(spark, root).out, bag_replies_staged(spark, root).out)
+def serialised_replies(spark: SparkSession, root: str, once: Decoded | None = None) -> DataFrame:
+    once = once or decoded_once(spark, root)
+    replies = dl.device_replies(bin_replies_staged(spark, root, once).out, bag_replies_staged(spark, root, once).out)
     return dl.downlink_serials(replies, rates=terminal_rates(spark, root))
 
 
@@ -175,14 +192,15 @@ def downlink_serials(spark: SparkSession, root: str) -> DataFrame:
     return serialised_replies(spark, root).select("msg_id", "item_no", "terminal", "serial")
 
 
-def downlinks(spark: SparkSession, root: str, now: dt.datetime | None = None) -> DataFrame:
+def downlinks(spark: SparkSession, root: str, now: dt.datetime | None = None, once: Decoded | None = None) -> DataFrame:
     """Device replies wrapped in their terminal's transport frame."""
-    return dl.downlinks(serialised_replies(spark, root), _now(spark, root, now))
+    return dl.downlinks(serialised_replies(spark, root, once), _now(spark, root, now))
 
 
 def outbox_rows(spark: SparkSession, root: str) -> DataFrame:
-    return sinks.outbox_rows(bin_requests_full(spark, root), bag_requests_full(spark, root),
-                             downlinks(spark, root))
+    once = decoded_once(spark, root)
+    return sinks.outbox_rows(bin_requests_full(spark, root, once), bag_requests_full(spark, root, once),
+                             downlinks(spark, root, once=once))
 
 
 def write_outbox_to(rows: DataFrame, path: str, batches: int = OUTBOX_BATCHES) -> DataFrame:
@@ -202,10 +220,11 @@ def write_outbox(spark: SparkSession, root: str) -> DataFrame:
 def service_dispatch(spark: SparkSession, root: str) -> DataFrame:
     """The service job's request side: each partner request with its partner's
     address, written to the outbox and read back."""
-    routed = routed_records(spark, root).out
+    once = decoded_once(spark, root)
+    routed = routed_records(spark, root, once).out
     bins = pt.bin_partner_requests(routed)
     partners = routed.select("msg_id", "item_no", "kind", "position", "partner_name", "url")
-    bags = bag_requests_full(spark, root).join(partners, ["msg_id", "item_no"], "inner")
+    bags = bag_requests_full(spark, root, once).join(partners, ["msg_id", "item_no"], "inner")
     reqs = (bins.select("msg_id", "item_no", F.lit(0).alias("req_no"), "method", "action", "params_json")
             .join(partners, ["msg_id", "item_no"], "inner")
             .unionByName(bags.select("msg_id", "item_no", "req_no", F.lit("GET").alias("method"), "action",
@@ -230,15 +249,17 @@ def service_replies(spark: SparkSession, root: str) -> DataFrame:
 def partner_answer_rates(spark: SparkSession, root: str) -> DataFrame:
     """Requests per partner and action answered with success, failure, an
     unusable body, or not at all."""
-    routed = routed_records(spark, root).out
+    once = decoded_once(spark, root)
+    routed = routed_records(spark, root, once).out
     partners = routed.select("msg_id", "item_no", "kind", "position")
     bins = pt.bin_partner_requests(routed).select("msg_id", "action", "kind", "position")
-    bags = bag_requests_full(spark, root).join(partners, ["msg_id", "item_no"], "inner").select(
+    bags = bag_requests_full(spark, root, once).join(partners, ["msg_id", "item_no"], "inner").select(
         "msg_id", "action", "kind", "position")
     return pt.answer_rates(bins.unionByName(bags), _answers(spark, root))
 
 
 def service_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Rejects of the service stages: unroutable records and unanswered requests."""
-    return union_ledgers([routed_records(spark, root).rejects, bin_replies_staged(spark, root).rejects,
-                          bag_replies_staged(spark, root).rejects])
+    once = decoded_once(spark, root)
+    return union_ledgers([routed_records(spark, root, once).rejects, bin_replies_staged(spark, root, once).rejects,
+                          bag_replies_staged(spark, root, once).rejects])

@@ -36,6 +36,13 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def written_once(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written to a fresh folder and read back, so that several later steps don't compute them again."""
+    path = fresh_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
     """Write one batch of rows, replacing that batch's earlier copy if any."""
     write_batches(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), path)
