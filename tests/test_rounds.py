@@ -1,6 +1,7 @@
 """Full bins, bags left in dispensers, card visits, and decoders for new hardware, with values worked out by hand."""
 
 import datetime as dt
+from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
@@ -77,3 +78,15 @@ def test_reports_over_the_tables_agree_with_their_sources(spark, small_root):
     stock = plans.dispenser_stock(spark, small_root).collect()
     assert stock and len({(r.lane, r.msg_id, r.item_no) for r in stock}) == len(stock)
     assert all(r.min_distance < 30 for r in plans.bin_fill_alerts(spark, small_root).collect())
+
+
+def test_collected_weight_lies_between_deposits_around_a_check_in(spark):
+    lines = [(1, 0, 1, 4, 0, 5), (2, 0, 10, 4, 5, 8), (2, 1, 10, 7, 0, 3), (5, 0, 70, 4, 1, 2), (6, 0, 71, 4, 2, 9), (9, 0, 90, 4, 11, 12), (10, 0, 95, 7, 3, 4)]
+    deposits = spark.createDataFrame([(m, 0, n, 1, _at(t), None, c, D(1), D(b), D(a)) for m, n, t, c, b, a in lines],
+                                     "msg_id long, item_no int, line_no int, device_id long, gw_time timestamp, auth_content string, category int, "
+                                     "weight decimal(7,2), before_w decimal(7,2), after_w decimal(7,2)")
+    checkins = spark.createDataFrame([(m, 0, d, _at(t), 1, who) for m, d, t, who in [(0, 1, 0, "early"), (3, 1, 20, "a"), (4, 1, 69, "b"), (7, 2, 80, "other"), (8, 1, 90, "c"), (11, 1, 99, "late")]],
+                                     "msg_id long, item_no int, device_id long, gw_time timestamp, auth_type int, auth_content string")
+    got = rounds.waste_collected(deposits, checkins).collect()
+    assert sorted((r.category, r.msg_id, r.auth_content, r.n_checkins, r.weight_before, r.weight_after, r.collected) for r in got) == [
+        (4, 4, "b", 2, 8, 1, 7), (4, 8, "c", 1, 9, 11, -2), (7, 8, "c", 3, 3, 3, 0)]

@@ -8,7 +8,7 @@ that run out of content reject the event.
 
 New device kinds plug in through ``extra``: a mapping of trash type to a
 function from the routed payloads of that type to its events, with the columns of
-``EVENT_COLUMNS``, and its rejects.  ``operators/stations.py`` is an example.
+``EVENT_COLUMNS``, or to those and its rejects.  ``operators/stations.py`` is an example.
 """
 
 from __future__ import annotations
@@ -105,7 +105,7 @@ def decode_bags(routed: DataFrame) -> Staged:
 
 
 def decode_events(routed: DataFrame,
-                  extra: dict[str, Callable[[DataFrame], Staged]] | None = None) -> Staged:
+                  extra: dict[str, Callable[[DataFrame], DataFrame | Staged]] | None = None) -> Staged:
     """Decode routed payloads into one event table with a parameter map.
 
     Output columns: ``EVENT_COLUMNS`` plus ``n_params`` and ``params_json``
@@ -114,8 +114,10 @@ def decode_events(routed: DataFrame,
     (``decode_events``, reason ``short_content``).
     """
     stages = [decode_bins(routed), decode_bags(routed)]
-    stages += [decode(routed.filter(F.col("trash_type") == trash_type)) for trash_type, decode in (extra or {}).items()]
+    for trash_type, decode in (extra or {}).items():
+        found = decode(routed.filter(F.col("trash_type") == trash_type))
+        stages.append(found if isinstance(found, Staged) else Staged(found, None))
     events = reduce(DataFrame.unionByName, (stage.out.select(*EVENT_COLUMNS) for stage in stages))
     events = with_computed(events, events.columns,
                            {"n_params": F.size("params"), "params_json": json_object(redact("params"))})
-    return Staged(events, union_ledgers([stage.rejects for stage in stages]))
+    return Staged(events, union_ledgers([stage.rejects for stage in stages if stage.rejects is not None]))

@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wasteflow.operators import bags as bag_ops
+from wasteflow.operators import bins as bin_ops
 from wasteflow.operators import dispensers as dsp
 from wasteflow.operators import rounds
 from wasteflow.operators.rejects import Staged
+from wasteflow.plans.common import registry_from
 from wasteflow.plans.processor import routed_staged
 from wasteflow.plans.service import bag_events, terminal_rates
 from wasteflow.plans.state import latest_bin_status
+from wasteflow.sources import sinks
 from wasteflow.sources.tables import table
 
 
@@ -39,3 +42,11 @@ def card_visits(spark: SparkSession, root: str) -> DataFrame:
     """Each card holder's visits to a dispenser and the bags handed out."""
     return rounds.card_visits(bag_events(spark, root), dsp.answer_book(table(spark, root, "partner_answers")),
                               terminal_rates(spark, root))
+
+
+def waste_collected(spark: SparkSession, root: str) -> DataFrame:
+    """Weight taken out of each bin compartment at each emptying, with the cleaner who checked in."""
+    frames = bin_ops.bin_frames(sinks.written_once(routed_staged(spark, root).out, "payloads")).out
+    devices = registry_from(spark, root).select("terminal", "device_id")
+    rates = terminal_rates(spark, root).join(devices, "terminal").select("device_id", "_n", "_t0", "_t1")
+    return rounds.waste_collected(bin_ops.bin_deposit_lines(bin_ops.bin_deposits(frames).out), bin_ops.bin_cleanings(frames).out, rates)
