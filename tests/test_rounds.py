@@ -90,3 +90,15 @@ def test_collected_weight_lies_between_deposits_around_a_check_in(spark):
     got = rounds.waste_collected(deposits, checkins).collect()
     assert sorted((r.category, r.msg_id, r.auth_content, r.n_checkins, r.weight_before, r.weight_after, r.collected) for r in got) == [
         (4, 4, "b", 2, 8, 1, 7), (4, 8, "c", 1, 9, 11, -2), (7, 8, "c", 3, 3, 3, 0)]
+
+
+def test_forecast_follows_the_line_since_the_last_check_in(spark):
+    day = 24 * 60
+    rows = [(1, 1, 0, [4], [20]), (1, 3, 1 * day, [4, 4], [9, 100]), (1, 4, 2 * day, [4, 5], [80, 50]), (1, 5, 3 * day, [4, 5], [60, 50]), (2, 6, 0, [4], [90]),
+            (3, 7, 0, [4], [90]), (3, 8, day, [4], [30]), (4, 9, 0, [4], [40]), (4, 10, day, [4], [50])]
+    statuses = spark.createDataFrame([(d, m, 0, _at(t), c, x) for d, m, t, c, x in rows],
+                                     "device_id long, msg_id long, item_no int, gw_time timestamp, categories array<int>, distances array<int>")
+    checkins = spark.createDataFrame([(1, 2, 0, _at(1))], "device_id long, msg_id long, item_no int, gw_time timestamp")
+    got = {(r.device_id, r.category): (r.n_points, r.last_distance, *(None if x is None else round(x, 6) for x in (r.slope, r.hours_left)))
+           for r in rounds.bin_fill_forecast(statuses, checkins).collect()}
+    assert got == {(1, 4): (3, 60, -20.0, 36.0), (1, 5): (2, 50, 0.0, None), (2, 4): (1, 90, None, None), (3, 4): (2, 30, -60.0, 0.0), (4, 4): (2, 50, 10.0, None)}

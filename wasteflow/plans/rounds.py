@@ -50,3 +50,9 @@ def waste_collected(spark: SparkSession, root: str) -> DataFrame:
     devices = registry_from(spark, root).select("terminal", "device_id")
     rates = terminal_rates(spark, root).join(devices, "terminal").select("device_id", "_n", "_t0", "_t1")
     return rounds.waste_collected(bin_ops.bin_deposit_lines(bin_ops.bin_deposits(frames).out), bin_ops.bin_cleanings(frames).out, rates)
+
+
+def bin_fill_forecast(spark: SparkSession, root: str, threshold: int = 30) -> DataFrame:
+    """When each bin compartment will be full."""
+    frames = bin_ops.bin_frames(sinks.written_once(routed_staged(spark, root).out, "payloads")).out
+    return rounds.bin_fill_forecast(bin_ops.bin_status(frames).out, bin_ops.bin_cleanings(frames).out, threshold)
