@@ -182,32 +182,50 @@ def answer_book(answers: DataFrame) -> DataFrame:
 
 # --- sessions ----------------------------------------------------------------
 
+def session_changes() -> dict[str, Column]:
+    """What an event changes in the sessions of its terminal, each with the event's order; null where it changes nothing.
+
+    A swipe whose card lookup succeeded opens a new card session; a password whose check succeeded sets the token of the
+    session then open; a successful worker login starts a worker session.
+    """
+    write = F.col("rw") == WRITE
+    o = F.struct(F.col("gw_time").alias("time"), F.col("msg_id").cast("long").alias("msg_id"), F.col("item_no").cast("int").alias("item_no")).alias("o")
+    return {
+        "card": F.when(write & (F.col("fn") == 0x01) & (F.col("cardinfo_status") == "success"),
+                       F.struct(o, F.col("user_id").alias("id"))),
+        "token": F.when(write & (F.col("fn") == 0x02) & (F.col("authcard_status") == "success"),
+                        F.struct(o, F.col("authcard_token").alias("token"))),
+        "worker": F.when(write & (F.col("fn") == 0x03) & (F.col("login_status") == "success") & F.col("decoded"),
+                         F.struct(o, F.col("worker_id").alias("id"), F.col("login_token").alias("token"))),
+    }
+
+
+def session_in_force(prefix: str = "") -> dict[str, Column]:
+    """The sessions that the latest changes (columns named as in ``session_changes``, after ``prefix``) leave open.  A token
+    older than the card belongs to an earlier session."""
+    card, token, worker = (F.col(prefix + c) for c in ("card", "token", "worker"))
+    return {"card_id": card["id"], "card_token": F.when(token["o"] > card["o"], token["token"]),
+            "worker_id": worker["id"], "worker_token": worker["token"]}
+
+
 def with_sessions(events: DataFrame, book: DataFrame, block_micros: int = 3_600_000_000,
-                  rates: DataFrame | None = None) -> DataFrame:
+                  rates: DataFrame | None = None, carried: DataFrame | None = None) -> DataFrame:
     """Dispenser events with the card and worker sessions in force just before each.
 
-    A swipe whose card lookup succeeded opens a new card session (token
-    null); a password whose check succeeded sets that session's token; a
-    successful worker login sets the worker session.  Failures and missing
-    answers change nothing and nothing expires.  ``rates`` (rows per
-    terminal, see ``key_rates``) sizes the scan blocks of busy terminals.
+    Sessions follow from ``session_changes``.  Failures and missing answers change nothing and nothing expires.  ``rates``
+    (rows per terminal, see ``key_rates``) sizes the scan blocks of busy terminals.  ``carried`` holds the latest changes
+    before these events, one row per terminal.
     """
     e = events.join(book, "msg_id", "left")
-    write = F.col("rw") == WRITE
-    o = F.struct(*_order())
-    opened = F.when(write & (F.col("fn") == 0x01) & (F.col("cardinfo_status") == "success"),
-                    F.struct(o.alias("o"), F.col("user_id").alias("card")))
-    tokened = F.when(write & (F.col("fn") == 0x02) & (F.col("authcard_status") == "success"),
-                     F.struct(o.alias("o"), F.col("authcard_token").alias("token")))
-    logged = F.when(write & (F.col("fn") == 0x03) & (F.col("login_status") == "success") & F.col("decoded"),
-                    F.struct(F.col("worker_id").alias("id"), F.col("login_token").alias("token")))
     e = with_time_blocks(e, ["terminal"], "gw_time", "_blk", block_micros, rates=rates)
-    e = previous_values(e, ["terminal"], _order(), "_blk",
-                        {"_card": opened, "_tok": tokened, "_worker": logged})
-    card_token = F.when(F.col("_tok.o") > F.col("_card.o"), F.col("_tok.token"))
-    return e.select(*[c for c in e.columns if not c.startswith("_")],
-                    F.col("_card.card").alias("card_id"), card_token.alias("card_token"),
-                    F.col("_worker.id").alias("worker_id_before"), F.col("_worker.token").alias("worker_token"))
+    changes = session_changes()
+    e = previous_values(e, ["terminal"], _order(), "_blk", {f"_{name}": change for name, change in changes.items()})
+    if carried is not None:
+        e = e.join(carried.select("terminal", *(F.col(name).alias(f"_before_{name}") for name in changes)), "terminal", "left")
+        e = e.withColumns({f"_{name}": F.coalesce(f"_{name}", f"_before_{name}") for name in changes})
+    now = session_in_force("_")
+    return e.select(*[c for c in e.columns if not c.startswith("_")], now["card_id"].alias("card_id"), now["card_token"].alias("card_token"),
+                    now["worker_id"].alias("worker_id_before"), now["worker_token"].alias("worker_token"))
 
 
 # --- requests ----------------------------------------------------------------

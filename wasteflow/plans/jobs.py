@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from wasteflow import schemas
 from wasteflow.functions.jsontext import json_object
+from wasteflow.functions.scan import key_rates
+from wasteflow.operators import carried
 from wasteflow.operators import dispensers as dsp
 from wasteflow.operators import downlinks as dl
 from wasteflow.operators import geo
@@ -26,10 +28,11 @@ from wasteflow.operators import payloads as pl
 from wasteflow.operators import state as st
 from wasteflow.operators import transport as tr
 from wasteflow.operators import versions as vs
+from wasteflow.operators.bags import bag_frames
+from wasteflow.operators.bins import bin_frames
 from wasteflow.operators.events import decode_events, redact
 from wasteflow.operators.rejects import union_ledgers
-from wasteflow.plans.common import latest_gw_time, message_rates, registry_from, reports_from, uplinks_from
-from wasteflow.plans.service import bag_events
+from wasteflow.plans.common import latest_gw_time, registry_from, reports_from, uplinks_from
 from wasteflow.sources import sinks
 from wasteflow.sources.tables import table
 
@@ -126,31 +129,73 @@ def device_overview(spark: SparkSession, root: str, out: str) -> DataFrame:
             .select("device_id", "data_json", F.coalesce("n_history", F.lit(0).cast("long")).alias("n_history"), "longitude", "latitude", "area", "gps_time"))
 
 
-def run_service(spark: SparkSession, root: str, out: str, now: dt.datetime | None = None) -> None:
-    """Route the written dispatch records, build requests and replies, and
-    write ``sessions`` (without passwords), ``replies`` (with serials), ``downlinks``, the
-    ``outbox`` (requests and downlinks) and ``service_rejects``."""
-    records = spark.read.parquet(f"{out}/dispatch_records")
-    uplinks = uplinks_from(spark, root)
-    now = latest_gw_time(uplinks) if now is None else now
-    answers = table(spark, root, "partner_answers")
-    routed = pt.route_to_partner(records, table(spark, root, "partner_catalog"))
+def run_service(spark: SparkSession, root: str, out: str, now: dt.datetime | None = None, run: str | None = None,
+                records: DataFrame | None = None, answers: DataFrame | None = None) -> None:
+    """Route new dispatch records, build requests and replies, and hand them to the outbox.
+
+    ``records`` are by default all that the processor has written under ``out``, ``answers`` the whole table.  Records that an
+    earlier run served add nothing.  Sessions, serials and counts go on from the run before, so runs over successive stretches
+    of time, with the answers to their records, write what one run over everything writes.  ``run`` names the run.  One that was
+    lost must be repeated under its name before the next; it carries on where it stopped.  Repeating a finished run does nothing.
+
+    Each run writes its own part of ``served`` (the new records, with passwords in clear), ``sessions`` (without them),
+    ``bag_requests``, ``replies`` (with serials), ``downlinks``, the ``outbox`` and ``service_rejects``.
+    """
+    run = run or uuid.uuid4().hex
+    if sinks.finished(spark, f"{out}/service_rejects/run={run}"):  # written last
+        return
+
+    def written(name: str, rows: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+        path = f"{out}/{name}/run={run}"
+        if not sinks.finished(spark, path):
+            _write(rows, path, partition_by)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    records = (spark.read.parquet(f"{out}/dispatch_records") if records is None else records).drop("run")
+    answers = table(spark, root, "partner_answers") if answers is None else answers
+    new = written("served", _unserved(records.withColumn("date", st.utc_day("gw_time")), out, run), ["date"]).drop("date")
+    if now is None:
+        now = new.agg(F.timestamp_millis(F.max("time"))).first()[0] or dt.datetime.now()
+    state = sinks.read_snapshot(spark, f"{out}/service_state", schemas.SERVICE_STATE)
+    if state is None:
+        state = spark.createDataFrame([], schemas.SERVICE_STATE)
+    rates = key_rates(new, ["terminal"], "gw_time")
+
+    routed = pt.route_to_partner(new, table(spark, root, "partner_catalog"))
     bin_requests = pt.bin_partner_requests(routed.out)
     bin_replies = pt.bin_replies(bin_requests, answers)
-    rates = message_rates(uplinks, reports_from(spark, root))
-    sessioned = dsp.with_sessions(bag_events(spark, root), dsp.answer_book(answers), rates=rates)
-    _write(dsp.bag_partner_requests(sessioned), f"{out}/bag_requests")
-    _write(sessioned.drop("password", "worker_pw", "payload_hex"), f"{out}/sessions")
-    bag_replies = dsp.bag_replies(dsp.with_partner(spark.read.parquet(f"{out}/sessions"), routed.out))
-    replies = dl.downlink_serials(dl.device_replies(bin_replies.out, bag_replies.out), rates=rates)
-    _write(replies, f"{out}/replies")
-    downlinks = dl.downlinks(spark.read.parquet(f"{out}/replies"), now)
-    _write(downlinks, f"{out}/downlinks")
-    outbox = sinks.outbox_rows(bin_requests, spark.read.parquet(f"{out}/bag_requests"), spark.read.parquet(f"{out}/downlinks"))
-    sinks.write_outbox(outbox, f"{out}/outbox", 0)
-    _write(union_ledgers([routed.rejects, bin_replies.rejects, bag_replies.rejects]), f"{out}/service_rejects")
+    events = dsp.bag_events(bag_frames(new.withColumnRenamed("content", "payload_hex")).out)
+    sessioned = dsp.with_sessions(events, dsp.answer_book(answers), rates=rates, carried=state).persist()
+    bag_requests = written("bag_requests", dsp.bag_partner_requests(sessioned))
+    sessions = written("sessions", sessioned.drop("password", "worker_pw", "payload_hex"))
+    sessioned.unpersist()
+    bag_replies = dsp.bag_replies(dsp.with_partner(sessions, routed.out))
+    replies = written("replies", dl.downlink_serials(dl.device_replies(bin_replies.out, bag_replies.out), rates=rates, carried=state))
+    downlinks = written("downlinks", dl.downlinks(replies, now))
+    written("outbox", sinks.outbox_rows(bin_requests, bag_requests, downlinks))
+    if state.filter(F.col("run") == run).isEmpty():
+        requests = bin_requests.select("terminal").unionByName(bag_requests.select("terminal"))
+        sinks.write_snapshot(carried.merge_service_state(state, sessions, replies, requests, downlinks, run), f"{out}/service_state")
+    written("service_rejects", union_ledgers([routed.rejects, bin_replies.rejects, bag_replies.rejects]))
+
+
+def _unserved(records: DataFrame, out: str, run: str) -> DataFrame:
+    """Each record once, without those that other runs served.  Only the dates of ``records`` are compared."""
+    spark = records.sparkSession
+    once = records.dropDuplicates(["msg_id", "item_no"])
+    if not sinks.exists(spark, f"{out}/served"):
+        return once
+    days = [r.date for r in records.select("date").distinct().collect()]
+    served = spark.read.schema("msg_id long, item_no int, run string, date date").parquet(f"{out}/served")
+    return once.join(served.filter(F.col("date").isin(days) & (F.col("run") != run)).select("msg_id", "item_no"), ["msg_id", "item_no"], "left_anti")
+
+
+def terminal_overview(spark: SparkSession, out: str, payloads: DataFrame) -> DataFrame:
+    """What the service runs so far know of each terminal with a device frame among ``payloads`` (see ``route_payloads``)."""
+    terminals = bin_frames(payloads).out.select("terminal").unionByName(bag_frames(payloads).out.select("terminal"))
+    return carried.terminal_overview(terminals, sinks.read_snapshot(spark, f"{out}/service_state", schemas.SERVICE_STATE))
 
 
 def outbox(spark: SparkSession, out: str) -> DataFrame:
     """The outbox written by ``run_service``."""
-    return sinks.read_batches(spark, f"{out}/outbox", schemas.OUTBOX).drop("batch_id")
+    return spark.read.schema(schemas.OUTBOX).parquet(f"{out}/outbox").select(*schemas.OUTBOX.names)

@@ -166,3 +166,13 @@ OUTBOX = T.StructType([
     T.StructField("action", T.StringType()),
     T.StructField("payload", T.StringType()),
 ])
+
+# What a service run hands to the next, one row for each terminal: the latest changes of its sessions, how many replies,
+# requests and downlinks it had, and the run that wrote the row.
+SERVICE_STATE = T.StructType([
+    T.StructField("terminal", T.StringType()),
+    *[T.StructField(name, T.StructType([T.StructField("o", VERSION), *(T.StructField(f, T.StringType()) for f in fields)]))
+      for name, fields in (("card", ["id"]), ("token", ["token"]), ("worker", ["id", "token"]))],
+    *[T.StructField(c, T.LongType()) for c in ("n_replies", "n_requests", "n_downlinks")],
+    T.StructField("run", T.StringType()),
+])
