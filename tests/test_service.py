@@ -9,7 +9,8 @@ from functools import reduce
 
 from helpers import T0, routed_rows
 
-from wasteflow.operators import bags, downlinks as dl, dispensers as dsp, partners as pt
+from wasteflow import schemas
+from wasteflow.operators import bags, carried, downlinks as dl, dispensers as dsp, partners as pt
 
 SWIPE = "F15BB500010A20010000000037303031"        # card "7001"
 PASSWORD = "F15BB50001082002303030303030"          # password "000000"
@@ -148,6 +149,28 @@ def test_sessions_follow_successful_answers_in_time_order(spark):
     assert replies[1].startswith("F15BB50001132B01") and len(replies[1]) == 2 * (8 + 17)
 
 
+def test_sessions_and_serials_carry_on_after_any_cut(spark):
+    # made-up answers: a session opened, failed and opened anew, and two logins
+    payloads = [SWIPE, PASSWORD, DISPENSE, SWIPE, LOGIN, SWIPE, DISPENSE, LOGIN, REFILL]
+    book = dsp.answer_book(_answers(spark, [
+        (1, "cardinfo", '{"errcode": 0}'), (2, "authcard", '{"errcode": 0, "token": "t1"}'), (4, "cardinfo", '{"errcode": 40001}'),
+        (5, "login", '{"errcode": 0, "token": "w1"}'), (6, "cardinfo", '{"errcode": 0}'), (8, "login", '{"errcode": 0, "token": "w2"}')]))
+    events = _dispenser_events(spark, payloads)
+    columns = ["msg_id", "card_id", "card_token", "worker_id_before", "worker_token"]
+    whole = sorted(map(tuple, dsp.with_sessions(events, book).select(*columns).collect()))
+    for cut in (2, 5):
+        state, got = spark.createDataFrame([], schemas.SERVICE_STATE), []
+        for n, part in enumerate((events.filter(f"msg_id <= {cut}"), events.filter(f"msg_id > {cut}"))):
+            sessioned = dsp.with_sessions(part, book, carried=state)
+            serials = dl.downlink_serials(part, carried=state)
+            got += [(*r, s.serial) for r, s in zip(sessioned.select(*columns).orderBy("msg_id").collect(), serials.orderBy("msg_id").collect())]
+            rows = carried.merge_service_state(state, sessioned, serials, part.limit(1), part.limit(0), f"run {n}").collect()
+            state = spark.createDataFrame(rows, schemas.SERVICE_STATE)
+        assert sorted(got) == [(*r, n) for n, r in enumerate(whole)]
+        (row,) = carried.terminal_overview(events, state).collect()
+        assert tuple(row) == ("13000000001", "7001", None, "W00001", "w2", 2, 0, 9)
+
+
 def test_downlink_frames(spark):
     now = dt.datetime(2026, 1, 31, 23, 59, 58)
     rows = [(1, 0, "13000000001", T0, 3, "trash-jt808", 0x8900, "F1FEFE0000010301010616", "trash-bin"),

@@ -106,6 +106,14 @@ def latest_position(located: DataFrame, registry: DataFrame) -> DataFrame:
     return best.select("device_id", "p.*")
 
 
+def last_coordinates(positions: DataFrame, registry: DataFrame) -> DataFrame:
+    """``device_id, lng, lat`` of each registered device's last reported position, which may lack coordinates."""
+    from wasteflow.operators.registry import enrich_with_device
+
+    latest = F.max_by(F.struct("lng", "lat"), F.struct("gps_time", "msg_id", "item_no"))
+    return enrich_with_device(positions, registry).groupBy("device_id").agg(latest.alias("p")).select("device_id", "p.*")
+
+
 def update_position_state(current: DataFrame, latest: DataFrame, now: dt.datetime) -> DataFrame:
     """Apply latest positions to a per-device position table (update only).
 

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wasteflow.operators import bags as bag_ops
 from wasteflow.operators import bins as bin_ops
 from wasteflow.operators import dispensers as dsp
+from wasteflow.operators import payloads as pl
 from wasteflow.operators import rounds
 from wasteflow.operators.rejects import Staged
-from wasteflow.plans.common import registry_from
+from wasteflow.operators.state import last_coordinates
+from wasteflow.plans.common import registry_from, reports_from
 from wasteflow.plans.processor import routed_staged
 from wasteflow.plans.service import bag_events, terminal_rates
 from wasteflow.plans.state import latest_bin_status
@@ -22,6 +25,14 @@ def bin_fill_alerts(spark: SparkSession, root: str, threshold: int = 30) -> Data
     return rounds.bin_fill_alerts(latest_bin_status(spark, root), threshold)
 
 
+def nearest_free_bin(spark: SparkSession, root: str, threshold: int = 30) -> DataFrame:
+    """For each nearly full bin, the nearest bin that still has room."""
+    status = latest_bin_status(spark, root).filter(F.size("distances") > 0)
+    places = last_coordinates(pl.report_positions(reports_from(spark, root)).out, registry_from(spark, root))
+    bins = status.select("device_id", (F.array_min("distances") < threshold).alias("is_full")).join(places, "device_id", "left")
+    return rounds.nearest_free_bin(sinks.written_once(bins, "bin-places"))
+
+
 def _stock(spark: SparkSession, root: str) -> Staged:
     frames = bag_ops.bag_frames(routed_staged(spark, root).out).out
     return rounds.dispenser_stock(bag_ops.bag_refills(frames).out, bag_ops.bag_dispenses(frames).out,
