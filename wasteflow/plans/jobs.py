@@ -63,8 +63,8 @@ def run_processor(spark: SparkSession, root: str, out: str, now: dt.datetime | N
     add nothing.  ``run`` names the run; one that was lost is repeated under its name and carries on where it stopped.
 
     Each run writes its own part of ``dispatch_records`` and ``dispatch`` (key-value records), which hold passwords in clear, as
-    partners need them, of ``events`` with parameters, which masks them, and of ``processor_rejects``.  ``history`` is added to by
-    date.  ``work_state`` starts from ``device_work`` and ``position_state`` from nothing; read them with ``current_state``.
+    partners need them, of ``events`` with parameters, which masks them, of ``processor_rejects``, and of ``unregistered``, the
+    payloads of unknown terminals in full (see ``process_late_registrations``).  ``history`` is added to by date.  ``work_state`` starts from ``device_work`` and ``position_state`` from nothing; read them with ``current_state``.
     """
     run = run or uuid.uuid4().hex
     uplinks = uplinks_from(spark, root) if uplinks is None else uplinks
@@ -72,17 +72,31 @@ def run_processor(spark: SparkSession, root: str, out: str, now: dt.datetime | N
     now = latest_gw_time(uplinks) if now is None else now
     registry = registry_from(spark, root)
     days = [r.date for r in uplinks.select(st.utc_day("gw_time").alias("date")).union(reports.select(st.utc_day("gw_time"))).distinct().collect()]
-    known = history(spark, out).filter(F.col("date").isin(days)).select("msg_id", "item_no")
-    pos = pl.report_positions(reports)
+    sup, rep, pos = pl.supported_commands(uplinks), pl.report_payloads(reports), pl.report_positions(reports)
+    payloads = pl.payload_rows(sup.out, rep.out)
+    unregistered = f"{out}/unregistered/run={run}"
+    if not sinks.finished(spark, unregistered):
+        _write(payloads.join(registry.select("terminal"), "terminal", "left_anti"), unregistered)
+    _process(spark, root, out, run, payloads, registry, days, now, upsert, [sup.rejects, rep.rejects, pos.rejects])
+
+    stored = sinks.read_snapshot(spark, f"{out}/position_state", schemas.VERSIONED_POSITION_STATE)
+    if stored is None:
+        stored = spark.createDataFrame([], schemas.VERSIONED_POSITION_STATE)
+    located = geo.locate_positions(pos.out, table(spark, root, "geo_areas"))
+    sinks.write_snapshot(vs.merge_position_state(stored, vs.position_changes(located, registry), now), f"{out}/position_state")
+
 
+def _process(spark: SparkSession, root: str, out: str, run: str, payloads: DataFrame, registry: DataFrame, days: list[dt.date],
+             now: dt.datetime | None, upsert: bool, earlier_rejects: list[DataFrame]) -> None:
+    """Decode payloads of these ``days`` and add their events to the run's tables, the history and the work state."""
+    known = history(spark, out).filter(F.col("date").isin(days)).select("msg_id", "item_no")
     records, dispatch, kept, rejects = (f"{out}/{name}/run={run}" for name in ("dispatch_records", "dispatch", "events", "processor_rejects"))
     if not (sinks.finished(spark, records) and sinks.finished(spark, rejects)):
-        sup, rep = pl.supported_commands(uplinks), pl.report_payloads(reports)
-        routed = pl.route_payloads(pl.payload_rows(sup.out, rep.out), registry)
+        routed = pl.route_payloads(payloads, registry)
         ev = decode_events(routed.out)
         if not sinks.finished(spark, records):  # before the history gets these events, as it tells which are new
             _write(pt.dispatch_records(ev.out.join(known, ["msg_id", "item_no"], "left_anti"), now), records)
-        _write(union_ledgers([sup.rejects, rep.rejects, pos.rejects, routed.rejects, ev.rejects]), rejects)
+        _write(union_ledgers([*earlier_rejects, routed.rejects, ev.rejects]), rejects)
     published = spark.read.parquet(records)
     _write(sinks.dispatch_values(published), dispatch)
     params = redact("params")
@@ -95,11 +109,43 @@ def run_processor(spark: SparkSession, root: str, out: str, now: dt.datetime | N
     if stored is None:
         stored = table(spark, root, "device_work").withColumn("latest", F.lit(None).cast(schemas.CHANGES))
     sinks.write_snapshot(vs.merge_work_state(stored, vs.work_changes(events), now, upsert), f"{out}/work_state")
-    stored = sinks.read_snapshot(spark, f"{out}/position_state", schemas.VERSIONED_POSITION_STATE)
-    if stored is None:
-        stored = spark.createDataFrame([], schemas.VERSIONED_POSITION_STATE)
-    located = geo.locate_positions(pos.out, table(spark, root, "geo_areas"))
-    sinks.write_snapshot(vs.merge_position_state(stored, vs.position_changes(located, registry), now), f"{out}/position_state")
+
+
+def process_late_registrations(spark: SparkSession, root: str, out: str, registry: DataFrame | None = None, run: str | None = None,
+                               now: dt.datetime | None = None, upsert: bool = False) -> DataFrame:
+    """Process the payloads that processor runs rejected as unregistered and whose terminal is in ``registry`` by now.
+
+    By default the registry is read from the tables under ``root``.  History and work state become those of terminals registered
+    from the start; positions follow with the next report.  Payloads that fail again are rejected for their new reason, see
+    ``open_rejects``.  Each payload is taken once, so a further run finds only terminals registered since.  ``run`` works as in
+    ``run_processor``.  Returns the recovered events with parameters.
+    """
+    run = run or uuid.uuid4().hex
+    registry = registry_from(spark, root) if registry is None else registry
+    taken = f"{out}/late_payloads/run={run}"
+    if not sinks.finished(spark, taken):
+        waiting = spark.read.schema(schemas.PAYLOADS).parquet(f"{out}/unregistered").dropDuplicates(["msg_id", "item_no"])
+        due = waiting.filter("terminal != ''").join(registry.select("terminal"), "terminal", "left_semi")
+        _write(due.join(_late_payloads(spark, out).select("msg_id", "item_no"), ["msg_id", "item_no"], "left_anti"), taken)
+    payloads = spark.read.schema(schemas.PAYLOADS).parquet(taken)
+    days = [r.date for r in payloads.select(st.utc_day("gw_time").alias("date")).distinct().collect()]
+    _process(spark, root, out, run, payloads, registry, days, latest_gw_time(payloads) if now is None else now, upsert, [])
+    return spark.read.parquet(f"{out}/events/run={run}")
+
+
+def _late_payloads(spark: SparkSession, out: str) -> DataFrame:
+    """Payloads that runs over late registrations have taken."""
+    if not sinks.exists(spark, f"{out}/late_payloads"):
+        return spark.createDataFrame([], schemas.PAYLOADS)
+    return spark.read.schema(schemas.PAYLOADS).parquet(f"{out}/late_payloads")
+
+
+def open_rejects(spark: SparkSession, out: str) -> DataFrame:
+    """What the processor has rejected so far, without payloads taken up again since their terminal was registered."""
+    rejects = spark.read.schema(schemas.REJECTS).parquet(f"{out}/processor_rejects").select(*schemas.REJECTS.names)
+    taken = _late_payloads(spark, out).select(F.lit("route_payloads").alias("stage"), F.lit("unregistered").alias("reason"),
+                                              F.col("msg_id").cast("string").alias("source"), F.col("item_no").cast("long").alias("item"))
+    return rejects.join(taken, ["stage", "reason", "source", "item"], "left_anti").select(*schemas.REJECTS.names)
 
 
 def history(spark: SparkSession, out: str) -> DataFrame:

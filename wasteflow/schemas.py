@@ -123,6 +123,16 @@ REJECTS = T.StructType([
     T.StructField("detail_hex", T.StringType()),
 ])
 
+# Device payloads as uplinks and reports carry them, before their terminal is looked up.
+PAYLOADS = T.StructType([
+    T.StructField("msg_id", T.LongType()),
+    T.StructField("item_no", T.IntegerType()),
+    T.StructField("terminal", T.StringType()),
+    T.StructField("cmd", T.IntegerType()),
+    T.StructField("gw_time", T.TimestampType()),
+    T.StructField("payload_hex", T.StringType()),
+])
+
 # One row for each device: where it last reported from, and when the row was changed.
 POSITION_STATE = T.StructType([
     T.StructField("device_id", T.LongType()),
