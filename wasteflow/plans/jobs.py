@@ -185,7 +185,7 @@ def run_service(spark: SparkSession, root: str, out: str, now: dt.datetime | Non
     lost must be repeated under its name before the next; it carries on where it stopped.  Repeating a finished run does nothing.
 
     Each run writes its own part of ``served`` (the new records, with passwords in clear), ``sessions`` (without them),
-    ``bag_requests``, ``replies`` (with serials), ``downlinks``, the ``outbox`` and ``service_rejects``.
+    ``bin_requests``, ``bag_requests``, ``replies`` (with serials), ``downlinks``, the ``outbox`` and ``service_rejects``.
     """
     run = run or uuid.uuid4().hex
     if sinks.finished(spark, f"{out}/service_rejects/run={run}"):  # written last
@@ -208,7 +208,7 @@ def run_service(spark: SparkSession, root: str, out: str, now: dt.datetime | Non
     rates = key_rates(new, ["terminal"], "gw_time")
 
     routed = pt.route_to_partner(new, table(spark, root, "partner_catalog"))
-    bin_requests = pt.bin_partner_requests(routed.out)
+    bin_requests = written("bin_requests", pt.bin_partner_requests(routed.out))
     bin_replies = pt.bin_replies(bin_requests, answers)
     events = dsp.bag_events(bag_frames(new.withColumnRenamed("content", "payload_hex")).out)
     sessioned = dsp.with_sessions(events, dsp.answer_book(answers), rates=rates, carried=state).persist()
