@@ -106,3 +106,9 @@ def test_random_payloads_are_accounted_for(spark):
     decode_rejects = [r for r in rejects if r.stage == "decode_events"]
     assert n_out + len(frame_rejects) + len(decode_rejects) == 400
     assert len({(r.source, r.item) for r in rejects}) == len(rejects)
+
+
+def test_rejects_are_found_without_building_parameters(spark):
+    routed = routed_rows(spark, ["F1FEFE0000010304010064"], "trash-bin")
+    plan = decode_events(routed).rejects._jdf.queryExecution().optimizedPlan().toString()
+    assert "binsRange" not in plan and "bagPush" not in plan
