@@ -209,3 +209,13 @@ def test_partner_document_flattens_with_list_positions(spark, scratch):
     assert rows == {("bin", 0): ("ifA", "-X"), ("bin", 1): ("ifB", ""), ("bag", 0): ("ifA", "")}
     first = {(r.kind, r.key): r.position for r in pt.first_entries(pt.read_partner_document(spark, path)).collect()}
     assert first == {("bin", "ifA"): 0, ("bin", "ifB"): 1, ("bag", "ifA"): 0}
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString().lower().replace("_", "")
+
+
+def test_each_answer_is_parsed_once(spark):
+    a = _answers(spark, [(1, "product", '{"errcode": 0, "data": []}')])
+    assert _plan(pt.parse_answers(a)).count("parsejson") == 1
+    assert _plan(dsp.product_slots(a)).count("fromjson") == 1
