@@ -11,6 +11,7 @@ from helpers import T0, routed_rows
 
 from wasteflow import schemas
 from wasteflow.operators import bags, carried, downlinks as dl, dispensers as dsp, partners as pt
+from wasteflow.plans import service
 
 SWIPE = "F15BB500010A20010000000037303031"        # card "7001"
 PASSWORD = "F15BB50001082002303030303030"          # password "000000"
@@ -219,3 +220,11 @@ def test_each_answer_is_parsed_once(spark):
     a = _answers(spark, [(1, "product", '{"errcode": 0, "data": []}')])
     assert _plan(pt.parse_answers(a)).count("parsejson") == 1
     assert _plan(dsp.product_slots(a)).count("fromjson") == 1
+
+
+def test_outbox_follows_sessions_once(spark, small_root, monkeypatch):
+    calls = []
+    with_sessions = dsp.with_sessions
+    monkeypatch.setattr(dsp, "with_sessions", lambda *a, **k: calls.append(1) or with_sessions(*a, **k))
+    service.outbox_rows(spark, small_root)
+    assert len(calls) == 1
