@@ -67,7 +67,8 @@ def pipeline_stages(spark: SparkSession, root: str) -> list[Stage]:
     bin_replies = pt.bin_replies(bin_requests, answers)
     rates = message_rates(uplinks, reports)
     sessioned = dsp.with_sessions(dsp.bag_events(bags.out), dsp.answer_book(answers), rates=rates)
-    sessioned = dsp.with_partner(sessioned, routed_records.out)
+    sessioned = dsp.with_partner(sessioned.drop("password", "worker_pw", "payload_hex"), routed_records.out)
+    sessioned = sinks.written_once(sessioned, "sessions")
     bag_replies = dsp.bag_replies(sessioned)
     bag_writes = sessioned.filter((F.col("rw") == bag_ops.WRITE) & F.col("action").isNotNull() & F.col("decoded"))
 
