@@ -63,6 +63,18 @@ def test_large_groups_on_the_edge_of_being_alike(table, monkeypatch):
     assert sorted(tuple(r) for r in got.collect()) == expected(docs)
 
 
+def test_pairs_with_many_common_marks_are_made_once(table):
+    rng = random.Random(5)
+    marks = [(node, mark) for mark in range(60) for node in range(12) if rng.random() < 0.8]
+    marks += [(node, 1000 + mark) for mark in range(40) for node in (1, 2, 3)]
+    torn = shingle_join._torn(table(marks, "node long, mark long"), None)
+    assert torn.filter("mark >= 1000").count() == 3
+    sets = table([(node, 10, list(range(10))) for node in range(12)], "node long, n long, shingles array<long>")
+    pairs = [tuple(r) for r in shingle_join._pairs(torn, sets, 75).collect()]
+    assert set(pairs) == {(a, b) for b in range(12) for a in range(b)}
+    assert len(pairs) < 2 * len(set(pairs))
+
+
 def test_signatures_survive_any_loss():
     rng = np.random.default_rng(0)
     for _ in range(200):

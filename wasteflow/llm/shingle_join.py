@@ -11,7 +11,9 @@ joins large groups of near copies by a comparison or two for each document.  Two
 documents that are alike but not yet connected must then share a shingle that the
 centre lacks (or be small enough to be alike within it).  So the documents around
 each centre are grouped again by the rarest shingles that the centre lacks, as many as the
-missing overlap requires.  Few pairs are left after that, and these are compared.
+missing overlap requires.  Few pairs are left after that, and these are compared.  Documents that are
+almost alike share many signatures; of signatures with the same documents one is used, and a pair is
+made under the first signature it shares, not under each.
 Documents with equal sets are one node from the start.
 """
 
@@ -32,6 +34,7 @@ from wasteflow.llm.tables import saved
 
 FREQUENT_PARTS = 16  # a shingle in this many parts, or this many times twice in one, is frequent
 CENTRE_ROUNDS = 2
+EARLIER_MARKS = 32  # of a node, looked through for one that an earlier comparison was made under
 _DOC_BITS = np.uint64(20)
 _OUT = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("node", pa.int64()),
                   ("signatures", pa.list_(pa.int64())), ("shingles", pa.list_(pa.int64()))])
@@ -178,26 +181,38 @@ def _links(nodes: DataFrame, percent: int) -> DataFrame:
         links = saved(found if links is None else links.unionByName(found))
         marks = saved(_further_marks(around, percent))
 
-    left = _torn(marks, links).join(sets.select("node", "n", F.size("shingles").alias("known")), "node")
-    a, b = (left.select("mark", *(F.col(c).alias(f"{c}_{x}") for c in ("node", "component", "n", "known"))) for x in "ab")
-    alike = F.least("known_a", "known_b") >= _overlap("n_a", "n_b", percent)
-    pairs = a.join(b, "mark").filter((F.col("node_a") < F.col("node_b")) & (F.col("component_a") != F.col("component_b")) & alike)
-    pairs = saved(pairs.select(F.col("node_a").alias("node"), F.col("node_b").alias("centre")).distinct())
+    pairs = saved(_pairs(_torn(marks, links), sets, percent).distinct())
     return links.unionByName(_compared(pairs, sets, percent).filter("linked").select(F.col("node").alias("a"), F.col("centre").alias("b")))
 
 
+def _pairs(torn: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (node, centre) of unconnected nodes with a common mark whose sizes let them be alike.
+
+    A pair is left out where both nodes have the same mark among their last ones before this, as it is made under an earlier one.  So
+    every pair is made under its first common mark, and seldom again.
+    """
+    before = Window.partitionBy("node").orderBy("mark").rowsBetween(-EARLIER_MARKS, -1)
+    left = saved(torn.withColumn("earlier", F.collect_list("mark").over(before)).join(sets.select("node", "n", F.size("shingles").alias("known")), "node"))
+    a, b = (left.select("mark", *(F.col(c).alias(f"{c}_{x}") for c in ("node", "component", "n", "known", "earlier"))) for x in "ab")
+    alike = F.least("known_a", "known_b") >= _overlap("n_a", "n_b", percent)
+    new = (F.col("node_a") < F.col("node_b")) & (F.col("component_a") != F.col("component_b")) & alike & ~F.arrays_overlap("earlier_a", "earlier_b")
+    return a.join(b, "mark").filter(new).select(F.col("node_a").alias("node"), F.col("node_b").alias("centre"))
+
+
 def _overlap(n_a: str, n_b: str, percent: int) -> Column:
     """How many shingles alike documents of these sizes share at least."""
     return F.expr(f"({percent} * ({n_a} + {n_b}) + {99 + percent}) div {100 + percent}")
 
 
 def _torn(marks: DataFrame, links: DataFrame | None) -> DataFrame:
-    """Marks whose nodes are not all connected yet, with the component of each node."""
+    """Marks whose nodes are not all connected yet, with the component of each node; one of all marks with the same nodes."""
     if links is None:
         placed = marks.withColumn("component", F.col("node"))
     else:
         placed = saved(marks.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node")))
-    split = saved(placed.groupBy("mark").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("mark"))
+    groups = placed.groupBy("mark").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size"),
+                                        F.bit_xor("node").alias("nodes"), F.bit_xor(F.xxhash64("node")).alias("hashes"))
+    split = saved(groups.filter("low < high").groupBy("size", "nodes", "hashes").agg(F.min("mark").alias("mark")).select("mark"))
     return placed.join(split, "mark")
 
 
