@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wasteflow.functions.jsontext import json_object, json_value
+from wasteflow.functions.once import with_computed
 from wasteflow.operators.rejects import Staged, ledger_rows
 
 LOG_SCHEMA = "offset bigint, key string, value string"
@@ -26,11 +27,9 @@ def read_dispatch(log: DataFrame) -> Staged:
     """Parse dispatch values; values that are not a JSON object with a string
     ``terminal`` are rejects (``bad_json``).  ``data_json`` is the ``data``
     object re-serialised with sorted keys, each value as written."""
-    v = F.try_parse_json("value")
-    is_obj = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-    term_type = F.schema_of_variant(F.try_variant_get(v, "$.terminal", "variant"))
-    ok = is_obj & F.coalesce(term_type == "STRING", F.lit(False))
-    tagged = log.withColumn("_v", v).withColumn("reason", F.when(~ok, F.lit("bad_json")))
+    term_type = F.schema_of_variant(F.try_variant_get("_v", "$.terminal", "variant"))  # null unless the value is an object
+    parsed = with_computed(log, log.columns, {"_v": F.try_parse_json("value")})
+    tagged = with_computed(parsed, parsed.columns, {"reason": F.when(~F.coalesce(term_type == "STRING", F.lit(False)), F.lit("bad_json"))})
     rejects = ledger_rows(tagged, "read_dispatch", F.col("offset"), F.lit(0))
 
     def g(path, type_):
@@ -39,8 +38,7 @@ def read_dispatch(log: DataFrame) -> Staged:
     # Values keep the text they were written with: read as raw JSON text,
     # with strings quoted again (the variant types tell strings apart).
     raw = F.from_json("value", "struct<data:map<string,string>>")["data"]
-    typed = F.from_json("value", "struct<data:map<string,variant>>")["data"]
-    data = F.map_zip_with(raw, typed, lambda k, r, t: (
+    data = F.map_zip_with(raw, g("$.data", "map<string,variant>"), lambda k, r, t: (
         F.when(F.schema_of_variant(t) == "STRING", json_value(r)).when(r.isNull(), F.lit("null")).otherwise(r)))
     out = tagged.filter(F.col("reason").isNull()).select(
         "offset", g("$.terminal", "string").alias("terminal"), g("$.cmd", "int").alias("cmd"),
