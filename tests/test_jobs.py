@@ -4,7 +4,9 @@ import os
 
 from pyspark.sql import functions as F
 
+from wasteflow.operators import payloads as pl
 from wasteflow.plans import jobs, service
+from wasteflow.plans.common import reports_from, uplinks_from
 
 
 def test_jobs_write_the_outbox_the_stages_describe(spark, small_root, scratch):
@@ -35,3 +37,10 @@ def test_outbox_batches_are_replay_safe(spark, scratch):
     assert first == sorted(map(tuple, again.collect()))
     assert again.count() == 20
     assert sinks.read_batches(spark, os.path.join(scratch, "outbox2"), rows.schema).count() == 5
+
+
+def test_processor_run_searches_messages_once(spark, small_root, scratch):
+    jobs.run_processor(spark, small_root, scratch, run="one")
+    found = pl.payload_rows(pl.supported_commands(uplinks_from(spark, small_root)).out, pl.report_payloads(reports_from(spark, small_root)).out)
+    kept = spark.read.parquet(os.path.join(scratch, "payloads", "run=one"))
+    assert kept.count() > 0 and sorted(map(tuple, kept.select(*found.columns).collect()), key=str) == sorted(map(tuple, found.collect()), key=str)

@@ -62,9 +62,11 @@ def run_processor(spark: SparkSession, root: str, out: str, now: dt.datetime | N
     anywhere and come in any order: history and state are those of one run over all of them.  Messages that an earlier run had
     add nothing.  ``run`` names the run; one that was lost is repeated under its name and carries on where it stopped.
 
-    Each run writes its own part of ``dispatch_records`` and ``dispatch`` (key-value records), which hold passwords in clear, as
-    partners need them, of ``events`` with parameters, which masks them, of ``processor_rejects``, and of ``unregistered``, the
-    payloads of unknown terminals in full (see ``process_late_registrations``).  ``history`` is added to by date.  ``work_state`` starts from ``device_work`` and ``position_state`` from nothing; read them with ``current_state``.
+    Each run searches its messages for device payloads once and writes them as its own part of ``payloads``, from which it makes
+    its parts of ``dispatch_records`` and ``dispatch`` (key-value records), of ``events`` with parameters, of ``processor_rejects``,
+    and of ``unregistered``, the payloads of unknown terminals (see ``process_late_registrations``).  ``events`` masks passwords and
+    ``processor_rejects`` leaves them out; the others hold them in clear.  ``history`` is added to by date.  ``work_state`` starts from ``device_work``
+    and ``position_state`` from nothing; read them with ``current_state``.
     """
     run = run or uuid.uuid4().hex
     uplinks = uplinks_from(spark, root) if uplinks is None else uplinks
@@ -73,8 +75,10 @@ def run_processor(spark: SparkSession, root: str, out: str, now: dt.datetime | N
     registry = registry_from(spark, root)
     days = [r.date for r in uplinks.select(st.utc_day("gw_time").alias("date")).union(reports.select(st.utc_day("gw_time"))).distinct().collect()]
     sup, rep, pos = pl.supported_commands(uplinks), pl.report_payloads(reports), pl.report_positions(reports)
-    payloads = pl.payload_rows(sup.out, rep.out)
-    unregistered = f"{out}/unregistered/run={run}"
+    found, unregistered = f"{out}/payloads/run={run}", f"{out}/unregistered/run={run}"
+    if not sinks.finished(spark, found):
+        _write(pl.payload_rows(sup.out, rep.out), found)
+    payloads = spark.read.schema(schemas.PAYLOADS).parquet(found)
     if not sinks.finished(spark, unregistered):
         _write(payloads.join(registry.select("terminal"), "terminal", "left_anti"), unregistered)
     _process(spark, root, out, run, payloads, registry, days, now, upsert, [sup.rejects, rep.rejects, pos.rejects])
